@@ -215,7 +215,8 @@ def join_product(src: Sources, fmt: str | None = None,
 
 # ---------------------------------------------------------------- facts
 
-def _fact_projection(price: Column) -> list[Column]:
+def fact_projection(price: Column) -> list[Column]:
+    """Fact columns from paired ticket and line rows; ``price`` fills both price columns."""
     ts = require_not_null(F.col("createDate"), NULL_FACT_DATE)
     return [F.col("invoice_id").alias("InvoiceID_OLTP"),
             F.col("ticket_id").alias("ItemID_OLTP"),
@@ -246,7 +247,7 @@ def fact_sales_revenue(src: Sources, price_from: str = "ticket", fmt: str | None
     _check_price_from(price_from)
     rows = _pair_tickets_with_lines(src, True, price_from, fmt, split_rows, max_hot_keys)
     price = F.col("unit_price") if price_from == "product" else F.col("price")
-    return rows.select(*_fact_projection(price))
+    return rows.select(*fact_projection(price))
 
 
 def fact_sales_line(src: Sources, fmt: str | None = None) -> DataFrame:
