@@ -175,7 +175,7 @@ def warehouse_type_violations(src: Sources, fmt: str | None = None) -> DataFrame
             ("ProductID_OLTP", int_problem(F.col("ProductID_OLTP"))),
             ("Name", length_problem(F.col("Name"), 100))]),
     ]
-    tickets = fact_tickets(src, fmt)
+    tickets = fact_tickets(src, fmt, check_dates=False)
     parts.append(_violations("fact_sales_revenue", tickets, "ticket_id", [
         ("InvoiceID_OLTP", int_problem(F.col("invoice_id"))),
         ("ItemID_OLTP", int_problem(F.col("ticket_id"))),

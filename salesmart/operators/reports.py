@@ -33,9 +33,18 @@ def matched_lines_per_invoice(src: Sources) -> DataFrame:
             .groupBy("invoice_id").agg(F.count(F.lit(1)).alias("u")))
 
 
-def fact_tickets(src: Sources, fmt: str | None = None) -> DataFrame:
-    """Ticket rows that have fact rows, each with ``u``, its invoice's matched lines."""
-    return facts.join_invoice(src, fmt).join(matched_lines_per_invoice(src), "invoice_id", "inner")
+def fact_tickets(src: Sources, fmt: str | None = None, check_dates: bool = True) -> DataFrame:
+    """Ticket rows that have fact rows, each with ``u``, its invoice's matched lines.
+
+    Like the fact itself, this fails the job when a matched invoice has a
+    null ``createDate`` (unless ``check_dates`` is off, for diagnostics that
+    must run on such data). The check is a filter, so the optimizer keeps
+    it even when no report column uses the timestamp.
+    """
+    rows = facts.join_invoice(src, fmt).join(matched_lines_per_invoice(src), "invoice_id", "inner")
+    if check_dates:
+        rows = rows.where(require_not_null(F.col("createDate"), facts.NULL_FACT_DATE).isNotNull())
+    return rows
 
 
 def _per_invoice_and_group(src: Sources, by: list[Column], fmt: str | None) -> DataFrame:
@@ -77,16 +86,23 @@ def revenue_by_month(src: Sources, fmt: str | None = None) -> DataFrame:
     return _group_totals(per, ["CalendarYear", "MonthNumberOfYear"])
 
 
+def _fails_on_null_date(flag: str) -> F.Column:
+    """A filter that fails the job on rows whose ``flag`` counts null invoice timestamps."""
+    return F.when(F.col(flag) > 0, F.raise_error(F.lit(facts.NULL_FACT_DATE))).otherwise(F.lit(True))
+
+
 def revenue_by_product(src: Sources, fmt: str | None = None) -> DataFrame:
     """Per concession product: its pairs with tickets, their tickets, invoices and ticket revenue."""
     per_invoice = (facts.join_invoice(src, fmt)
                    .groupBy("invoice_id")
                    .agg(F.count(F.lit(1)).alias("ticket_rows"),
                         F.count_distinct("ticket_id").alias("tickets"),
-                        F.sum("price").alias("price_sum")))
+                        F.sum("price").alias("price_sum"),
+                        F.count_if(F.col("createDate").isNull()).alias("null_dates")))
     per_product = (facts.usage_lines(src, product_check=True)
                    .groupBy("invoice_id", "product_id").agg(F.count(F.lit(1)).alias("n")))
     return (per_invoice.join(per_product, "invoice_id", "inner")
+            .where(_fails_on_null_date("null_dates"))
             .groupBy(F.col("product_id").alias("ProductSK"))
             .agg(F.sum(F.col("ticket_rows") * F.col("n")).cast("bigint").alias("fact_rows"),
                  F.sum("tickets").cast("bigint").alias("tickets"),
@@ -139,23 +155,27 @@ def fact_summary(src: Sources, fmt: str | None = None) -> DataFrame:
     values times the distinct matched products, since every ticket row
     pairs with every line.
     """
-    ts = require_not_null(F.col("createDate"), facts.NULL_FACT_DATE)
     ticket_side = (facts.join_invoice(src, fmt)
                    .groupBy("invoice_id", "ticket_id", "movie_id", "cinema_id", "price",
-                            date_key(ts).alias("date_key"), "totalDiscount", "totalAmount")
-                   .agg(F.count(F.lit(1)).alias("c"))
+                            date_key(F.col("createDate")).alias("date_key"),
+                            "totalDiscount", "totalAmount")
+                   .agg(F.count(F.lit(1)).alias("c"),
+                        F.count_if(F.col("createDate").isNull()).alias("null_dates"))
                    .groupBy("invoice_id")
                    .agg(F.sum("c").alias("ticket_rows"),
                         F.count(F.lit(1)).alias("ticket_values"),
                         F.count_distinct("ticket_id").alias("tickets"),
-                        F.sum(F.col("price") * F.col("c")).alias("price_sum")))
+                        F.sum(F.col("price") * F.col("c")).alias("price_sum"),
+                        F.sum("null_dates").alias("null_dates")))
     line_side = (facts.usage_lines(src, product_check=True)
                  .groupBy("invoice_id")
                  .agg(F.count(F.lit(1)).alias("u"),
                       F.count_distinct("product_id").alias("products")))
-    return ticket_side.join(line_side, "invoice_id", "inner").agg(
-        F.coalesce(F.sum(F.col("ticket_rows") * F.col("u")), F.lit(0)).cast("bigint").alias("fact_rows"),
-        F.coalesce(F.sum(F.col("ticket_values") * F.col("products")), F.lit(0)).cast("bigint")
-        .alias("distinct_rows"),
-        F.sum(F.col("price_sum") * F.col("u")).cast(MONEY).alias("gross_revenue"),
-        F.coalesce(F.sum("tickets"), F.lit(0)).cast("bigint").alias("tickets"))
+    return (ticket_side.join(line_side, "invoice_id", "inner")
+            .where(_fails_on_null_date("null_dates"))
+            .agg(F.coalesce(F.sum(F.col("ticket_rows") * F.col("u")), F.lit(0)).cast("bigint")
+                 .alias("fact_rows"),
+                 F.coalesce(F.sum(F.col("ticket_values") * F.col("products")), F.lit(0)).cast("bigint")
+                 .alias("distinct_rows"),
+                 F.sum(F.col("price_sum") * F.col("u")).cast(MONEY).alias("gross_revenue"),
+                 F.coalesce(F.sum("tickets"), F.lit(0)).cast("bigint").alias("tickets")))
