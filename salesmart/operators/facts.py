@@ -37,7 +37,7 @@ from pyspark.sql import functions as F
 
 from salesmart.functions.dates import date_key, require_not_null, timestamp_column
 from salesmart.operators.joins import (DEFAULT_MAX_HOT_KEYS, DEFAULT_SPLIT_ROWS,
-                                       broadcast_if_small, hot_keys, split_join)
+                                       broadcast_if_small, check_sizes, hot_keys, split_join)
 
 Sources = Mapping[str, DataFrame]
 
@@ -83,17 +83,28 @@ def invoice_rows(invoice: DataFrame, fmt: str | None = None) -> DataFrame:
                           F.col("totalDiscount"), F.col("totalAmount"))
 
 
+# Tables that are usually small enough to broadcast; their sizes are checked together.
+LOOKUP_TABLES = ("showtime", "movie", "room", "cinema", "product")
+
+
+def check_lookup_sizes(src: Sources) -> dict[str, bool]:
+    """Which lookup tables are small enough to broadcast (one counting job per bundle)."""
+    return check_sizes({name: src[name] for name in LOOKUP_TABLES})
+
+
 def _movie_ids(movie: DataFrame) -> DataFrame:
-    return broadcast_if_small(movie.select(F.col("id").cast("bigint").alias("movie_id")))
+    return broadcast_if_small(movie.select(F.col("id").cast("bigint").alias("movie_id")), size_of=movie)
 
 
 def _rooms(room: DataFrame) -> DataFrame:
     return broadcast_if_small(room.select(F.col("id").cast("bigint").alias("room_id"),
-                                          F.col("cinema_id").cast("bigint").alias("cinema_id")))
+                                          F.col("cinema_id").cast("bigint").alias("cinema_id")),
+                              size_of=room)
 
 
 def _cinema_ids(cinema: DataFrame) -> DataFrame:
-    return broadcast_if_small(cinema.select(F.col("id").cast("bigint").alias("cinema_id")))
+    return broadcast_if_small(cinema.select(F.col("id").cast("bigint").alias("cinema_id")),
+                              size_of=cinema)
 
 
 def _check_price_from(price_from: str) -> None:
@@ -109,6 +120,7 @@ def showings(src: Sources, through: str = "cinema", price_from: str = "ticket")
     ``through`` is ``"showtime"`` (no check), ``"movie"``, ``"room"`` (adds
     ``cinema_id``) or ``"cinema"``.
     """
+    check_lookup_sizes(src)
     shows = showtime_rows(src["showtime"], price_from)
     if through in ("movie", "room", "cinema"):
         shows = shows.join(_movie_ids(src["movie"]), "movie_id", "inner")
@@ -120,7 +132,8 @@ def showings(src: Sources, through: str = "cinema", price_from: str = "ticket")
 
 
 def _tickets_with_showings(src: Sources, through: str, price_from: str = "ticket") -> DataFrame:
-    shows = broadcast_if_small(showings(src, through, price_from))
+    # Lookup ids are unique, so the checked showings are no larger than showtime itself.
+    shows = broadcast_if_small(showings(src, through, price_from), size_of=src["showtime"])
     return ticket_rows(src["ticket"], price_from).join(shows, "showtime_id", "inner")
 
 
@@ -171,7 +184,8 @@ def usage_lines(src: Sources, product_check: bool = True, price_from: str = "tic
         cols = [F.col("id").cast("bigint").alias("product_id")]
         if price_from == "product":
             cols.append(F.col("price").alias("unit_price"))
-        lines = lines.join(broadcast_if_small(src["product"].select(*cols)), "product_id", "inner")
+        lines = lines.join(broadcast_if_small(src["product"].select(*cols), size_of=src["product"]),
+                           "product_id", "inner")
     return lines
 
 
@@ -273,7 +287,8 @@ def fact_sales_line(src: Sources, fmt: str | None = None) -> DataFrame:
         F.col("totalDiscount").alias("InvoiceTotalDiscount_OLTP"),
         F.col("totalAmount").alias("InvoiceFinalAmount_OLTP"))
     products = broadcast_if_small(src["product"].select(
-        F.col("id").cast("bigint").alias("product_id"), F.col("price").alias("unit_price")))
+        F.col("id").cast("bigint").alias("product_id"), F.col("price").alias("unit_price")),
+        size_of=src["product"])
     lines = (src["productusage"]
              .select(F.col("invoice_id").cast("bigint").alias("invoice_id"),
                      F.col("product_id").cast("bigint").alias("product_id"),

@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import weakref
+from collections.abc import Mapping
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,14 +19,37 @@ DEFAULT_MAX_HOT_KEYS = 1_000
 DEFAULT_MAX_SPLITS = 512
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """``df`` hinted for broadcast if it has at most ``max_rows`` rows.
+# Row counts already taken, per DataFrame and bound, so a bundle is counted once.
+_checked: "weakref.WeakKeyDictionary[DataFrame, dict[int, bool]]" = weakref.WeakKeyDictionary()
+
+
+def check_sizes(frames: Mapping[str, DataFrame], max_rows: int = DEFAULT_BROADCAST_ROWS) -> dict[str, bool]:
+    """Whether each frame has at most ``max_rows`` rows, all counted in one Spark job.
+
+    The counts read no column values: for Parquet scans the row counts come
+    from the row-group footers. Results are remembered per DataFrame, so a
+    bundle of tables is counted once however many joins consult it.
+    """
+    todo = {name: df for name, df in frames.items() if max_rows not in _checked.get(df, {})}
+    if todo:
+        parts = [df.select(F.lit(name).alias("_table")) for name, df in todo.items()]
+        counts = {r["_table"]: r["count"]
+                  for r in reduce(DataFrame.unionByName, parts).groupBy("_table").count().collect()}
+        for name, df in todo.items():
+            _checked.setdefault(df, {})[max_rows] = counts.get(name, 0) <= max_rows
+    return {name: _checked[df][max_rows] for name, df in frames.items()}
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS,
+                       size_of: DataFrame | None = None) -> DataFrame:
+    """``df`` hinted for broadcast if ``size_of`` (default ``df``) has at most ``max_rows`` rows.
 
-    The count stops after ``max_rows + 1`` rows, so checking a large table
-    costs little. A larger ``df`` is returned unhinted and the planner joins
-    it by shuffling both sides.
+    ``size_of`` lets a projection or a filter of a table be judged by the
+    table it comes from, whose count may already be known. A larger side is
+    returned unhinted and the planner joins it by shuffling both sides.
     """
-    if df.limit(max_rows + 1).count() <= max_rows:
+    source = df if size_of is None else size_of
+    if check_sizes({"side": source}, max_rows)["side"]:
         return F.broadcast(df)
     return df
 

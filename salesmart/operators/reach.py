@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from salesmart.operators.facts import Sources
+from salesmart.operators.facts import Sources, check_lookup_sizes
 from salesmart.operators.joins import broadcast_if_small
 
 # Per-ticket step names, in join order.
@@ -32,8 +32,10 @@ def showtime_reach(src: Sources) -> DataFrame:
 
     Columns ``showtime_id, to_showtime, to_movie, to_room, to_cinema``.
     """
-    movies = broadcast_if_small(_id_counts(src["movie"], "id", "movie_id", "n_movie"))
-    cinemas = broadcast_if_small(_id_counts(src["cinema"], "id", "cinema_id", "n_cinema"))
+    check_lookup_sizes(src)
+    movies = broadcast_if_small(_id_counts(src["movie"], "id", "movie_id", "n_movie"), size_of=src["movie"])
+    cinemas = broadcast_if_small(_id_counts(src["cinema"], "id", "cinema_id", "n_cinema"),
+                                 size_of=src["cinema"])
     rooms = broadcast_if_small(
         src["room"].select(F.col("id").cast("bigint").alias("room_id"),
                            F.col("cinema_id").cast("bigint").alias("cinema_id"))
@@ -41,7 +43,8 @@ def showtime_reach(src: Sources) -> DataFrame:
         .join(cinemas, "cinema_id", "left")
         .groupBy("room_id")
         .agg(F.count(F.lit(1)).alias("n_room"),
-             F.sum(F.coalesce(F.col("n_cinema"), F.lit(0))).alias("n_room_cinema")))
+             F.sum(F.coalesce(F.col("n_cinema"), F.lit(0))).alias("n_room_cinema")),
+        size_of=src["room"])
     shows = (src["showtime"].select(F.col("id").cast("bigint").alias("showtime_id"),
                                     F.col("movie_id").cast("bigint").alias("movie_id"),
                                     F.col("room_id").cast("bigint").alias("room_id"))
@@ -63,7 +66,9 @@ def invoice_reach(src: Sources) -> DataFrame:
     product row their ``product_id`` matches.
     """
     invoices = _id_counts(src["invoice"], "id", "invoice_id", "n_invoice")
-    products = broadcast_if_small(_id_counts(src["product"], "id", "product_id", "n_product"))
+    check_lookup_sizes(src)
+    products = broadcast_if_small(_id_counts(src["product"], "id", "product_id", "n_product"),
+                                  size_of=src["product"])
     lines = (src["productusage"].select(F.col("invoice_id").cast("bigint").alias("invoice_id"),
                                         F.col("product_id").cast("bigint").alias("product_id"))
              .where(F.col("invoice_id").isNotNull())
@@ -82,7 +87,8 @@ def ticket_reach(src: Sources) -> DataFrame:
     tickets = src["ticket"].select(F.col("id").cast("bigint").alias("ticket_id"),
                                    F.col("showtime_id").cast("bigint").alias("showtime_id"),
                                    F.col("invoice_id").cast("bigint").alias("invoice_id"))
-    joined = (tickets.join(broadcast_if_small(showtime_reach(src)), "showtime_id", "left")
+    joined = (tickets.join(broadcast_if_small(showtime_reach(src), size_of=src["showtime"]),
+                           "showtime_id", "left")
               .join(invoice_reach(src), "invoice_id", "left"))
 
     def zero(name: str):

@@ -73,7 +73,8 @@ def revenue_by_cinema(src: Sources, fmt: str | None = None) -> DataFrame:
     """As :func:`revenue_by_movie`, per cinema, with the cinema's stored name."""
     per = _per_invoice_and_group(src, [F.col("cinema_id").alias("CinemaSK")], fmt)
     names = broadcast_if_small(src["cinema"].select(F.col("id").cast("bigint").alias("CinemaSK"),
-                                                    F.col("name").alias("Name")))
+                                                    F.col("name").alias("Name")),
+                               size_of=src["cinema"])
     return (_group_totals(per, ["CinemaSK"]).join(names, "CinemaSK", "left")
             .select("CinemaSK", "Name", "fact_rows", "tickets", "invoices", "gross_revenue"))
 
@@ -132,7 +133,8 @@ def top_movies_by_tickets(src: Sources, n: int = 10, fmt: str | None = None) ->
     top = (per.groupBy("MovieSK").agg(F.sum("tickets").cast("bigint").alias("tickets"))
            .orderBy(*order).limit(n))
     titles = broadcast_if_small(src["movie"].select(F.col("id").cast("bigint").alias("MovieSK"),
-                                                    F.col("title").alias("Title")))
+                                                    F.col("title").alias("Title")),
+                                size_of=src["movie"])
     ranked = top.withColumn("rank", F.row_number().over(Window.orderBy(*order)).cast("int"))
     return ranked.join(titles, "MovieSK", "left").select("rank", "MovieSK", "Title", "tickets")
 

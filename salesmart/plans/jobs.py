@@ -136,9 +136,8 @@ def warehouse_type_violations(spark: SparkSession, source_dir: str) -> DataFrame
 
 
 def fact_dimension_orphans(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Fact keys missing from their dimension, all built from one landed copy."""
-    src = land_sources(_sources(spark, source_dir), f"{new_run_dir(spark, 'orphans')}/landed")
-    return quality.fact_dimension_orphans(src)
+    """Fact keys missing from their dimension, fact and dimensions built from the same files."""
+    return quality.fact_dimension_orphans(_sources(spark, source_dir))
 
 
 def dangling_references(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -217,9 +216,12 @@ def extract_sources(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def star_schema(spark: SparkSession, source_dir: str) -> DataFrame:
-    """All five outputs from one landed copy; row count and key sum of each."""
-    landed = land_sources(_sources(spark, source_dir), f"{new_run_dir(spark, 'star')}/landed")
-    return star_schema_summary(build_star_schema(landed))
+    """All five outputs from the same source files; row count and key sum of each.
+
+    Parquet files are immutable, so the folder already is one copy; a live
+    source would be landed first with :func:`salesmart.sources.tables.land_sources`.
+    """
+    return star_schema_summary(build_star_schema(_sources(spark, source_dir)))
 
 
 def _load_one(spark: SparkSession, source_dir: str, built_key: str, table: str) -> DataFrame:

@@ -8,6 +8,7 @@ shared storage and hands back DataFrames over that copy.
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator, Mapping
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,10 +25,36 @@ def read_table(spark: SparkSession, location: str, name: str, fmt: str = "parque
     return spark.read.format(fmt).load(f"{location.rstrip('/')}/{name}.{fmt}")
 
 
+class LazyTables(Mapping):
+    """A read-only bundle of tables, each opened the first time it is used.
+
+    A job that needs three of the eight tables lists only those three
+    folders and reads only their footers.
+    """
+
+    def __init__(self, opener: Callable[[str], DataFrame], names: tuple[str, ...]):
+        self._opener = opener
+        self._names = tuple(names)
+        self._open: dict[str, DataFrame] = {}
+
+    def __getitem__(self, name: str) -> DataFrame:
+        if name not in self._names:
+            raise KeyError(name)
+        if name not in self._open:
+            self._open[name] = self._opener(name)
+        return self._open[name]
+
+    def __iter__(self) -> Iterator[str]:
+        return iter(self._names)
+
+    def __len__(self) -> int:
+        return len(self._names)
+
+
 def read_sources(spark: SparkSession, location: str, fmt: str = "parquet",
-                 tables: tuple[str, ...] = SOURCE_TABLES) -> dict[str, DataFrame]:
-    """The named tables from a folder holding one ``{name}.{fmt}`` per table."""
-    return {name: read_table(spark, location, name, fmt) for name in tables}
+                 tables: tuple[str, ...] = SOURCE_TABLES) -> Mapping[str, DataFrame]:
+    """The named tables from a folder holding one ``{name}.{fmt}`` per table, opened on use."""
+    return LazyTables(lambda name: read_table(spark, location, name, fmt), tables)
 
 
 def read_catalog_sources(spark: SparkSession, database: str | None = None,
@@ -82,7 +109,7 @@ def read_jdbc_sources(spark: SparkSession, url: str, properties: dict[str, str]
             for key in SOURCE_TABLES}
 
 
-def land_sources(sources: dict[str, DataFrame], target: str) -> dict[str, DataFrame]:
+def land_sources(sources: Mapping[str, DataFrame], target: str) -> dict[str, DataFrame]:
     """Write each table once to ``{target}/{name}`` and read that copy back.
 
     Every later step of a job reads the landed copy, so all outputs see the
@@ -97,7 +124,7 @@ def land_sources(sources: dict[str, DataFrame], target: str) -> dict[str, DataFr
     return landed
 
 
-def source_summary(sources: dict[str, DataFrame]) -> DataFrame:
+def source_summary(sources: Mapping[str, DataFrame]) -> DataFrame:
     """One row per table: its name, row count and the sum of its first column."""
     parts = []
     for name in SOURCE_TABLES:

@@ -25,7 +25,8 @@ from pyspark.sql import functions as F
 
 from salesmart.functions.dates import calendar_columns, date_key, require_not_null, timestamp_column
 from salesmart.operators.dimensions import NULL_CREATE_DATE
-from salesmart.operators.facts import FACT_COLUMNS, Sources, fact_projection, showings
+from salesmart.operators.facts import (FACT_COLUMNS, Sources, check_lookup_sizes, fact_projection,
+                                       showings)
 from salesmart.operators.joins import broadcast_if_small
 
 
@@ -37,7 +38,8 @@ def fact_from_streams(tickets: DataFrame, invoices: DataFrame, lines: DataFrame,
     against its static tables (tickets against their showings, lines
     against the products) before it enters the join state.
     """
-    shows = broadcast_if_small(showings(static, "cinema"))
+    check_lookup_sizes(static)
+    shows = broadcast_if_small(showings(static, "cinema"), size_of=static["showtime"])
     kept_tickets = (tickets.select(F.col("id").cast("bigint").alias("ticket_id"),
                                    F.col("showtime_id").cast("bigint").alias("showtime_id"),
                                    F.col("invoice_id").cast("bigint").alias("invoice_id"),
@@ -46,7 +48,8 @@ def fact_from_streams(tickets: DataFrame, invoices: DataFrame, lines: DataFrame,
     invoice_rows = invoices.select(F.col("id").cast("bigint").alias("invoice_id"),
                                    timestamp_column(invoices, "createDate", fmt).alias("createDate"),
                                    F.col("totalDiscount"), F.col("totalAmount"))
-    products = broadcast_if_small(static["product"].select(F.col("id").cast("bigint").alias("product_id")))
+    products = broadcast_if_small(static["product"].select(F.col("id").cast("bigint").alias("product_id")),
+                                  size_of=static["product"])
     matched_lines = (lines.select(F.col("invoice_id").cast("bigint").alias("invoice_id"),
                                   F.col("product_id").cast("bigint").alias("product_id"))
                      .join(products, "product_id", "inner"))
