@@ -37,7 +37,8 @@ from pyspark.sql import functions as F
 
 from salesmart.functions.dates import date_key, require_not_null, timestamp_column
 from salesmart.operators.joins import (DEFAULT_MAX_HOT_KEYS, DEFAULT_SPLIT_ROWS,
-                                       broadcast_if_small, check_sizes, hot_keys, split_join)
+                                       broadcast_if_small, check_sizes, copy_for_hot_keys,
+                                       cut_hot_keys, hot_keys)
 
 Sources = Mapping[str, DataFrame]
 
@@ -170,6 +171,13 @@ def join_invoice(src: Sources, fmt: str | None = None) -> DataFrame:
 
 # ---------------------------------------------------------------- lines
 
+def _product_rows(src: Sources, price_from: str) -> DataFrame:
+    cols = [F.col("id").cast("bigint").alias("product_id")]
+    if price_from == "product":
+        cols.append(F.col("price").alias("unit_price"))
+    return broadcast_if_small(src["product"].select(*cols), size_of=src["product"])
+
+
 def usage_lines(src: Sources, product_check: bool = True, price_from: str = "ticket") -> DataFrame:
     """Concession lines as ``(invoice_id, product_id[, unit_price])``.
 
@@ -181,32 +189,47 @@ def usage_lines(src: Sources, product_check: bool = True, price_from: str = "tic
                                        F.col("product_id").cast("bigint").alias("product_id"))
     lines = lines.where(F.col("invoice_id").isNotNull())
     if product_check:
-        cols = [F.col("id").cast("bigint").alias("product_id")]
-        if price_from == "product":
-            cols.append(F.col("price").alias("unit_price"))
-        lines = lines.join(broadcast_if_small(src["product"].select(*cols), size_of=src["product"]),
-                           "product_id", "inner")
+        lines = lines.join(_product_rows(src, price_from), "product_id", "inner")
     return lines
 
 
-def collapsed_lines(lines: DataFrame) -> DataFrame:
-    """One row per distinct line with ``_copies``, its number of occurrences.
+def collapsed_lines(src: Sources, product_check: bool = True, price_from: str = "ticket") -> DataFrame:
+    """Lines counted per (invoice, product) as ``_copies``, then checked against the products.
 
     The count is a partial aggregation on each task before the shuffle, so
-    repeated lines and invoices with very many lines shrink before they move.
+    repeated lines and invoices with very many lines shrink before they
+    move, and the shuffle is keyed by invoice as well as product, so a
+    product on a large share of the lines does not land in one task. The
+    product check comes after, on the much smaller collapsed rows; a
+    product listed twice keeps each match, as the plain join does.
     """
-    keys = [c for c in lines.columns]
-    return lines.groupBy(*keys).agg(F.count(F.lit(1)).alias("_copies"))
+    lines = (src["productusage"].select(F.col("invoice_id").cast("bigint").alias("invoice_id"),
+                                        F.col("product_id").cast("bigint").alias("product_id"))
+             .where(F.col("invoice_id").isNotNull())
+             .groupBy("invoice_id", "product_id").agg(F.count(F.lit(1)).alias("_copies")))
+    if product_check:
+        lines = lines.join(_product_rows(src, price_from), "product_id", "inner")
+    return lines
 
 
 def _pair_tickets_with_lines(src: Sources, product_check: bool, price_from: str,
                              fmt: str | None, split_rows: int, max_hot_keys: int) -> DataFrame:
-    tickets = _tickets_with_showings(src, "cinema", price_from)
-    invoice_lines = invoice_rows(src["invoice"], fmt).join(
-        collapsed_lines(usage_lines(src, product_check, price_from)), "invoice_id", "inner")
+    """Kept tickets paired with the matched lines of their invoice, copies expanded.
+
+    Tickets, invoices and collapsed lines all meet on one partitioning by
+    (invoice, piece): ordinary invoices are piece 0, and an invoice with
+    more than ``split_rows`` tickets is cut into pieces by ticket, with its
+    invoice row and lines copied to every piece.
+    """
     hot = hot_keys(ticket_rows(src["ticket"]).select("invoice_id"), "invoice_id",
                    split_rows=split_rows, max_keys=max_hot_keys)
-    pairs = split_join(tickets, invoice_lines, "invoice_id", hot, row_id=["ticket_id"])
+    tickets = cut_hot_keys(_tickets_with_showings(src, "cinema", price_from), "invoice_id", hot,
+                           row_id=["ticket_id"])
+    invoices = copy_for_hot_keys(invoice_rows(src["invoice"], fmt), "invoice_id", hot)
+    lines = copy_for_hot_keys(collapsed_lines(src, product_check, price_from), "invoice_id", hot)
+    pairs = (tickets.join(invoices, ["invoice_id", "_piece"], "inner")
+             .join(lines, ["invoice_id", "_piece"], "inner")
+             .drop("_piece"))
     # Expand each collapsed line back into its identical copies.
     return pairs.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies").cast("int"))))
 

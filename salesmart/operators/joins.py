@@ -72,22 +72,36 @@ def hot_keys(df: DataFrame, key: str, split_rows: int = DEFAULT_SPLIT_ROWS,
         F.least(F.ceil(F.col("count") / F.lit(split_rows)), F.lit(max_splits)).cast("int").alias("_splits"))
 
 
+def cut_hot_keys(big: DataFrame, key: str, hot: DataFrame, row_id: list[str]) -> DataFrame:
+    """``big`` with ``_piece``: 0 for ordinary keys, a stable hash bucket for hot ones.
+
+    The piece comes from a hash of the ``row_id`` columns, never a random
+    number, so a retried task recomputes exactly the same pieces.
+    """
+    splits = F.coalesce(F.col("_splits"), F.lit(1))
+    return (big.join(F.broadcast(hot), key, "left")
+            .withColumn("_piece", F.pmod(F.xxhash64(*row_id), splits).cast("int"))
+            .drop("_splits"))
+
+
+def copy_for_hot_keys(small: DataFrame, key: str, hot: DataFrame) -> DataFrame:
+    """``small`` with ``_piece``: each row under a hot key copied once per piece."""
+    splits = F.coalesce(F.col("_splits"), F.lit(1))
+    return (small.join(F.broadcast(hot), key, "left")
+            .withColumn("_piece", F.explode(F.sequence(F.lit(0), splits - 1)))
+            .drop("_splits"))
+
+
 def split_join(big: DataFrame, small: DataFrame, key: str, hot: DataFrame,
                row_id: list[str]) -> DataFrame:
     """Inner equi-join on ``key`` that spreads hot keys of ``big`` over several tasks.
 
-    Rows of ``big`` under a hot key get a piece number from a hash of their
-    ``row_id`` columns (stable, so a retried task makes the same pieces),
-    and the rows of ``small`` under that key are copied once per piece.
-    Every pair of the plain join appears exactly once. ``hot`` comes from
-    :func:`hot_keys` and is bounded by construction, so it is broadcast.
+    Rows of ``big`` under a hot key are cut into pieces (see
+    :func:`cut_hot_keys`) and the rows of ``small`` under that key are copied
+    once per piece, so every pair of the plain join appears exactly once.
+    ``hot`` comes from :func:`hot_keys` and is bounded by construction, so it
+    is broadcast.
     """
-    pieces = F.broadcast(hot)
-    splits = F.coalesce(F.col("_splits"), F.lit(1))
-    big_cut = (big.join(pieces, key, "left")
-               .withColumn("_piece", F.pmod(F.xxhash64(*row_id), splits).cast("int"))
-               .drop("_splits"))
-    small_copied = (small.join(pieces, key, "left")
-                    .withColumn("_piece", F.explode(F.sequence(F.lit(0), splits - 1)))
-                    .drop("_splits"))
-    return big_cut.join(small_copied, [key, "_piece"], "inner").drop("_piece")
+    return (cut_hot_keys(big, key, hot, row_id)
+            .join(copy_for_hot_keys(small, key, hot), [key, "_piece"], "inner")
+            .drop("_piece"))
