@@ -14,10 +14,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from salesmart.functions.checks import decimal_problem, int_problem, length_problem
-from salesmart.functions.dates import date_key, require_not_null
+from salesmart.functions.dates import date_key, date_key_number, require_not_null
 from salesmart.operators import dimensions as dims
 from salesmart.operators import facts
 from salesmart.operators.facts import Sources
+from salesmart.operators.joins import broadcast_if_small
 from salesmart.operators.reach import STEPS, ticket_reach
 from salesmart.operators.reports import fact_tickets
 
@@ -194,3 +195,63 @@ def warehouse_type_violations(src: Sources, fmt: str | None = None) -> DataFrame
         F.col("ticket_id").cast("bigint").alias("oltp_id"), F.lit("out_of_range").alias("problem")))
     return reduce(DataFrame.unionByName, parts).distinct()
 
+
+
+def date_key_collisions(invoice: DataFrame, fmt: str | None = None) -> DataFrame:
+    """Whole-second date keys shared by more than one distinct invoice timestamp.
+
+    These keys make ``DateSK`` non-unique in the date dimension, and every
+    fact row with such a key matches several dimension rows.
+    """
+    stamps = dims.invoice_timestamps(invoice, fmt)
+    return (stamps.groupBy(date_key_number(F.col("FullDate")).alias("DateSK"))
+            .agg(F.count(F.lit(1)).alias("timestamps"),
+                 F.min("FullDate").alias("first_timestamp"),
+                 F.max("FullDate").alias("last_timestamp"))
+            .where(F.col("timestamps") > 1))
+
+
+def invoice_amount_check(src: Sources) -> DataFrame:
+    """Invoices whose paid amount is not their tickets plus their lines minus the discount.
+
+    Ticket prices and line amounts (list price times quantity) are summed per
+    invoice before the join, so each invoice is one row on each side.
+    ``status`` is ``mismatch`` with the ``difference`` (paid minus expected),
+    or ``incomplete`` when a price, quantity, product or total is missing.
+    Invoices that add up are not listed.
+    """
+    tickets = (src["ticket"].select(F.col("invoice_id").cast("bigint").alias("invoice_id"), "price")
+               .where(F.col("invoice_id").isNotNull())
+               .groupBy("invoice_id")
+               .agg(F.sum("price").alias("ticket_amount"),
+                    F.count_if(F.col("price").isNull()).alias("ticket_gaps")))
+    prices = broadcast_if_small(src["product"].select(F.col("id").cast("bigint").alias("product_id"),
+                                                      F.col("price").alias("unit_price")),
+                                size_of=src["product"])
+    amount = F.col("unit_price") * F.col("quantity")
+    lines = (src["productusage"].select(F.col("invoice_id").cast("bigint").alias("invoice_id"),
+                                        F.col("product_id").cast("bigint").alias("product_id"),
+                                        "quantity")
+             .where(F.col("invoice_id").isNotNull())
+             .join(prices, "product_id", "left")
+             .groupBy("invoice_id")
+             .agg(F.sum(amount).alias("line_amount"),
+                  F.count_if(amount.isNull()).alias("line_gaps")))
+    rows = (src["invoice"].select(F.col("id").cast("bigint").alias("invoice_id"),
+                                  "totalDiscount", "totalAmount")
+            .join(tickets, "invoice_id", "left")
+            .join(lines, "invoice_id", "left"))
+    ticket_amount = F.coalesce(F.col("ticket_amount"), F.lit(0)).cast("decimal(20,2)")
+    line_amount = F.coalesce(F.col("line_amount"), F.lit(0)).cast("decimal(20,2)")
+    gaps = (F.coalesce(F.col("ticket_gaps"), F.lit(0)) + F.coalesce(F.col("line_gaps"), F.lit(0))
+            + F.col("totalDiscount").isNull().cast("int") + F.col("totalAmount").isNull().cast("int"))
+    difference = F.when(gaps == 0, (F.col("totalAmount") - (ticket_amount + line_amount
+                                                            - F.col("totalDiscount")))
+                        .cast("decimal(20,2)"))
+    checked = rows.select("invoice_id", ticket_amount.alias("ticket_amount"),
+                          line_amount.alias("line_amount"), "totalDiscount", "totalAmount",
+                          difference.alias("difference"), gaps.alias("_gaps"))
+    return (checked.where((F.col("_gaps") > 0) | (F.col("difference") != 0))
+            .select("invoice_id", "ticket_amount", "line_amount", "totalDiscount", "totalAmount",
+                    "difference",
+                    F.when(F.col("_gaps") > 0, "incomplete").otherwise("mismatch").alias("status")))

@@ -165,6 +165,16 @@ def invoice_fanout(spark: SparkSession, source_dir: str) -> DataFrame:
     return quality.invoice_fanout(_sources(spark, source_dir))
 
 
+def date_key_collisions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Date keys shared by several invoice timestamps."""
+    return quality.date_key_collisions(read_table(spark, source_dir, "invoice"))
+
+
+def invoice_amount_check(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Invoices whose paid amount does not add up."""
+    return quality.invoice_amount_check(_sources(spark, source_dir))
+
+
 # ------------------------------------------------------------ reports
 
 def fact_summary(spark: SparkSession, source_dir: str) -> DataFrame:

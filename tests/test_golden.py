@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from conftest import bag
-from golden import (CHAIN_COUNTS, DIM_DATE_ROWS, FACT_ROWS, LOST_TICKETS, D, golden)
+from golden import (CHAIN_COUNTS, DIM_DATE_ROWS, FACT_ROWS, LOST_TICKETS, D, golden, golden_rows)
 from pyspark.sql import functions as F
 
 from salesmart.operators import dimensions as dims
@@ -152,3 +152,19 @@ def test_warehouse_type_violations_clean(spark):
 
 def test_fact_dimension_orphans_empty(spark):
     assert quality.fact_dimension_orphans(golden(spark)).count() == 0
+
+
+def test_date_key_collisions(spark):
+    rows = quality.date_key_collisions(golden(spark)["invoice"]).collect()
+    assert [(r["DateSK"], r["timestamps"]) for r in rows] == [(20240310023059, 2)]
+
+
+def test_invoice_amount_check(spark):
+    # Every golden invoice adds up except invoice 4, whose line for product 99 has no price.
+    rows = quality.invoice_amount_check(golden(spark)).collect()
+    assert [(r["invoice_id"], r["status"], r["difference"]) for r in rows] == [(4, "incomplete", None)]
+    invoices = golden_rows()["invoice"]
+    invoices[1] = (2, invoices[1][1], D(0), D(95000))
+    rows = quality.invoice_amount_check(golden(spark, invoice=invoices)).orderBy("invoice_id").collect()
+    assert [(r["invoice_id"], r["status"], r["difference"]) for r in rows] == [
+        (2, "mismatch", D(5000)), (4, "incomplete", None)]
