@@ -219,6 +219,20 @@ def invoice_totals_by_day(spark: SparkSession, source_dir: str) -> DataFrame:
 
 # ------------------------------------------------------------ landing, building, loading
 
+def scan_table(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The invoice table read whole: every row and column, types as stored."""
+    return read_table(spark, source_dir, "invoice")
+
+
+def append_typed(spark: SparkSession, source_dir: str) -> DataFrame:
+    """DimCinema after two appends to an empty target: the rows twice, ids stored as int."""
+    warehouse = ParquetWarehouse(spark, f"{new_run_dir(spark, 'append')}/warehouse")
+    built = dims.dim_cinema(read_table(spark, source_dir, "cinema"))
+    warehouse.append(built, "DimCinema")
+    warehouse.append(built, "DimCinema")
+    return warehouse.read("DimCinema")
+
+
 def extract_sources(spark: SparkSession, source_dir: str) -> DataFrame:
     """Land the eight tables once; row count and key sum of each landed table."""
     landed = land_sources(_sources(spark, source_dir), f"{new_run_dir(spark, 'extract')}/landed")

@@ -147,3 +147,13 @@ def test_partition_count_does_not_matter(spark):
     assert bag(facts.fact_sales_revenue(spread).collect()) == bag(FACT_ROWS)
     one = {k: v.coalesce(1) for k, v in src.items()}
     assert bag(facts.fact_sales_revenue(one).collect()) == bag(FACT_ROWS)
+
+
+def test_price_from_showtime(spark):
+    # Made-up showing prices: 70,000 for showing 1000 and 75,000 for showing 1001.
+    shows = [(i, m, r, D(70000 if i == 1000 else 75000)) for i, m, r in golden_rows()["showtime"]]
+    src = golden(spark, showtime=shows,
+                 schemas={"showtime": "id int, movie_id int, room_id int, price decimal(10,2)"})
+    fact = facts.fact_sales_revenue(src, price_from="showtime")
+    assert fact.count() == 6
+    assert fact.agg(F.sum("ItemPrice")).first()[0] == D(4 * 70000 + 2 * 75000)

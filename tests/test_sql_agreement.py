@@ -38,6 +38,7 @@ CHECKED = {
     "load_dim_date": PLANS, "load_dim_movie": PLANS, "load_dim_cinema": PLANS,
     "load_dim_product": PLANS, "load_fact_sales_revenue": PLANS,
     "refresh_warehouse_rerun_safe": PLANS, "resume_refresh_after_failure": PLANS,
+    "scan_table": PLANS, "append_typed": PLANS,
     "fact_sales_revenue_stream": STREAMS, "dim_date_stream": STREAMS,
 }
 
