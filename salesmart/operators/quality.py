@@ -19,7 +19,7 @@ from salesmart.operators import dimensions as dims
 from salesmart.operators import facts
 from salesmart.operators.facts import Sources
 from salesmart.operators.joins import broadcast_if_small
-from salesmart.operators.reach import STEPS, ticket_reach
+from salesmart.operators.reach import STEPS, pair_reach, ticket_reach
 from salesmart.operators.reports import fact_tickets
 
 # (referring table, column, target table) for every key between source tables.
@@ -88,7 +88,7 @@ def repeated_usage_lines(productusage: DataFrame) -> DataFrame:
 
 def join_chain_counts(src: Sources) -> DataFrame:
     """Rows after each of the seven fact joins, from one pass over the tickets."""
-    sums = ticket_reach(src).agg(*[F.coalesce(F.sum(f"rows_{s}"), F.lit(0)).cast("bigint").alias(s)
+    sums = pair_reach(src).agg(*[F.coalesce(F.sum(f"rows_{s}"), F.lit(0)).cast("bigint").alias(s)
                                    for s in STEPS])
     pairs = ", ".join(f"{i + 1}, '{s}', `{s}`" for i, s in enumerate(STEPS))
     return sums.selectExpr(f"stack({len(STEPS)}, {pairs}) AS (step, name, rows)").select(
@@ -107,7 +107,7 @@ def lost_tickets(src: Sources) -> DataFrame:
 
 def invoice_fanout(src: Sources) -> DataFrame:
     """Per invoice with fact rows: kept tickets, matched lines and their product."""
-    per_invoice = (ticket_reach(src).where(F.col("rows_product") > 0)
+    per_invoice = (pair_reach(src).where(F.col("rows_product") > 0)
                    .groupBy("invoice_id", "product_lines")
                    .agg(F.sum("rows_invoice").alias("tickets")))
     return per_invoice.select(

@@ -82,26 +82,47 @@ def invoice_reach(src: Sources) -> DataFrame:
                     F.coalesce(F.col("product_lines"), F.lit(0)).alias("product_lines")))
 
 
+def _reach_columns(joined: DataFrame, weight: F.Column) -> list[F.Column]:
+    def zero(name: str) -> F.Column:
+        return F.coalesce(F.col(name), F.lit(0)).cast("bigint")
+
+    to_invoice = zero("to_cinema") * zero("n_invoice")
+    return [
+        (weight * zero("to_showtime")).alias("rows_showtime"),
+        (weight * zero("to_movie")).alias("rows_movie"),
+        (weight * zero("to_room")).alias("rows_room"),
+        (weight * zero("to_cinema")).alias("rows_cinema"),
+        (weight * to_invoice).alias("rows_invoice"),
+        (weight * to_invoice * zero("lines")).alias("rows_productusage"),
+        (weight * to_invoice * zero("product_lines")).alias("rows_product"),
+        zero("product_lines").alias("product_lines"),
+    ]
+
+
+def _with_reach(rows: DataFrame, src: Sources) -> DataFrame:
+    return (rows.join(broadcast_if_small(showtime_reach(src), size_of=src["showtime"]),
+                      "showtime_id", "left")
+            .join(invoice_reach(src), "invoice_id", "left"))
+
+
 def ticket_reach(src: Sources) -> DataFrame:
     """Per ticket row: rows it yields after each step, as ``rows_<step>`` columns."""
     tickets = src["ticket"].select(F.col("id").cast("bigint").alias("ticket_id"),
                                    F.col("showtime_id").cast("bigint").alias("showtime_id"),
                                    F.col("invoice_id").cast("bigint").alias("invoice_id"))
-    joined = (tickets.join(broadcast_if_small(showtime_reach(src), size_of=src["showtime"]),
-                           "showtime_id", "left")
-              .join(invoice_reach(src), "invoice_id", "left"))
+    joined = _with_reach(tickets, src)
+    return joined.select("ticket_id", "showtime_id", "invoice_id", *_reach_columns(joined, F.lit(1)))
 
-    def zero(name: str):
-        return F.coalesce(F.col(name), F.lit(0)).cast("bigint")
 
-    to_invoice = zero("to_cinema") * zero("n_invoice")
-    return joined.select(
-        "ticket_id", "showtime_id", "invoice_id",
-        zero("to_showtime").alias("rows_showtime"),
-        zero("to_movie").alias("rows_movie"),
-        zero("to_room").alias("rows_room"),
-        zero("to_cinema").alias("rows_cinema"),
-        to_invoice.alias("rows_invoice"),
-        (to_invoice * zero("lines")).alias("rows_productusage"),
-        (to_invoice * zero("product_lines")).alias("rows_product"),
-        zero("product_lines").alias("product_lines"))
+def pair_reach(src: Sources) -> DataFrame:
+    """As :func:`ticket_reach`, summed per (showtime, invoice) pair of the tickets.
+
+    Tickets are counted per pair before any join (a partial aggregation on
+    each task), so an invoice or a showing with a very large number of
+    tickets becomes a few rows before it is shuffled.
+    """
+    pairs = (src["ticket"].select(F.col("showtime_id").cast("bigint").alias("showtime_id"),
+                                  F.col("invoice_id").cast("bigint").alias("invoice_id"))
+             .groupBy("showtime_id", "invoice_id").agg(F.count(F.lit(1)).alias("_tickets")))
+    joined = _with_reach(pairs, src)
+    return joined.select("showtime_id", "invoice_id", *_reach_columns(joined, F.col("_tickets")))

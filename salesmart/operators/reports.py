@@ -3,15 +3,20 @@
 Every fact row is a (ticket row, matched line) pair of one invoice, so a
 group's figures follow from per-invoice counts: an invoice with ``u``
 matched lines turns each of its ticket rows into ``u`` fact rows, each
-carrying the ticket's price. The reports therefore join the ticket rows of
-the fifth join step with one row per invoice (its ``u``), aggregate per
-(invoice, group) on the invoice partitioning that join already produced,
-and only then shuffle the much smaller partial results by group. The work
-grows with the number of tickets and lines, not with their product, and
-the results equal aggregating the fact row by row.
+carrying the ticket's price.
+
+The kept ticket rows (join steps one to four) are first aggregated per
+(invoice, group) -- counts, distinct tickets and price sums -- before any
+join keyed by invoice. The distinct count shuffles by ticket as well, and
+the sums are combined on each task before they move, so an invoice holding
+a large share of all tickets is a handful of rows by the time it meets its
+invoice row and its line count. Work grows with the number of tickets and
+lines, not with their product, and the results equal aggregating the fact
+row by row.
 
 A ticket belongs to exactly one invoice, so distinct tickets per group are
-the sum of distinct tickets per (invoice, group).
+the sum of distinct tickets per (invoice, group). Like the fact itself, a
+report fails when an invoice with fact rows has a null ``createDate``.
 """
 
 from __future__ import annotations
@@ -19,7 +24,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from salesmart.functions.dates import DAY_NAMES, date_key, iso_weekday, require_not_null
+from salesmart.functions.dates import DAY_NAMES, iso_weekday, require_not_null
 from salesmart.operators import facts
 from salesmart.operators.facts import Sources
 from salesmart.operators.joins import broadcast_if_small
@@ -37,25 +42,39 @@ def fact_tickets(src: Sources, fmt: str | None = None, check_dates: bool = True)
     """Ticket rows that have fact rows, each with ``u``, its invoice's matched lines.
 
     Like the fact itself, this fails the job when a matched invoice has a
-    null ``createDate`` (unless ``check_dates`` is off, for diagnostics that
-    must run on such data). The check is a filter, so the optimizer keeps
-    it even when no report column uses the timestamp.
+    null ``createDate``, unless ``check_dates`` is off (for diagnostics that
+    must run on such data).
     """
     rows = facts.join_invoice(src, fmt).join(matched_lines_per_invoice(src), "invoice_id", "inner")
-    if check_dates:
-        rows = rows.where(require_not_null(F.col("createDate"), facts.NULL_FACT_DATE).isNotNull())
-    return rows
+    return _dated(rows) if check_dates else rows
+
+
+def _dated(rows: DataFrame) -> DataFrame:
+    """``rows`` (which have fact rows) with a check that fails on a null ``createDate``.
+
+    The check is a filter, so the optimizer keeps it even when no output
+    column uses the timestamp.
+    """
+    return rows.where(require_not_null(F.col("createDate"), facts.NULL_FACT_DATE).isNotNull())
 
 
-def _per_invoice_and_group(src: Sources, by: list[Column], fmt: str | None) -> DataFrame:
-    return (fact_tickets(src, fmt)
-            .groupBy("invoice_id", "u", *by)
+def ticket_groups(src: Sources, by: list[str]) -> DataFrame:
+    """Kept ticket rows counted per (invoice, *by): rows, distinct tickets, price sum."""
+    return (facts.join_cinema(src)
+            .groupBy("invoice_id", *by)
             .agg(F.count(F.lit(1)).alias("ticket_rows"),
                  F.count_distinct("ticket_id").alias("tickets"),
                  F.sum("price").alias("price_sum")))
 
 
-def _group_totals(per: DataFrame, keys: list[str]) -> DataFrame:
+def _in_fact(groups: DataFrame, src: Sources, fmt: str | None) -> DataFrame:
+    """Ticket groups of invoices that exist and have matched lines, with the invoice and ``u``."""
+    invoices = facts.invoice_rows(src["invoice"], fmt)
+    return _dated(groups.join(invoices, "invoice_id", "inner")
+                  .join(matched_lines_per_invoice(src), "invoice_id", "inner"))
+
+
+def _group_totals(per: DataFrame, keys: list[Column]) -> DataFrame:
     return per.groupBy(*keys).agg(
         F.sum(F.col("ticket_rows") * F.col("u")).cast("bigint").alias("fact_rows"),
         F.sum("tickets").cast("bigint").alias("tickets"),
@@ -65,45 +84,35 @@ def _group_totals(per: DataFrame, keys: list[str]) -> DataFrame:
 
 def revenue_by_movie(src: Sources, fmt: str | None = None) -> DataFrame:
     """Fact rows, distinct tickets and invoices and summed ``LineRevenue_Gross`` per movie."""
-    per = _per_invoice_and_group(src, [F.col("movie_id").alias("MovieSK")], fmt)
-    return _group_totals(per, ["MovieSK"])
+    per = _in_fact(ticket_groups(src, ["movie_id"]), src, fmt)
+    return _group_totals(per, [F.col("movie_id").alias("MovieSK")])
 
 
 def revenue_by_cinema(src: Sources, fmt: str | None = None) -> DataFrame:
     """As :func:`revenue_by_movie`, per cinema, with the cinema's stored name."""
-    per = _per_invoice_and_group(src, [F.col("cinema_id").alias("CinemaSK")], fmt)
+    per = _in_fact(ticket_groups(src, ["cinema_id"]), src, fmt)
     names = broadcast_if_small(src["cinema"].select(F.col("id").cast("bigint").alias("CinemaSK"),
                                                     F.col("name").alias("Name")),
                                size_of=src["cinema"])
-    return (_group_totals(per, ["CinemaSK"]).join(names, "CinemaSK", "left")
+    return (_group_totals(per, [F.col("cinema_id").alias("CinemaSK")]).join(names, "CinemaSK", "left")
             .select("CinemaSK", "Name", "fact_rows", "tickets", "invoices", "gross_revenue"))
 
 
 def revenue_by_month(src: Sources, fmt: str | None = None) -> DataFrame:
     """As :func:`revenue_by_movie`, per calendar year and month of the invoice timestamp."""
-    ts = require_not_null(F.col("createDate"), facts.NULL_FACT_DATE)
-    per = _per_invoice_and_group(src, [F.year(ts).cast("int").alias("CalendarYear"),
-                                       F.month(ts).cast("int").alias("MonthNumberOfYear")], fmt)
-    return _group_totals(per, ["CalendarYear", "MonthNumberOfYear"])
-
-
-def _fails_on_null_date(flag: str) -> F.Column:
-    """A filter that fails the job on rows whose ``flag`` counts null invoice timestamps."""
-    return F.when(F.col(flag) > 0, F.raise_error(F.lit(facts.NULL_FACT_DATE))).otherwise(F.lit(True))
+    per = _in_fact(ticket_groups(src, []), src, fmt)
+    ts = F.col("createDate")
+    return _group_totals(per, [F.year(ts).cast("int").alias("CalendarYear"),
+                               F.month(ts).cast("int").alias("MonthNumberOfYear")])
 
 
 def revenue_by_product(src: Sources, fmt: str | None = None) -> DataFrame:
     """Per concession product: its pairs with tickets, their tickets, invoices and ticket revenue."""
-    per_invoice = (facts.join_invoice(src, fmt)
-                   .groupBy("invoice_id")
-                   .agg(F.count(F.lit(1)).alias("ticket_rows"),
-                        F.count_distinct("ticket_id").alias("tickets"),
-                        F.sum("price").alias("price_sum"),
-                        F.count_if(F.col("createDate").isNull()).alias("null_dates")))
+    invoices = facts.invoice_rows(src["invoice"], fmt)
+    per_invoice = ticket_groups(src, []).join(invoices, "invoice_id", "inner")
     per_product = (facts.usage_lines(src, product_check=True)
                    .groupBy("invoice_id", "product_id").agg(F.count(F.lit(1)).alias("n")))
-    return (per_invoice.join(per_product, "invoice_id", "inner")
-            .where(_fails_on_null_date("null_dates"))
+    return (_dated(per_invoice.join(per_product, "invoice_id", "inner"))
             .groupBy(F.col("product_id").alias("ProductSK"))
             .agg(F.sum(F.col("ticket_rows") * F.col("n")).cast("bigint").alias("fact_rows"),
                  F.sum("tickets").cast("bigint").alias("tickets"),
@@ -113,10 +122,9 @@ def revenue_by_product(src: Sources, fmt: str | None = None) -> DataFrame:
 
 def tickets_by_weekday(src: Sources, fmt: str | None = None) -> DataFrame:
     """Distinct tickets and invoices of the fact per ISO weekday of the invoice timestamp."""
-    ts = require_not_null(F.col("createDate"), facts.NULL_FACT_DATE)
-    per = _per_invoice_and_group(src, [iso_weekday(ts).alias("DayNumberOfWeek")], fmt)
+    per = _in_fact(ticket_groups(src, []), src, fmt)
     names = F.element_at(F.array(*[F.lit(n) for n in DAY_NAMES]), F.col("DayNumberOfWeek"))
-    return (per.groupBy("DayNumberOfWeek")
+    return (per.groupBy(iso_weekday(F.col("createDate")).alias("DayNumberOfWeek"))
             .agg(F.sum("tickets").cast("bigint").alias("tickets"),
                  F.count(F.lit(1)).cast("bigint").alias("invoices"))
             .select("DayNumberOfWeek", names.alias("DayNameOfWeek"), "tickets", "invoices"))
@@ -128,9 +136,10 @@ def top_movies_by_tickets(src: Sources, n: int = 10, fmt: str | None = None) ->
     Each task keeps only its ``n`` best movies before the final merge, so the
     window that numbers them sees ``n`` rows.
     """
-    per = _per_invoice_and_group(src, [F.col("movie_id").alias("MovieSK")], fmt)
+    per = _in_fact(ticket_groups(src, ["movie_id"]), src, fmt)
     order = [F.col("tickets").desc(), F.col("MovieSK").asc()]
-    top = (per.groupBy("MovieSK").agg(F.sum("tickets").cast("bigint").alias("tickets"))
+    top = (per.groupBy(F.col("movie_id").alias("MovieSK"))
+           .agg(F.sum("tickets").cast("bigint").alias("tickets"))
            .orderBy(*order).limit(n))
     titles = broadcast_if_small(src["movie"].select(F.col("id").cast("bigint").alias("MovieSK"),
                                                     F.col("title").alias("Title")),
@@ -141,10 +150,8 @@ def top_movies_by_tickets(src: Sources, n: int = 10, fmt: str | None = None) ->
 
 def invoice_totals_by_day(src: Sources, fmt: str | None = None) -> DataFrame:
     """Per calendar day: invoices with fact rows and their totals, each invoice once."""
-    invoices = (fact_tickets(src, fmt)
-                .select("invoice_id", "createDate", "totalDiscount", "totalAmount").distinct())
-    day = require_not_null(F.col("createDate"), facts.NULL_FACT_DATE).cast("date")
-    return (invoices.groupBy(day.alias("day"))
+    per = _in_fact(ticket_groups(src, []), src, fmt)
+    return (per.groupBy(F.col("createDate").cast("date").alias("day"))
             .agg(F.count(F.lit(1)).cast("bigint").alias("invoices"),
                  F.sum("totalAmount").cast(MONEY).alias("final_amount"),
                  F.sum("totalDiscount").cast(MONEY).alias("discount")))
@@ -153,28 +160,25 @@ def invoice_totals_by_day(src: Sources, fmt: str | None = None) -> DataFrame:
 def fact_summary(src: Sources, fmt: str | None = None) -> DataFrame:
     """Fact rows, distinct fact rows, gross revenue and distinct tickets, in one row.
 
-    Within one invoice the distinct fact rows are the distinct ticket-side
-    values times the distinct matched products, since every ticket row
-    pairs with every line.
+    Within one invoice every ticket row pairs with every matched line, and
+    the invoice's date key and totals are the same on all its rows, so its
+    distinct fact rows are its distinct ticket-side values times its
+    distinct matched products.
     """
-    ticket_side = (facts.join_invoice(src, fmt)
-                   .groupBy("invoice_id", "ticket_id", "movie_id", "cinema_id", "price",
-                            date_key(F.col("createDate")).alias("date_key"),
-                            "totalDiscount", "totalAmount")
-                   .agg(F.count(F.lit(1)).alias("c"),
-                        F.count_if(F.col("createDate").isNull()).alias("null_dates"))
+    ticket_side = (facts.join_cinema(src)
+                   .groupBy("invoice_id", "ticket_id", "movie_id", "cinema_id", "price")
+                   .agg(F.count(F.lit(1)).alias("c"))
                    .groupBy("invoice_id")
                    .agg(F.sum("c").alias("ticket_rows"),
                         F.count(F.lit(1)).alias("ticket_values"),
                         F.count_distinct("ticket_id").alias("tickets"),
-                        F.sum(F.col("price") * F.col("c")).alias("price_sum"),
-                        F.sum("null_dates").alias("null_dates")))
+                        F.sum(F.col("price") * F.col("c")).alias("price_sum"))
+                   .join(facts.invoice_rows(src["invoice"], fmt), "invoice_id", "inner"))
     line_side = (facts.usage_lines(src, product_check=True)
                  .groupBy("invoice_id")
                  .agg(F.count(F.lit(1)).alias("u"),
                       F.count_distinct("product_id").alias("products")))
-    return (ticket_side.join(line_side, "invoice_id", "inner")
-            .where(_fails_on_null_date("null_dates"))
+    return (_dated(ticket_side.join(line_side, "invoice_id", "inner"))
             .agg(F.coalesce(F.sum(F.col("ticket_rows") * F.col("u")), F.lit(0)).cast("bigint")
                  .alias("fact_rows"),
                  F.coalesce(F.sum(F.col("ticket_values") * F.col("products")), F.lit(0)).cast("bigint")
