@@ -15,6 +15,7 @@ from __future__ import annotations
 
 from salesmart.operators.facts import Sources
 from salesmart.operators.quality import check_invoice_dates
+from salesmart.plans.concurrent import run_together
 from salesmart.plans.star_schema import build_star_schema
 from salesmart.sinks.contracts import CONTRACTS, DIMENSION_TABLES, FACT_TABLE
 from salesmart.sources.tables import land_sources
@@ -46,8 +47,12 @@ def refresh_warehouse(sources: Sources, warehouse, landing: str | None = None,
     src = land_sources(sources, landing) if landing else sources
     ensure_invoice_dates(src, fmt)
     built = build_star_schema(src, price_from=price_from, fmt=fmt)
-    for table in DIMENSION_TABLES:
-        warehouse.append(built[CONTRACTS[table][0]], table)
+
+    def append(table: str):
+        return lambda: warehouse.append(built[CONTRACTS[table][0]], table)
+
+    # The four dimensions are independent; the fact waits for all of them.
+    run_together([append(table) for table in DIMENSION_TABLES])
     if load_fact:
         warehouse.append(built["fact_sales_revenue"], FACT_TABLE)
     return src

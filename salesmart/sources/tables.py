@@ -114,14 +114,20 @@ def land_sources(sources: Mapping[str, DataFrame], target: str) -> dict[str, Dat
 
     Every later step of a job reads the landed copy, so all outputs see the
     same rows even when the live source changes. Column names and types are
-    kept as they are; no row is filtered or changed.
+    kept as they are; no row is filtered or changed. The tables are written
+    by concurrent jobs, and read back with the schema they were written
+    with, so no schema has to be inferred.
     """
-    landed = {}
-    for name, df in sources.items():
-        path = f"{target.rstrip('/')}/{name}"
-        df.write.mode("errorifexists").parquet(path)
-        landed[name] = df.sparkSession.read.parquet(path)
-    return landed
+    from salesmart.plans.concurrent import run_together
+
+    paths = {name: f"{target.rstrip('/')}/{name}" for name in sources}
+
+    def write(name: str):
+        return lambda: sources[name].write.mode("errorifexists").parquet(paths[name])
+
+    run_together([write(name) for name in sources])
+    return {name: df.sparkSession.read.schema(df.schema).parquet(paths[name])
+            for name, df in sources.items()}
 
 
 def source_summary(sources: Mapping[str, DataFrame]) -> DataFrame:
