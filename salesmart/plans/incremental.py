@@ -17,8 +17,8 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from salesmart.operators.facts import Sources, fact_sales_revenue
-from salesmart.sinks.contracts import FACT_TABLE
 from salesmart.sinks.logged import LoggedWarehouse
+from salesmart.sinks.stored_types import FACT_TABLE
 
 
 def incremental_fact_load(sources: Sources, warehouse: LoggedWarehouse, price_from: str = "ticket",

@@ -17,7 +17,7 @@ from salesmart.plans.merge import refresh_warehouse_merge
 from salesmart.plans.refresh import refresh_warehouse as run_refresh
 from salesmart.plans.star_schema import build_star_schema, star_schema_summary
 from salesmart.session import new_run_dir
-from salesmart.sinks.contracts import FACT_TABLE
+from salesmart.sinks.stored_types import FACT_TABLE
 from salesmart.sinks.logged import LoggedWarehouse
 from salesmart.sinks.warehouse import ParquetWarehouse, warehouse_summary
 from salesmart.sources.tables import land_sources, read_sources, read_table, source_summary

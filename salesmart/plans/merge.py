@@ -23,9 +23,9 @@ from salesmart.operators.dimensions import TICKET_PRODUCT_ID, TICKET_PRODUCT_NAM
 from salesmart.operators.facts import Sources
 from salesmart.plans.refresh import ensure_invoice_dates
 from salesmart.plans.star_schema import build_star_schema
-from salesmart.sinks.contracts import (CONTRACTS, DIMENSION_TABLES, FACT_TABLE, MERGE_KEYS,
-                                       to_stored)
 from salesmart.sinks.logged import LoggedWarehouse
+from salesmart.sinks.stored_types import (DIMENSION_TABLES, FACT_TABLE, MERGE_KEYS, STORED_TABLES,
+                                          to_stored)
 from salesmart.sources.tables import land_sources
 
 
@@ -68,7 +68,7 @@ def refresh_warehouse_merge(sources: Sources, warehouse: LoggedWarehouse, landin
     built = build_star_schema(src, price_from=price_from, fmt=fmt)
     for table in DIMENSION_TABLES:
         key = MERGE_KEYS[table]
-        incoming = one_per_key(to_stored(built[CONTRACTS[table][0]], table), key,
+        incoming = one_per_key(to_stored(built[STORED_TABLES[table][0]], table), key,
                                _dimension_preference(table))
         warehouse.replace_stored(merge_on_key(warehouse.read(table), incoming, key), table)
     if load_fact:

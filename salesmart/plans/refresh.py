@@ -17,7 +17,7 @@ from salesmart.operators.facts import Sources
 from salesmart.operators.quality import check_invoice_dates
 from salesmart.plans.concurrent import run_together
 from salesmart.plans.star_schema import build_star_schema
-from salesmart.sinks.contracts import CONTRACTS, DIMENSION_TABLES, FACT_TABLE
+from salesmart.sinks.stored_types import DIMENSION_TABLES, FACT_TABLE, STORED_TABLES
 from salesmart.sources.tables import land_sources
 
 
@@ -49,7 +49,7 @@ def refresh_warehouse(sources: Sources, warehouse, landing: str | None = None,
     built = build_star_schema(src, price_from=price_from, fmt=fmt)
 
     def append(table: str):
-        return lambda: warehouse.append(built[CONTRACTS[table][0]], table)
+        return lambda: warehouse.append(built[STORED_TABLES[table][0]], table)
 
     # The four dimensions are independent; the fact waits for all of them.
     run_together([append(table) for table in DIMENSION_TABLES])

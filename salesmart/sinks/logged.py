@@ -18,7 +18,7 @@ import uuid
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
-from salesmart.sinks.contracts import STORED_SCHEMAS, to_stored
+from salesmart.sinks.stored_types import STORED_SCHEMAS, to_stored
 from salesmart.sinks.warehouse import ATOMIC_COMMIT_OPTIONS
 
 LOG_SCHEMA = "table_name string, folder string, kind string, high_water bigint, seq bigint"

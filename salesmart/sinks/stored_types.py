@@ -45,7 +45,7 @@ def _text(max_units: int) -> Convert:
 
 
 # Warehouse table -> (built table key, [(column, conversion to stored type)]).
-CONTRACTS: dict[str, tuple[str, list[tuple[str, Convert]]]] = {
+STORED_TABLES: dict[str, tuple[str, list[tuple[str, Convert]]]] = {
     "DimDate": ("dim_date", [
         ("FullDate", _date),
         ("DateSK", _bigint),
@@ -109,7 +109,7 @@ MERGE_KEYS = {
 
 def to_stored(df: DataFrame, table: str) -> DataFrame:
     """``df`` with exactly the stored columns of ``table``, converted strictly."""
-    _, columns = CONTRACTS[table]
+    _, columns = STORED_TABLES[table]
     return df.select(*[convert(F.col(name), f"{table}.{name}").alias(name)
                        for name, convert in columns])
 

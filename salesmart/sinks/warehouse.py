@@ -1,7 +1,7 @@
 """Warehouse targets: typed, all-or-nothing appends.
 
 Each append converts the built table to its stored types (see
-:mod:`salesmart.sinks.contracts`) inside the same Spark job that writes it,
+:mod:`salesmart.sinks.stored_types`) inside the same Spark job that writes it,
 so a value the stored type rejects aborts the job before anything is
 committed.
 
@@ -23,7 +23,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesmart.sinks.contracts import KEY_SUM_COLUMNS, STORED_SCHEMAS, WAREHOUSE_TABLES, to_stored
+from salesmart.sinks.stored_types import KEY_SUM_COLUMNS, STORED_SCHEMAS, WAREHOUSE_TABLES, to_stored
 
 # Job commit that moves task output into place only when every task succeeded.
 ATOMIC_COMMIT_OPTIONS = {"mapreduce.fileoutputcommitter.algorithm.version": "1"}

@@ -14,8 +14,8 @@ from salesmart.plans.merge import refresh_warehouse_merge
 from salesmart.plans.refresh import InvalidInvoiceDates, refresh_warehouse
 from salesmart.plans.star_schema import build_star_schema
 from salesmart.session import new_run_dir
-from salesmart.sinks.contracts import FACT_TABLE, WAREHOUSE_TABLES
 from salesmart.sinks.logged import LoggedWarehouse
+from salesmart.sinks.stored_types import FACT_TABLE, WAREHOUSE_TABLES
 from salesmart.sinks.warehouse import ParquetWarehouse, warehouse_summary
 
 
