@@ -1,0 +1 @@
+"""Column expressions: zone-independent date keys and calendar parts, strict casts."""

@@ -17,10 +17,12 @@ from the textual step order where that saves work:
   concession lines, which are first collapsed to one row per
   (invoice, product) with a copy count. Identical lines give identical
   fact rows, so the count is expanded again only after the join;
-* the ticket x line join is the only one that multiplies rows. Invoices
-  with very many tickets (group bookings) are cut into pieces, each joined
-  with a copy of that invoice's collapsed lines, so no single task has to
-  produce one invoice's whole fan-out.
+* the ticket x line join is the only one that multiplies rows. Tickets,
+  invoices and collapsed lines meet on one partitioning by
+  (invoice, piece): an invoice with very many tickets (a group booking) is
+  cut into pieces by ticket, and its invoice row and collapsed lines are
+  copied to every piece, so no single task has to produce one invoice's
+  whole fan-out and no side is shuffled twice for it.
 
 Each ``join_*`` function returns the rows after that step, with the columns
 ``ticket_id, showtime_id, invoice_id, price, movie_id, room_id`` and, from

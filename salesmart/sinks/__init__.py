@@ -1,0 +1 @@
+"""Warehouse targets: stored column types, all-or-nothing appends, merged and incremental tables."""

@@ -1,0 +1 @@
+"""Structured Streaming versions of the sales fact and the date dimension."""
