@@ -180,6 +180,13 @@ def _product_rows(src: Sources, price_from: str) -> DataFrame:
     return broadcast_if_small(src["product"].select(*cols), size_of=src["product"])
 
 
+def _line_keys(src: Sources) -> DataFrame:
+    """Concession lines as ``(invoice_id, product_id)``; lines without an invoice id match nothing."""
+    return (src["productusage"].select(F.col("invoice_id").cast("bigint").alias("invoice_id"),
+                                       F.col("product_id").cast("bigint").alias("product_id"))
+            .where(F.col("invoice_id").isNotNull()))
+
+
 def usage_lines(src: Sources, product_check: bool = True, price_from: str = "ticket") -> DataFrame:
     """Concession lines as ``(invoice_id, product_id[, unit_price])``.
 
@@ -187,9 +194,7 @@ def usage_lines(src: Sources, product_check: bool = True, price_from: str = "tic
     per matching product row); ``price_from="product"`` adds that product's
     price as ``unit_price``.
     """
-    lines = src["productusage"].select(F.col("invoice_id").cast("bigint").alias("invoice_id"),
-                                       F.col("product_id").cast("bigint").alias("product_id"))
-    lines = lines.where(F.col("invoice_id").isNotNull())
+    lines = _line_keys(src)
     if product_check:
         lines = lines.join(_product_rows(src, price_from), "product_id", "inner")
     return lines
@@ -205,10 +210,7 @@ def collapsed_lines(src: Sources, product_check: bool = True, price_from: str =
     product check comes after, on the much smaller collapsed rows; a
     product listed twice keeps each match, as the plain join does.
     """
-    lines = (src["productusage"].select(F.col("invoice_id").cast("bigint").alias("invoice_id"),
-                                        F.col("product_id").cast("bigint").alias("product_id"))
-             .where(F.col("invoice_id").isNotNull())
-             .groupBy("invoice_id", "product_id").agg(F.count(F.lit(1)).alias("_copies")))
+    lines = _line_keys(src).groupBy("invoice_id", "product_id").agg(F.count(F.lit(1)).alias("_copies"))
     if product_check:
         lines = lines.join(_product_rows(src, price_from), "product_id", "inner")
     return lines
