@@ -15,7 +15,7 @@ from salesmart.operators import dimensions as dims
 from salesmart.operators import facts, quality, reports
 from salesmart.plans.merge import refresh_warehouse_merge
 from salesmart.plans.refresh import refresh_warehouse as run_refresh
-from salesmart.plans.star_schema import build_star_schema, star_schema_summary
+from salesmart.plans.star_schema import build_output, build_star_schema, star_schema_summary
 from salesmart.session import new_run_dir
 from salesmart.sinks.stored_types import FACT_TABLE
 from salesmart.sinks.logged import LoggedWarehouse
@@ -250,7 +250,7 @@ def star_schema(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def _load_one(spark: SparkSession, source_dir: str, built_key: str, table: str) -> DataFrame:
     warehouse = ParquetWarehouse(spark, f"{new_run_dir(spark, 'load')}/warehouse")
-    built = build_star_schema(_sources(spark, source_dir))[built_key]
+    built = build_output(_sources(spark, source_dir), built_key)
     warehouse.append(built, table)
     return warehouse.read(table)
 

@@ -22,16 +22,26 @@ OUTPUT_KEY_COLUMNS = {
 }
 
 
+def build_output(src: Sources, name: str, price_from: str = "ticket",
+                 fmt: str | None = None) -> DataFrame:
+    """One of the five outputs, as a lazy plan; only the tables it needs are read."""
+    if name == "dim_date":
+        return dims.dim_date(src["invoice"], fmt)
+    if name == "dim_movie":
+        return dims.dim_movie(src["movie"])
+    if name == "dim_cinema":
+        return dims.dim_cinema(src["cinema"])
+    if name == "dim_product":
+        return dims.dim_product(src["product"])
+    if name == "fact_sales_revenue":
+        return facts.fact_sales_revenue(src, price_from=price_from, fmt=fmt)
+    raise KeyError(name)
+
+
 def build_star_schema(src: Sources, price_from: str = "ticket",
                       fmt: str | None = None) -> dict[str, DataFrame]:
     """The date, movie, cinema and product dimensions and the sales fact, as lazy plans."""
-    return {
-        "dim_date": dims.dim_date(src["invoice"], fmt),
-        "dim_movie": dims.dim_movie(src["movie"]),
-        "dim_cinema": dims.dim_cinema(src["cinema"]),
-        "dim_product": dims.dim_product(src["product"]),
-        "fact_sales_revenue": facts.fact_sales_revenue(src, price_from=price_from, fmt=fmt),
-    }
+    return {name: build_output(src, name, price_from, fmt) for name in OUTPUTS}
 
 
 def star_schema_summary(outputs: dict[str, DataFrame]) -> DataFrame:
