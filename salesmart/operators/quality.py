@@ -196,7 +196,6 @@ def warehouse_type_violations(src: Sources, fmt: str | None = None) -> DataFrame
     return reduce(DataFrame.unionByName, parts).distinct()
 
 
-
 def date_key_collisions(invoice: DataFrame, fmt: str | None = None) -> DataFrame:
     """Whole-second date keys shared by more than one distinct invoice timestamp.
 
