@@ -185,3 +185,19 @@ def fact_summary(src: Sources, fmt: str | None = None) -> DataFrame:
                  .alias("distinct_rows"),
                  F.sum(F.col("price_sum") * F.col("u")).cast(MONEY).alias("gross_revenue"),
                  F.coalesce(F.sum("tickets"), F.lit(0)).cast("bigint").alias("tickets")))
+
+
+def sales_line_summary(src: Sources, fmt: str | None = None) -> DataFrame:
+    """Money actually taken, from the one-row-per-sale fact, in one row.
+
+    Ticket rows and concession-line rows are counted and summed separately;
+    unlike the gross revenue of the ticket x line fact, nothing is repeated.
+    """
+    lines = facts.fact_sales_line(src, fmt)
+    is_ticket = F.col("ProductSK") == -1
+    return lines.agg(
+        F.count_if(is_ticket).cast("bigint").alias("ticket_rows"),
+        F.count_if(~is_ticket).cast("bigint").alias("line_rows"),
+        F.sum(F.when(is_ticket, F.col("LineRevenue_Gross"))).cast(MONEY).alias("ticket_revenue"),
+        F.sum(F.when(~is_ticket, F.col("LineRevenue_Gross"))).cast(MONEY).alias("line_revenue"),
+        F.sum("LineRevenue_Gross").cast(MONEY).alias("total_revenue"))

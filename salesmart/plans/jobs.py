@@ -182,6 +182,11 @@ def fact_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.fact_summary(_sources(spark, source_dir))
 
 
+def sales_line_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Money actually taken, tickets and concession lines apart."""
+    return reports.sales_line_summary(_sources(spark, source_dir))
+
+
 def revenue_by_movie(spark: SparkSession, source_dir: str) -> DataFrame:
     """Fact totals per movie."""
     return reports.revenue_by_movie(_sources(spark, source_dir))

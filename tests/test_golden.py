@@ -168,3 +168,11 @@ def test_invoice_amount_check(spark):
     rows = quality.invoice_amount_check(golden(spark, invoice=invoices)).orderBy("invoice_id").collect()
     assert [(r["invoice_id"], r["status"], r["difference"]) for r in rows] == [
         (2, "mismatch", D(5000)), (4, "incomplete", None)]
+
+
+def test_sales_line_summary(spark):
+    row = reports.sales_line_summary(golden(spark)).first()
+    assert (row["ticket_rows"], row["line_rows"]) == (4, 6)
+    assert row["ticket_revenue"] == D(370000)
+    assert row["line_revenue"] == D(350000)
+    assert row["total_revenue"] == D(720000)

@@ -34,6 +34,7 @@ CHECKED = {
     "revenue_by_movie": OPS, "revenue_by_cinema": OPS, "revenue_by_month": OPS,
     "revenue_by_product": OPS, "tickets_by_weekday": OPS, "top_movies_by_tickets": OPS,
     "invoice_totals_by_day": OPS, "date_key_collisions": OPS, "invoice_amount_check": OPS,
+    "sales_line_summary": OPS,
     "extract_sources": PLANS, "star_schema": PLANS, "refresh_warehouse": PLANS,
     "load_dim_date": PLANS, "load_dim_movie": PLANS, "load_dim_cinema": PLANS,
     "load_dim_product": PLANS, "load_fact_sales_revenue": PLANS,
@@ -51,6 +52,7 @@ NEEDS_DATES = {
     "resume_refresh_after_failure", "fact_sales_revenue_stream", "dim_date_stream",
     "revenue_by_movie", "revenue_by_cinema", "revenue_by_month", "revenue_by_product",
     "tickets_by_weekday", "top_movies_by_tickets", "invoice_totals_by_day", "date_key_collisions",
+    "sales_line_summary",
 }
 
 SLOW = {"refresh_warehouse_rerun_safe", "resume_refresh_after_failure", "fact_sales_revenue_stream"}
