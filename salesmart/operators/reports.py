@@ -192,8 +192,10 @@ def sales_line_summary(src: Sources, fmt: str | None = None) -> DataFrame:
 
     Ticket rows and concession-line rows are counted and summed separately;
     unlike the gross revenue of the ticket x line fact, nothing is repeated.
+    Like that fact, it fails on a sale whose invoice has a null ``createDate``:
+    the filter keeps the date key evaluated although no total uses it.
     """
-    lines = facts.fact_sales_line(src, fmt)
+    lines = facts.fact_sales_line(src, fmt).where(F.col("InvoiceDateSK").isNotNull())
     is_ticket = F.col("ProductSK") == -1
     return lines.agg(
         F.count_if(is_ticket).cast("bigint").alias("ticket_rows"),
