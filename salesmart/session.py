@@ -40,22 +40,22 @@ def _is_local(spark: SparkSession) -> bool:
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The cluster-wide folder named by ``spark.checkpoint.dir``.
+    """The cluster-wide folder for the files jobs write.
 
-    On a cluster this setting must name storage every executor can reach.
-    Only a local session without the setting gets a fresh local folder, which
-    is then recorded as its checkpoint directory.
+    This is ``spark.checkpoint.dir`` when the session names it, otherwise
+    the checkpoint folder already set on the context. On a cluster one of
+    them must name storage every executor can reach; only a local session
+    without either gets a fresh local folder, which becomes its checkpoint
+    folder so that later calls reuse it.
     """
-    base = spark.conf.get("spark.checkpoint.dir", None)
+    base = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not base:
         if not _is_local(spark):
             raise RuntimeError(
                 "spark.checkpoint.dir is not set; point it at shared storage "
                 "(for example an HDFS or object-store folder) before running jobs")
-        base = tempfile.mkdtemp(prefix="salesmart-")
-        spark.conf.set("spark.checkpoint.dir", base)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(base)
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="salesmart-"))
+        base = spark.sparkContext.getCheckpointDir()
     return base.rstrip("/")
 
 

@@ -1,32 +1,54 @@
-"""Where jobs put their files: the shared folder named by spark.checkpoint.dir."""
+"""Where jobs put their files: the shared folder the session names."""
 
 from __future__ import annotations
 
+import pytest
+
 from salesmart.session import new_run_dir, shared_dir
 
 
-def test_shared_dir_comes_from_the_session(spark):
-    before = spark.conf.get("spark.checkpoint.dir", None)
-    try:
-        spark.conf.set("spark.checkpoint.dir", "/tmp/shared-for-test")
-        assert shared_dir(spark) == "/tmp/shared-for-test"
-        run = new_run_dir(spark, "job")
-        assert run.startswith("/tmp/shared-for-test/salesmart/job-")
-        assert new_run_dir(spark, "job") != run
-    finally:
-        if before is None:
-            spark.conf.unset("spark.checkpoint.dir")
-        else:
-            spark.conf.set("spark.checkpoint.dir", before)
-
-
-def test_local_session_without_setting_gets_its_own_folder(spark):
-    before = spark.conf.get("spark.checkpoint.dir", None)
-    try:
-        spark.conf.unset("spark.checkpoint.dir")
-        first = shared_dir(spark)
-        assert first and spark.conf.get("spark.checkpoint.dir") == first
-        assert shared_dir(spark) == first
-    finally:
-        if before is not None:
-            spark.conf.set("spark.checkpoint.dir", before)
+def test_run_folders_sit_under_the_shared_folder(spark):
+    base = shared_dir(spark)
+    named = spark.conf.get("spark.checkpoint.dir", None)
+    if named:
+        assert base == named.rstrip("/")
+    run = new_run_dir(spark, "job")
+    assert run.startswith(f"{base}/salesmart/job-")
+    assert new_run_dir(spark, "job") != run
+
+
+class _Conf:
+    def get(self, key, default=None):
+        return default
+
+
+class _Context:
+    def __init__(self, master):
+        self.master = master
+        self.folder = None
+
+    def getCheckpointDir(self):
+        return self.folder
+
+    def setCheckpointDir(self, folder):
+        self.folder = folder + "/run"
+
+
+class _Session:
+    """Stands in for a session that names no checkpoint folder."""
+
+    def __init__(self, master):
+        self.conf = _Conf()
+        self.sparkContext = _Context(master)
+
+
+def test_local_session_without_a_folder_gets_one_and_keeps_it():
+    session = _Session("local[2]")
+    first = shared_dir(session)
+    assert first.endswith("/run")
+    assert shared_dir(session) == first
+
+
+def test_cluster_session_without_a_folder_is_refused():
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        shared_dir(_Session("yarn"))
