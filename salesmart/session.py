@@ -35,8 +35,12 @@ def build_session(master: str | None = None, app_name: str = "salesmart",
     return builder.getOrCreate()
 
 
-def _is_local(spark: SparkSession) -> bool:
-    return spark.sparkContext.master.startswith("local")
+def _context(spark: SparkSession):
+    """The session's SparkContext, or None where there is none (Spark Connect)."""
+    try:
+        return spark.sparkContext
+    except Exception:
+        return None
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -48,14 +52,17 @@ def shared_dir(spark: SparkSession) -> str:
     without either gets a fresh local folder, which becomes its checkpoint
     folder so that later calls reuse it.
     """
-    base = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    context = _context(spark)
+    base = spark.conf.get("spark.checkpoint.dir", None)
+    if not base and context is not None:
+        base = context.getCheckpointDir()
     if not base:
-        if not _is_local(spark):
+        if context is None or not context.master.startswith("local"):
             raise RuntimeError(
                 "spark.checkpoint.dir is not set; point it at shared storage "
                 "(for example an HDFS or object-store folder) before running jobs")
-        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="salesmart-"))
-        base = spark.sparkContext.getCheckpointDir()
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="salesmart-"))
+        base = context.getCheckpointDir()
     return base.rstrip("/")
 
 
