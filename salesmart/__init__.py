@@ -14,6 +14,8 @@ Subpackages:
 * ``sinks``      typed, all-or-nothing appends to the warehouse
 * ``plans``      whole jobs: star schema, warehouse refresh, incremental loads
 * ``streaming``  Structured Streaming versions of the fact and date dimension
+
+``salesmart.cli`` runs the warehouse jobs from the command line.
 """
 
 SOURCE_TABLES = (
