@@ -43,3 +43,12 @@ def test_cli_job_and_build(spark, small_dir, capsys):
     assert spark.read.parquet(f"{out}/by_cinema").count() > 0
     main(["build", "--sources", small_dir, "--out", f"{out}/built"])
     assert spark.read.parquet(f"{out}/built/dim_product").count() == 41
+
+
+def test_partitioned_jdbc_read_needs_bounds(spark):
+    import pytest
+
+    from salesmart.sources.tables import read_jdbc_table
+    # No connection is opened: the options are rejected before Spark is asked to read.
+    with pytest.raises(ValueError, match="lower_bound"):
+        read_jdbc_table(spark, "jdbc:example://nowhere", "Ticket", partition_column="id")
