@@ -52,3 +52,20 @@ def test_partitioned_jdbc_read_needs_bounds(spark):
     # No connection is opened: the options are rejected before Spark is asked to read.
     with pytest.raises(ValueError, match="lower_bound"):
         read_jdbc_table(spark, "jdbc:example://nowhere", "Ticket", partition_column="id")
+
+
+def test_cli_refresh_merge_and_incremental(spark, small_dir, capsys):
+    from salesmart.sinks.logged import LoggedWarehouse
+    from salesmart.sinks.warehouse import ParquetWarehouse
+
+    run = new_run_dir(spark, "test-cli-refresh")
+    main(["refresh", "--sources", small_dir, "--warehouse", f"{run}/plain", "--landing", f"{run}/land-1"])
+    plain = ParquetWarehouse(spark, f"{run}/plain")
+    fact_rows = plain.read("FactSalesRevenue").count()
+    assert fact_rows > 0
+    main(["refresh", "--merge", "--sources", small_dir, "--warehouse", f"{run}/merged",
+          "--landing", f"{run}/land-2"])
+    assert LoggedWarehouse(spark, f"{run}/merged").read("FactSalesRevenue").count() == fact_rows
+    main(["incremental", "--sources", small_dir, "--warehouse", f"{run}/incremental"])
+    assert LoggedWarehouse(spark, f"{run}/incremental").read("FactSalesRevenue").count() == fact_rows
+    assert "loaded invoices up to id" in capsys.readouterr().out
