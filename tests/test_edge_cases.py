@@ -157,3 +157,18 @@ def test_price_from_showtime(spark):
     fact = facts.fact_sales_revenue(src, price_from="showtime")
     assert fact.count() == 6
     assert fact.agg(F.sum("ItemPrice")).first()[0] == D(4 * 70000 + 2 * 75000)
+
+
+@pytest.mark.parametrize("partitions", ["1", "13"])
+def test_shuffle_partition_count_does_not_matter(spark, partitions):
+    from salesmart.operators import reports
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    src = golden(spark)
+    expected_movies = bag(reports.revenue_by_movie(src).collect())
+    spark.conf.set("spark.sql.shuffle.partitions", partitions)
+    try:
+        assert bag(facts.fact_sales_revenue(src).collect()) == bag(FACT_ROWS)
+        assert bag(reports.revenue_by_movie(src).collect()) == expected_movies
+        assert bag(dims.dim_date(src["invoice"]).collect()) == bag(DIM_DATE_ROWS)
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
