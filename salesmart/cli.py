@@ -28,6 +28,13 @@ from salesmart.sinks.warehouse import ParquetWarehouse, warehouse_summary
 from salesmart.sources.tables import read_sources
 
 
+def job_names() -> list[str]:
+    """The jobs ``job NAME`` accepts: the public functions defined in :mod:`salesmart.plans.jobs`."""
+    return sorted(name for name, value in vars(jobs).items()
+                  if callable(value) and not name.startswith("_")
+                  and getattr(value, "__module__", None) == jobs.__name__)
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="salesmart")
     sub = parser.add_subparsers(dest="command", required=True)
@@ -43,7 +50,7 @@ def _parser() -> argparse.ArgumentParser:
     build.add_argument("--sources", required=True)
     build.add_argument("--out", required=True)
     job = sub.add_parser("job", help="run one job of salesmart.plans.jobs")
-    job.add_argument("name")
+    job.add_argument("name", choices=job_names(), metavar="NAME")
     job.add_argument("--sources", required=True)
     job.add_argument("--out")
     return parser

@@ -69,3 +69,10 @@ def test_cli_refresh_merge_and_incremental(spark, small_dir, capsys):
     main(["incremental", "--sources", small_dir, "--warehouse", f"{run}/incremental"])
     assert LoggedWarehouse(spark, f"{run}/incremental").read("FactSalesRevenue").count() == fact_rows
     assert "loaded invoices up to id" in capsys.readouterr().out
+
+
+def test_cli_lists_only_jobs():
+    from salesmart.cli import job_names
+    names = job_names()
+    assert "fact_sales_revenue" in names and "refresh_warehouse" in names
+    assert "land_sources" not in names and "read_table" not in names
