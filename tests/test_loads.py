@@ -186,3 +186,34 @@ def test_incremental_load_by_invoice_id(spark):
     assert incremental_fact_load(golden(spark, **late), wh) == 7
     got = bag((r["InvoiceID_OLTP"], r["ItemID_OLTP"]) for r in wh.read(FACT_TABLE).collect())
     assert got == bag([(1, 1), (1, 1), (1, 2), (1, 2), (4, 4), (4, 4), (7, 11)])
+
+
+class _StopsAt(LoggedWarehouse):
+    """A warehouse whose first write of ``table`` lands its files and then stops.
+
+    The files are written but the commit log never names them, as when a
+    run is killed between the two steps.
+    """
+
+    def __init__(self, spark, root, table):
+        super().__init__(spark, root)
+        self.stop_table = table
+        self.stopped = False
+
+    def _write(self, stored, table, kind, high_water):
+        if table == self.stop_table and not self.stopped:
+            self.stopped = True
+            stored.write.parquet(f"{self.root}/{table}/unlisted")
+            raise RuntimeError(f"stopped while writing {table}")
+        return super()._write(stored, table, kind, high_water)
+
+
+@pytest.mark.parametrize("stop_table", ["DimMovie", FACT_TABLE])
+def test_merge_refresh_restarts_after_a_stop_anywhere(spark, stop_table):
+    root = f"{new_run_dir(spark, 'test-merge-stop')}/warehouse"
+    src = golden(spark)
+    with pytest.raises(RuntimeError, match="stopped"):
+        refresh_warehouse_merge(src, _StopsAt(spark, root, stop_table))
+    wh = LoggedWarehouse(spark, root)
+    refresh_warehouse_merge(src, wh)
+    assert _counts(wh) == {"DimDate": 4, "DimMovie": 2, "DimCinema": 2, "DimProduct": 4, FACT_TABLE: 6}
