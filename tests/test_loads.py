@@ -217,3 +217,14 @@ def test_merge_refresh_restarts_after_a_stop_anywhere(spark, stop_table):
     wh = LoggedWarehouse(spark, root)
     refresh_warehouse_merge(src, wh)
     assert _counts(wh) == {"DimDate": 4, "DimMovie": 2, "DimCinema": 2, "DimProduct": 4, FACT_TABLE: 6}
+
+
+def test_incremental_load_restarts_after_a_stop(spark):
+    rows = golden_rows()
+    root = f"{new_run_dir(spark, 'test-incremental-stop')}/warehouse"
+    with pytest.raises(RuntimeError, match="stopped"):
+        incremental_fact_load(golden(spark), _StopsAt(spark, root, FACT_TABLE))
+    wh = LoggedWarehouse(spark, root)
+    assert wh.high_water(FACT_TABLE) is None
+    assert incremental_fact_load(golden(spark), wh) == max(r[0] for r in rows["invoice"])
+    assert wh.read(FACT_TABLE).count() == 6
