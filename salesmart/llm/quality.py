@@ -16,7 +16,7 @@ from salesmart.llm.tables import read_table
 
 SPACES = " \t\n\x0b\f\r"
 SYMBOLS = "#*$%&|<>"
-SAMPLE_ROWS = 2000  # documents on which cost and selectivity are estimated
+SAMPLE_ROWS = 500  # documents on which cost and selectivity are estimated
 
 
 class TextFacts:
@@ -101,25 +101,18 @@ def order_rules(docs: DataFrame, rules: Sequence[Rule] = RULES, sample_rows: int
                 text_col: str = "text") -> tuple[Rule, ...]:
     """The rules by falling rejections per second, as measured on a sample.
 
-    At most ``sample_rows`` documents are timed, on an executor. The order never
-    changes a verdict, only how soon a bad text is dropped. Rules that reject
-    nothing in the sample come last, the cheapest first.
+    The first ``sample_rows`` documents are fetched, which reads as few files as
+    that takes, and timed. The order never changes a verdict, only how soon a bad
+    text is dropped. Rules that reject nothing in the sample come last, the
+    cheapest first.
     """
-    def measure(batches):
-        spent, hits = [0.0] * len(rules), [0] * len(rules)
-        for batch in batches:
-            for text in batch["text"]:
-                for i, rule in enumerate(rules):
-                    facts, start = TextFacts(text), time.perf_counter()
-                    hits[i] += rule.rejects(facts)
-                    spent[i] += time.perf_counter() - start
-        yield pd.DataFrame({"rule": range(len(rules)), "spent": spent, "hits": hits})
-
-    rows = (docs.select(F.col(text_col).alias("text")).limit(sample_rows)
-            .mapInPandas(measure, "rule int, spent double, hits long")
-            .groupBy("rule").agg(F.sum("spent").alias("spent"), F.sum("hits").alias("hits")).collect())
-    rank = {r.rule: (-r.hits / max(r.spent, 1e-9), r.spent) for r in rows}
-    return tuple(rules[i] for i in sorted(range(len(rules)), key=lambda i: rank.get(i, (0, 0))))
+    spent, hits = dict.fromkeys(rules, 0.0), dict.fromkeys(rules, 0)
+    for (text,) in docs.select(text_col).head(sample_rows):
+        for rule in rules:
+            facts, start = TextFacts(text), time.perf_counter()
+            hits[rule] += rule.rejects(facts)
+            spent[rule] += time.perf_counter() - start
+    return tuple(sorted(rules, key=lambda r: (-hits[r] / max(spent[r], 1e-9), spent[r])))
 
 
 def first_broken_rule(text, rules: Sequence[Rule]):
