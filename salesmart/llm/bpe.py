@@ -6,6 +6,8 @@ import hashlib
 import heapq
 import json
 import os
+import sys
+from array import array
 from functools import lru_cache
 
 import numpy as np
@@ -30,6 +32,24 @@ def byte_letters() -> dict[str, int]:
     return {chr(b): b for b in plain} | {chr(256 + n): b for n, b in enumerate(rest)}
 
 
+class WordIds(dict):
+    """Ids of single words, merged when first met; forgets them all when full."""
+
+    def __init__(self, merge, most: int = 500_000):
+        super().__init__()
+        self.merge, self.most = merge, most
+
+    def __missing__(self, word: str) -> bytes:
+        if len(self) >= self.most:
+            self.clear()
+        ids = array("I", self.merge(word.encode("utf-8", "replace")))
+        if sys.byteorder == "big":
+            ids.byteswap()
+        if len(word) <= 32:
+            self[word] = ids.tobytes()
+        return ids.tobytes()
+
+
 class ByteBpe(PieceEncoder):
     """Encoder and decoder for one tokenizer file's JSON text."""
 
@@ -50,6 +70,7 @@ class ByteBpe(PieceEncoder):
         pairs = [m.split(" ") if isinstance(m, str) else m for m in model["merges"]]
         self.rank = {vocab[a] << 32 | vocab[b]: r for r, (a, b) in reversed(list(enumerate(pairs)))}
         self.merged = [vocab[a + b] for a, b in pairs]
+        self.words = WordIds(self.merge_word)
         self.split_special = regex.compile("(" + "|".join(regex.escape(s) for s in sorted(added, key=len, reverse=True)) + ")") if added else None
 
     def merge_word(self, word: bytes) -> list[int]:
@@ -95,14 +116,10 @@ class ByteBpe(PieceEncoder):
         return [p for p in parts if p >= 0]
 
     def encode_whole(self, text: str) -> bytes:
-        ids: list[int] = []
-        for part in self.split_special.split(text) if self.split_special else [text]:
-            if part in self.added:
-                ids.append(self.added[part])
-            else:
-                for word in SPLIT.findall(part):
-                    ids += self.merge_word(word.encode("utf-8", "replace"))
-        return np.array(ids, "<u4").tobytes()
+        if not any(special in text for special in self.added):
+            return b"".join(map(self.words.__getitem__, SPLIT.findall(text)))
+        return b"".join(self.added[part].to_bytes(4, "little") if part in self.added else self.encode_whole(part)
+                        for part in self.split_special.split(text))
 
     def decode(self, ids: bytes) -> str:
         """The text of encoded ids; bytes that are no UTF-8 become replacement characters."""
