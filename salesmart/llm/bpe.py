@@ -6,21 +6,16 @@ import hashlib
 import heapq
 import json
 import os
-import sys
-from array import array
 from functools import lru_cache
 
 import numpy as np
 import pandas as pd
-import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesmart.llm.pieces import PieceEncoder
 from salesmart.llm.tables import read_table
 
-#: Contractions, words, numbers, other signs and white space, as the vocabulary was made with.
-SPLIT = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 NO_MERGE = 1 << 60
 SHORT_WORD = 64  # parts up to which scanning for the least rank beats a heap
 
@@ -32,24 +27,6 @@ def byte_letters() -> dict[str, int]:
     return {chr(b): b for b in plain} | {chr(256 + n): b for n, b in enumerate(rest)}
 
 
-class WordIds(dict):
-    """Ids of single words, merged when first met; forgets them all when full."""
-
-    def __init__(self, merge, most: int = 500_000):
-        super().__init__()
-        self.merge, self.most = merge, most
-
-    def __missing__(self, word: str) -> bytes:
-        if len(self) >= self.most:
-            self.clear()
-        ids = array("I", self.merge(word.encode("utf-8", "replace")))
-        if sys.byteorder == "big":
-            ids.byteswap()
-        if len(word) <= 32:
-            self[word] = ids.tobytes()
-        return ids.tobytes()
-
-
 class ByteBpe(PieceEncoder):
     """Encoder and decoder for one tokenizer file's JSON text."""
 
@@ -59,9 +36,8 @@ class ByteBpe(PieceEncoder):
         if model["type"] != "BPE" or data.get("normalizer") or model.get("ignore_merges") or (data.get("pre_tokenizer") or {}).get("type") != "ByteLevel":
             raise ValueError("only plain byte-level BPE vocabularies are supported")
         added = {t["content"]: t["id"] for t in data.get("added_tokens", [])}
-        super().__init__(tuple(added))
+        super().__init__(added)
         vocab = model["vocab"]
-        self.added = added
         self.token_bytes = {i: bytes(letters[c] for c in t) for t, i in vocab.items() if t not in added}
         self.token_bytes |= {i: t.encode() for t, i in added.items()}
         self.byte_id = [0] * 256
@@ -70,17 +46,15 @@ class ByteBpe(PieceEncoder):
         pairs = [m.split(" ") if isinstance(m, str) else m for m in model["merges"]]
         self.rank = {vocab[a] << 32 | vocab[b]: r for r, (a, b) in reversed(list(enumerate(pairs)))}
         self.merged = [vocab[a + b] for a, b in pairs]
-        self.words = WordIds(self.merge_word)
-        self.split_special = regex.compile("(" + "|".join(regex.escape(s) for s in sorted(added, key=len, reverse=True)) + ")") if added else None
 
-    def merge_word(self, word: bytes) -> list[int]:
+    def word_ids(self, word: str) -> list[int]:
         """Ids of one word.
 
         The word starts as one part per byte. ``ranks[i]`` is the merge rank of
         parts i and i + 1; the first least one is merged by deleting the boundary
         behind it, and the two neighbouring ranks are looked up anew.
         """
-        parts = [self.byte_id[b] for b in word]
+        parts = [self.byte_id[b] for b in word.encode("utf-8", "replace")]
         if len(parts) > SHORT_WORD:
             return self._merge_long(parts)
         rank, merged = self.rank.get, self.merged
@@ -115,12 +89,6 @@ class ByteBpe(PieceEncoder):
                     heapq.heappush(heap, (r, left, parts[left], parts[after[left]]))
         return [p for p in parts if p >= 0]
 
-    def encode_whole(self, text: str) -> bytes:
-        if not any(special in text for special in self.added):
-            return b"".join(map(self.words.__getitem__, SPLIT.findall(text)))
-        return b"".join(self.added[part].to_bytes(4, "little") if part in self.added else self.encode_whole(part)
-                        for part in self.split_special.split(text))
-
     def decode(self, ids: bytes) -> str:
         """The text of encoded ids; bytes that are no UTF-8 become replacement characters."""
         return b"".join(map(self.token_bytes.__getitem__, np.frombuffer(ids, "<u4").tolist())).decode("utf-8", "replace")

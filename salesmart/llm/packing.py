@@ -22,16 +22,16 @@ RANK_ROWS = 50_000  # rows ranked by one task
 
 
 class LibraryEncoder(PieceEncoder):
-    """Ids from the ``tokenizers`` library."""
+    """Ids from the ``tokenizers`` library, asked once per word."""
 
     def __init__(self, source: str):
         self.tokenizer = Tokenizer.from_str(source)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        super().__init__(tuple(t.content for t in self.tokenizer.get_added_tokens_decoder().values()))
+        super().__init__({t.content: i for i, t in self.tokenizer.get_added_tokens_decoder().items()})
 
-    def encode_whole(self, text: str) -> bytes:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+    def word_ids(self, word: str) -> list[int]:
+        return self.tokenizer.encode(word, add_special_tokens=False).ids
 
 
 @lru_cache(maxsize=2)

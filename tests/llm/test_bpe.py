@@ -38,10 +38,10 @@ def test_ids_equal_the_tokenizers_library(library):
 
 def test_remembered_pieces_are_bounded():
     bpe = ByteBpe(tokenizer_file())
-    bpe.most = 10
-    text = " ".join(f"w{i}" for i in range(200))
-    assert bpe.encode(text) == bpe.encode_whole(text)
-    assert len(bpe) <= 10
+    bpe.pieces.most = bpe.words.most = 10
+    text = " ".join(f"w{i}" for i in range(200)) + " " + "x" * 100
+    assert bpe.encode(text) == ByteBpe(tokenizer_file()).encode_whole(text)
+    assert len(bpe.pieces) <= 10 and len(bpe.words) <= 10
 
 
 def test_round_trip_over_a_table(spark, library):
