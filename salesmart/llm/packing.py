@@ -13,12 +13,11 @@ from tokenizers import Tokenizer
 
 from salesmart.llm.bpe import tokenizer_file
 from salesmart.llm.pieces import PieceEncoder
-from salesmart.llm.tables import cut, read_table
+from salesmart.llm.tables import cut, rank_within, read_table
 
 SEQUENCE_TOKENS = 1024
 GRAIN = 8  # lengths are rounded up to multiples of this when patterns are chosen
 END_ID = 0  # id that closes every document
-RANK_ROWS = 50_000  # rows ranked by one task
 
 
 class LibraryEncoder(PieceEncoder):
@@ -136,22 +135,6 @@ def choose_patterns(counts: dict[int, int], room: int) -> list[tuple[int, dict[i
     return chosen
 
 
-def rank_within(rows: DataFrame, group: str, order: list[str]) -> DataFrame:
-    """``rows`` with ``rank``, gapless from 0 inside each ``group``.
-
-    Rows are dealt to blocks by a hash of ``order``, ranked inside a block and
-    moved up by the size of the blocks before it, so that a group of any size is
-    ranked by many tasks. Rows that agree in ``order`` may swap ranks.
-    """
-    blocks = rows.count() // RANK_ROWS + 1
-    dealt = rows.withColumn("_block", F.pmod(F.xxhash64(*order), F.lit(blocks)).cast("int"))
-    before = (dealt.groupBy(group, "_block").count()
-              .select(group, "_block", (F.sum("count").over(Window.partitionBy(group).orderBy("_block")) - F.col("count")).alias("_before")))
-    inside = dealt.withColumn("_inside", F.row_number().over(Window.partitionBy(group, "_block").orderBy(*order)))
-    return (inside.join(before, [group, "_block"])
-            .withColumn("rank", F.col("_before") + F.col("_inside") - 1).drop("_block", "_before", "_inside"))
-
-
 def pack_pieces(pieces: DataFrame, size: int = SEQUENCE_TOKENS, order: tuple[str, ...] = ("doc_id", "start")) -> DataFrame:
     """``pieces`` with a ``sequence_id`` and ``offset`` for every row.
 

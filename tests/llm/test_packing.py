@@ -8,7 +8,7 @@ from collections import defaultdict
 import numpy as np
 from tokenizers import Tokenizer
 
-from salesmart.llm import packing
+from salesmart.llm import tables
 from salesmart.llm.packing import choose_patterns, pack_documents, pack_pieces
 
 
@@ -42,7 +42,7 @@ def check_layout(rows, size):
 
 
 def test_pieces_rebuild_the_documents(spark, monkeypatch):
-    monkeypatch.setattr(packing, "RANK_ROWS", 20)
+    monkeypatch.setattr(tables, "RANK_ROWS", 20)
     library = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
     rng = random.Random(7)
     texts = [" ".join(rng.choice(["one", "two", "three,", "vier", "x\ny", "<|endoftext|>", " "]) for _ in range(rng.choice([0, 3, 40, 900, 2500])))
