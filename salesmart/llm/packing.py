@@ -2,40 +2,47 @@
 
 from __future__ import annotations
 
+import json
 import zlib
 from functools import lru_cache
 
 import numpy as np
 import pandas as pd
+import tiktoken
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
-from salesmart.llm.bpe import tokenizer_file
-from salesmart.llm.pieces import PieceEncoder
+from salesmart.llm.bpe import byte_letters, tokenizer_file
 from salesmart.llm.tables import cut, rank_within, read_table
 
 SEQUENCE_TOKENS = 1024
 GRAIN = 8  # lengths are rounded up to multiples of this when patterns are chosen
 END_ID = 0  # id that closes every document
+#: How byte-level vocabularies split a text, written so that a match never backs up.
+SPLIT = r"'(?:[sdmt]|ll|ve|re)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s++$|\s+(?!\S)|\s"
 
 
-class LibraryEncoder(PieceEncoder):
-    """Ids from the ``tokenizers`` library, asked once per word."""
-
-    def __init__(self, source: str):
-        self.tokenizer = Tokenizer.from_str(source)
-        self.tokenizer.no_truncation()
-        self.tokenizer.no_padding()
-        super().__init__({t.content: i for i, t in self.tokenizer.get_added_tokens_decoder().items()})
+@lru_cache(maxsize=2)
+def _encoder(source: str) -> tiktoken.Encoding:
+    """A fast encoder with the ids of the ``tokenizers`` library for a byte-level BPE file.
 
-    def word_ids(self, word: str) -> list[int]:
-        return self.tokenizer.encode(word, add_special_tokens=False).ids
+    It merges by id, so the file must number its tokens in the order of their merges.
+    """
+    data, letters = json.loads(source), byte_letters()
+    special = {t["content"]: t["id"] for t in data.get("added_tokens", [])}
+    vocab = {t: i for t, i in data["model"]["vocab"].items() if t not in special}
+    merged = [vocab["".join(m.split(" ") if isinstance(m, str) else m)] for m in data["model"]["merges"]]
+    if merged != sorted(merged):
+        raise ValueError("the vocabulary does not number its tokens in merge order")
+    return tiktoken.Encoding("documents", pat_str=SPLIT, special_tokens=special,
+                             mergeable_ranks={bytes(letters[c] for c in t): i for t, i in vocab.items()})
 
 
-@lru_cache(maxsize=2)
-def _encoder(source: str) -> LibraryEncoder:
-    return LibraryEncoder(source)
+def encode(text: str | None, source: str) -> bytes:
+    """Token ids of a whole text, each as 4 bytes, low byte first. Null counts as empty."""
+    encoder, text = _encoder(source), text or ""
+    marked = any(s in text for s in encoder.special_tokens_set)
+    return np.array(encoder.encode(text, allowed_special="all") if marked else encoder.encode_ordinary(text), "<u4").tobytes()
 
 
 def cut_documents(docs: DataFrame, source: str, size: int = SEQUENCE_TOKENS, keep_ids: bool = False) -> DataFrame:
@@ -50,7 +57,7 @@ def cut_documents(docs: DataFrame, source: str, size: int = SEQUENCE_TOKENS, kee
     def pieces(texts: pd.Series) -> pd.Series:
         end, found = np.array([END_ID], "<u4").tobytes(), []
         for text in texts:
-            ids = _encoder(source).encode(text) + end
+            ids = encode(text, source) + end
             rows = []
             for start in range(0, len(ids), 4 * size):
                 piece = ids[start:start + 4 * size]

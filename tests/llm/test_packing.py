@@ -8,7 +8,8 @@ from collections import defaultdict
 import numpy as np
 from tokenizers import Tokenizer
 
-from salesmart.llm import tables
+from salesmart.llm import packing, tables
+from salesmart.llm.bpe import tokenizer_file
 from salesmart.llm.packing import choose_patterns, pack_documents, pack_pieces
 
 
@@ -41,6 +42,17 @@ def check_layout(rows, size):
     return len(sequences)
 
 
+def test_ids_equal_the_tokenizers_library():
+    library = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    rng, source = random.Random(2), tokenizer_file()
+    parts = ["the", " the", "'s", "'ll", "'S", "It", "é", "12", "²", "Ⅷ", "一", "🙂", " ", "  ", "   ", "\n", "\n\n", "\t", "\r\n",
+             "\x1c", "\x85", "\xa0", "\u2028", "\u3000", "_", "...", "<|endoftext|>", "\x00", "a\u0301"]
+    texts = ["", " ", "x" * 5000] + ["".join(rng.choice(parts) for _ in range(rng.randrange(1, 14))) for _ in range(1500)]
+    for text in texts:
+        expected = library.encode(text, add_special_tokens=False).ids
+        assert np.frombuffer(packing.encode(text, source), "<u4").tolist() == expected, repr(text)[:200]
+
+
 def test_pieces_rebuild_the_documents(spark, monkeypatch):
     monkeypatch.setattr(tables, "RANK_ROWS", 20)
     library = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
