@@ -87,7 +87,7 @@ def write_training_order(docs: DataFrame, folder: str, key: int = ORDER_KEY, tok
         return pd.DataFrame({"shard": [rows["slot"].iloc[0] // shard_slots], "payload": [b"".join(rows["record"])],
                              "sequences": [rows[["doc_id", "start", "length"]].to_dict("records")]})
 
-    placed = (records.withColumn("task", task).join(bases, "task")
+    placed = (records.withColumn("task", task).join(F.broadcast(bases), "task")  # a row per task
               .withColumn("slot", slot(F.col("base") + F.col("number").bitwiseAND((1 << 33) - 1))))
     (placed.select("doc_id", "start", "length", "record", "slot").groupBy(F.expr(f"slot DIV {shard_slots}").alias("shard"))
      .applyInPandas(build, "shard long, payload binary, sequences array<struct<doc_id:long, start:long, length:long>>")
