@@ -92,7 +92,7 @@ RULES = (
     *BASE_RULES,
     Rule("symbols", lambda t: 10 * t.n_symbols > t.n_words),
     Rule("word_length", lambda t: not 2 * t.n_words <= t.word_chars <= 15 * t.n_words),
-    Rule("repeated_lines", lambda t: 10 * t.n_dup_lines > 3 * len(t.lines)),
+    Rule("repeated_lines", lambda t: 2 * t.n_dup_lines > len(t.lines)),
     Rule("capitals", lambda t: 2 * t.upper_chars > t.word_chars),
 )
 

@@ -35,7 +35,7 @@ def test_verdicts_do_not_depend_on_the_order(spark):
     good = [made_up_text(rng, n) for n in (50, 80, 30_000)]
     bad = {"too_few_words": made_up_text(rng, 49), "repeated_windows": "one two three " * 40,
            "symbols": made_up_text(rng, 60) + " ####### | |", "capitals": made_up_text(rng, 70).upper(),
-           "repeated_lines": "\n".join([made_up_text(rng, 90), *["the same short line"] * 5]), "word_length": " ".join("abcdefghijklmnopqrstuvwxyzäöüßéèêàùçñíóúABCDEFGHIJ")}
+           "repeated_lines": "\n".join([made_up_text(rng, 90), *["the same short line"] * 9]), "word_length": " ".join("abcdefghijklmnopqrstuvwxyzäöüßéèêàùçñíóúABCDEFGHIJ")}
     rows = [(i, t) for i, t in enumerate([*good, *bad.values(), None, ""])]
     docs = spark.createDataFrame(rows, "doc_id long, text string").selectExpr("*", "'x' AS kept", "'y' AS q")
     report = {r.doc_id: r for r in quality_report(docs).collect()}
