@@ -43,7 +43,8 @@ def timestamp_column(df: DataFrame, name: str, fmt: str | None = None) -> Column
         if fmt is None:
             parsed = col.try_cast("timestamp_ntz")
         else:
-            parsed = F.try_to_timestamp(col, F.lit(fmt)).cast("timestamp_ntz")
+            # The zoned parse only finds junk; its value would depend on the session's zone.
+            parsed = F.when(F.try_to_timestamp(col, F.lit(fmt)).isNotNull(), F.to_timestamp_ntz(col, F.lit(fmt)))
         return F.when(col.isNotNull() & parsed.isNull(),
                       F.raise_error(F.concat(F.lit(f"unparsable {name}: "), col))
                       ).otherwise(parsed)

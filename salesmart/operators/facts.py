@@ -38,7 +38,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from salesmart.functions.dates import date_key, require_not_null, timestamp_column
-from salesmart.operators.joins import (DEFAULT_MAX_HOT_KEYS, DEFAULT_SPLIT_ROWS,
+from salesmart.operators.joins import (DEFAULT_SPLIT_ROWS,
                                        broadcast_if_small, check_sizes, copy_for_hot_keys,
                                        cut_hot_keys, hot_keys)
 
@@ -217,16 +217,16 @@ def collapsed_lines(src: Sources, product_check: bool = True, price_from: str =
 
 
 def _pair_tickets_with_lines(src: Sources, product_check: bool, price_from: str,
-                             fmt: str | None, split_rows: int, max_hot_keys: int) -> DataFrame:
+                             fmt: str | None, split_rows: int) -> DataFrame:
     """Kept tickets paired with the matched lines of their invoice, copies expanded.
 
     Tickets, invoices and collapsed lines all meet on one partitioning by
     (invoice, piece): ordinary invoices are piece 0, and an invoice with
-    more than ``split_rows`` tickets is cut into pieces by ticket, with its
-    invoice row and lines copied to every piece.
+    more than ``split_rows`` ticket-line pairs is cut into pieces by ticket,
+    with its invoice row and lines copied to every piece.
     """
     hot = hot_keys(ticket_rows(src["ticket"]).select("invoice_id"), "invoice_id",
-                   split_rows=split_rows, max_keys=max_hot_keys)
+                   split_rows=split_rows, partners=_line_keys(src))
     tickets = cut_hot_keys(_tickets_with_showings(src, "cinema", price_from), "invoice_id", hot,
                            row_id=["ticket_id"])
     invoices = copy_for_hot_keys(invoice_rows(src["invoice"], fmt), "invoice_id", hot)
@@ -239,19 +239,15 @@ def _pair_tickets_with_lines(src: Sources, product_check: bool, price_from: str,
 
 
 def join_product_usage(src: Sources, fmt: str | None = None,
-                       split_rows: int = DEFAULT_SPLIT_ROWS,
-                       max_hot_keys: int = DEFAULT_MAX_HOT_KEYS) -> DataFrame:
+                       split_rows: int = DEFAULT_SPLIT_ROWS) -> DataFrame:
     """Step 6: each row of step 5 paired with every line of its invoice (``t * u`` rows)."""
-    return _pair_tickets_with_lines(src, False, "ticket", fmt, split_rows,
-                                    max_hot_keys).select(*LINE_COLUMNS)
+    return _pair_tickets_with_lines(src, False, "ticket", fmt, split_rows).select(*LINE_COLUMNS)
 
 
 def join_product(src: Sources, fmt: str | None = None,
-                 split_rows: int = DEFAULT_SPLIT_ROWS,
-                 max_hot_keys: int = DEFAULT_MAX_HOT_KEYS) -> DataFrame:
+                 split_rows: int = DEFAULT_SPLIT_ROWS) -> DataFrame:
     """Step 7: rows of step 6 whose product exists; as many rows as the fact."""
-    return _pair_tickets_with_lines(src, True, "ticket", fmt, split_rows,
-                                    max_hot_keys).select(*LINE_COLUMNS)
+    return _pair_tickets_with_lines(src, True, "ticket", fmt, split_rows).select(*LINE_COLUMNS)
 
 
 # ---------------------------------------------------------------- facts
@@ -273,8 +269,7 @@ def fact_projection(price: Column) -> list[Column]:
 
 
 def fact_sales_revenue(src: Sources, price_from: str = "ticket", fmt: str | None = None,
-                       split_rows: int = DEFAULT_SPLIT_ROWS,
-                       max_hot_keys: int = DEFAULT_MAX_HOT_KEYS) -> DataFrame:
+                       split_rows: int = DEFAULT_SPLIT_ROWS) -> DataFrame:
     """Sales fact at ticket x concession-line grain within an invoice.
 
     ``price_from`` names the table whose ``price`` fills ``ItemPrice`` and
@@ -286,7 +281,7 @@ def fact_sales_revenue(src: Sources, price_from: str = "ticket", fmt: str | None
     fails the job.
     """
     _check_price_from(price_from)
-    rows = _pair_tickets_with_lines(src, True, price_from, fmt, split_rows, max_hot_keys)
+    rows = _pair_tickets_with_lines(src, True, price_from, fmt, split_rows)
     price = F.col("unit_price") if price_from == "product" else F.col("price")
     return rows.select(*fact_projection(price))
 

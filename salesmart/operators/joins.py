@@ -12,11 +12,8 @@ from pyspark.sql import functions as F
 # A side is broadcast only after it was counted at or below this many rows.
 DEFAULT_BROADCAST_ROWS = 1_000_000
 
-# Key groups above this many rows on the splitting side are spread over
-# several tasks; at most this many keys, and this many pieces per key.
+# Keys that yield more joined rows than this are spread over several tasks.
 DEFAULT_SPLIT_ROWS = 50_000
-DEFAULT_MAX_HOT_KEYS = 1_000
-DEFAULT_MAX_SPLITS = 512
 
 
 # Row counts already taken, per DataFrame and bound, so a bundle is counted once.
@@ -55,21 +52,22 @@ def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS,
 
 
 def hot_keys(df: DataFrame, key: str, split_rows: int = DEFAULT_SPLIT_ROWS,
-             max_keys: int = DEFAULT_MAX_HOT_KEYS, max_splits: int = DEFAULT_MAX_SPLITS) -> DataFrame:
-    """The keys of ``df`` with more than ``split_rows`` rows, and how many pieces to cut each into.
-
-    Counting is a partial aggregation, so a key that holds a third of all
-    rows costs no more than any other. The result keeps the ``max_keys``
-    largest groups, so it is always small enough to broadcast. Hot keys past
-    that limit are left to adaptive skew handling.
+             partners: DataFrame | None = None) -> DataFrame:
+    """The keys of ``df`` that yield more than ``split_rows`` joined rows, and their number of pieces.
+
+    A key yields its rows in ``df`` times its rows in ``partners``, or its rows
+    in ``df`` alone without partners. It is cut into one piece per
+    ``split_rows`` joined rows, and into no more pieces than it has rows to
+    deal out. Counting is a partial aggregation, so a key that holds a third
+    of all rows costs no more than any other.
     """
-    counts = df.where(F.col(key).isNotNull()).groupBy(key).count()
-    top = (counts.where(F.col("count") > split_rows)
-           .orderBy(F.col("count").desc(), F.col(key))
-           .limit(max_keys))
-    return top.select(
-        F.col(key),
-        F.least(F.ceil(F.col("count") / F.lit(split_rows)), F.lit(max_splits)).cast("int").alias("_splits"))
+    counts = df.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_rows"))
+    joined = F.col("_rows")
+    if partners is not None:
+        counts = counts.join(partners.groupBy(key).agg(F.count(F.lit(1)).alias("_partners")), key)
+        joined = joined * F.col("_partners")
+    return counts.where(joined > split_rows).select(
+        F.col(key), F.least(F.ceil(joined / F.lit(split_rows)), F.col("_rows")).cast("int").alias("_splits"))
 
 
 def cut_hot_keys(big: DataFrame, key: str, hot: DataFrame, row_id: list[str]) -> DataFrame:
@@ -79,7 +77,7 @@ def cut_hot_keys(big: DataFrame, key: str, hot: DataFrame, row_id: list[str]) ->
     number, so a retried task recomputes exactly the same pieces.
     """
     splits = F.coalesce(F.col("_splits"), F.lit(1))
-    return (big.join(F.broadcast(hot), key, "left")
+    return (big.join(broadcast_if_small(hot), key, "left")
             .withColumn("_piece", F.pmod(F.xxhash64(*row_id), splits).cast("int"))
             .drop("_splits"))
 
@@ -87,7 +85,7 @@ def cut_hot_keys(big: DataFrame, key: str, hot: DataFrame, row_id: list[str]) ->
 def copy_for_hot_keys(small: DataFrame, key: str, hot: DataFrame) -> DataFrame:
     """``small`` with ``_piece``: each row under a hot key copied once per piece."""
     splits = F.coalesce(F.col("_splits"), F.lit(1))
-    return (small.join(F.broadcast(hot), key, "left")
+    return (small.join(broadcast_if_small(hot), key, "left")
             .withColumn("_piece", F.explode(F.sequence(F.lit(0), splits - 1)))
             .drop("_splits"))
 
@@ -99,8 +97,7 @@ def split_join(big: DataFrame, small: DataFrame, key: str, hot: DataFrame,
     Rows of ``big`` under a hot key are cut into pieces (see
     :func:`cut_hot_keys`) and the rows of ``small`` under that key are copied
     once per piece, so every pair of the plain join appears exactly once.
-    ``hot`` comes from :func:`hot_keys` and is bounded by construction, so it
-    is broadcast.
+    ``hot`` comes from :func:`hot_keys` and is broadcast if its count is small.
     """
     return (cut_hot_keys(big, key, hot, row_id)
             .join(copy_for_hot_keys(small, key, hot), [key, "_piece"], "inner")

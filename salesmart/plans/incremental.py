@@ -33,5 +33,7 @@ def incremental_fact_load(sources: Sources, warehouse: LoggedWarehouse, price_fr
     top = src["invoice"].agg(F.max("id").alias("top")).first()["top"]
     if top is None:
         return mark
+    # Invoices that arrive after the mark was read are left for the next load.
+    src["invoice"] = src["invoice"].where(F.col("id") <= top)
     warehouse.add(fact_sales_revenue(src, price_from=price_from, fmt=fmt), FACT_TABLE, high_water=top)
     return top

@@ -317,14 +317,16 @@ def refresh_warehouse_rerun_safe(spark: SparkSession, source_dir: str) -> DataFr
 
 
 # ------------------------------------------------------------ streaming
+# A stream's path must be a folder or a pattern; the pattern finds a table
+# stored as one file as well as one stored as a folder of part files.
 
 def fact_sales_revenue_stream(spark: SparkSession, source_dir: str) -> DataFrame:
     """The fact built by a streaming query over ticket, invoice and line streams."""
     run = new_run_dir(spark, "fact-stream")
     static = _sources(spark, source_dir)
-    stream = fact_from_streams(read_stream(spark, source_dir, name_filter="ticket.parquet"),
-                               read_stream(spark, source_dir, name_filter="invoice.parquet"),
-                               read_stream(spark, source_dir, name_filter="productusage.parquet"),
+    stream = fact_from_streams(read_stream(spark, f"{source_dir}/ticket.parque[t]"),
+                               read_stream(spark, f"{source_dir}/invoice.parque[t]"),
+                               read_stream(spark, f"{source_dir}/productusage.parque[t]"),
                                static)
     run_to_parquet(stream, f"{run}/sink", f"{run}/checkpoint")
     return spark.read.parquet(f"{run}/sink")
@@ -333,7 +335,7 @@ def fact_sales_revenue_stream(spark: SparkSession, source_dir: str) -> DataFrame
 def dim_date_stream(spark: SparkSession, source_dir: str) -> DataFrame:
     """The date dimension built by a streaming query over the invoice stream."""
     run = new_run_dir(spark, "date-stream")
-    stream = dim_date_from_stream(read_stream(spark, source_dir, name_filter="invoice.parquet"))
+    stream = dim_date_from_stream(read_stream(spark, f"{source_dir}/invoice.parque[t]"))
     run_to_parquet(stream, f"{run}/sink", f"{run}/checkpoint")
     return spark.read.parquet(f"{run}/sink")
 

@@ -77,5 +77,7 @@ def refresh_warehouse_merge(sources: Sources, warehouse: LoggedWarehouse, landin
         existing = warehouse.read(FACT_TABLE)
         kept = existing.join(latest, existing["InvoiceID_OLTP"].cast("bigint") == latest["_invoice"],
                              "left_anti")
-        warehouse.replace_stored(kept.unionByName(incoming), FACT_TABLE)
+        marks = [warehouse.high_water(FACT_TABLE), src["invoice"].agg(F.max("id")).first()[0]]
+        warehouse.replace_stored(kept.unionByName(incoming), FACT_TABLE,
+                                 high_water=max((m for m in marks if m is not None), default=None))
     return src

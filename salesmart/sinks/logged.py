@@ -66,9 +66,13 @@ class LoggedWarehouse:
         """Make ``built`` (converted to stored types) the whole content of ``table``."""
         self._write(to_stored(built, table), table, "replace", None)
 
-    def replace_stored(self, stored: DataFrame, table: str) -> None:
-        """As :meth:`replace` for rows already in stored types (a merge result)."""
-        self._write(stored, table, "replace", None)
+    def replace_stored(self, stored: DataFrame, table: str, high_water: int | None = None) -> None:
+        """As :meth:`replace` for rows already in stored types (a merge result).
+
+        ``high_water`` records the progress that the new content covers, so
+        that a later incremental load goes on from there.
+        """
+        self._write(stored, table, "replace", high_water)
 
     def add(self, built: DataFrame, table: str, high_water: int | None) -> None:
         """Add ``built`` to ``table`` and record ``high_water`` as the progress reached."""

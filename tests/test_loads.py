@@ -228,3 +228,15 @@ def test_incremental_load_restarts_after_a_stop(spark):
     assert wh.high_water(FACT_TABLE) is None
     assert incremental_fact_load(golden(spark), wh) == max(r[0] for r in rows["invoice"])
     assert wh.read(FACT_TABLE).count() == 6
+
+
+def test_incremental_load_after_a_merge_adds_nothing(spark, tmp_path):
+    from salesmart.plans.incremental import incremental_fact_load
+    from salesmart.plans.merge import refresh_warehouse_merge
+    from salesmart.sinks.logged import LoggedWarehouse
+
+    warehouse = LoggedWarehouse(spark, str(tmp_path / "merged"))
+    refresh_warehouse_merge(golden(spark), warehouse)
+    before = warehouse.read("FactSalesRevenue").count()
+    incremental_fact_load(golden(spark), warehouse)
+    assert warehouse.read("FactSalesRevenue").count() == before > 0

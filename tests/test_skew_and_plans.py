@@ -24,18 +24,23 @@ def _plan(df) -> str:
 def test_split_join_equals_plain_join(spark):
     big = spark.createDataFrame([(i, i % 3 if i < 90 else 7) for i in range(100)], "id long, k long")
     small = spark.createDataFrame([(0, "a"), (0, "b"), (1, "c"), (7, "d"), (9, "e")], "k long, v string")
-    hot = hot_keys(big, "k", split_rows=5, max_keys=10)
+    hot = hot_keys(big, "k", split_rows=5)
     assert hot.count() == 4
     split = split_join(big, small, "k", hot, row_id=["id"])
     assert bag(split.select("id", "k", "v").collect()) == bag(big.join(small, "k").select("id", "k", "v").collect())
 
 
-def test_hot_keys_are_bounded(spark):
-    big = spark.createDataFrame([(i, i % 50) for i in range(5000)], "id long, k long")
-    hot = hot_keys(big, "k", split_rows=10, max_keys=7)
-    rows = hot.collect()
-    assert len(rows) == 7
-    assert all(r["_splits"] == 10 for r in rows)
+def test_every_hot_key_is_split(spark):
+    big = spark.range(15_000).selectExpr("id", "id % 1500 AS k")
+    rows = hot_keys(big, "k", split_rows=4).collect()
+    assert len(rows) == 1500 and {r["_splits"] for r in rows} == {3}
+
+
+def test_few_rows_with_many_partners_are_split(spark):
+    big = spark.range(20).selectExpr("id", "id % 2 AS k")
+    partners = spark.range(3000).selectExpr("0L AS k")
+    assert [tuple(r) for r in hot_keys(big, "k", 5000, partners).collect()] == [(0, 6)]
+    assert [tuple(r) for r in hot_keys(big, "k", 500, partners).collect()] == [(0, 10)]
 
 
 def test_fact_with_every_invoice_split(spark):
