@@ -56,12 +56,18 @@ def test_junk_string_fails(spark):
     assert [r["invoice_id"] for r in quality.check_invoice_dates(src["invoice"]).collect()] == [6]
 
 
-def test_custom_timestamp_format(spark):
+@pytest.mark.parametrize("zone", ["America/New_York", "UTC"])
+def test_custom_timestamp_format(spark, zone):
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", zone)
     text = [r[1].strftime("%d/%m/%Y %H:%M:%S") for r in golden_rows()["invoice"]]
     src = golden(spark, invoice=_with_invoice_dates(text),
                  schemas={"invoice": "id int, createDate string, totalDiscount decimal(10,2), "
                                      "totalAmount decimal(10,2)"})
-    keys = {r["DateSK"] for r in dims.dim_date(src["invoice"], fmt="dd/MM/yyyy HH:mm:ss").collect()}
+    try:
+        keys = {r["DateSK"] for r in dims.dim_date(src["invoice"], fmt="dd/MM/yyyy HH:mm:ss").collect()}
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
     assert keys == {"20240229000000", "20240310023059", "20240904180500", "20241230235959"}
 
 
