@@ -286,28 +286,22 @@ def fact_sales_revenue(src: Sources, price_from: str = "ticket", fmt: str | None
     return rows.select(*fact_projection(price))
 
 
-def fact_sales_line(src: Sources, fmt: str | None = None) -> DataFrame:
-    """Sales fact with one row per actual sale.
-
-    One row per kept ticket (``ProductSK`` -1, quantity 1, its price) and
-    one per concession line whose invoice and product exist (no ticket,
-    movie or cinema; its quantity, the product's price and price times
-    quantity). No row is multiplied by another table's rows, so revenue
-    adds up to what was sold. Identical lines stay separate rows.
+def sale_rows(src: Sources, invoices: DataFrame) -> DataFrame:
+    """Every actual sale once, with the columns of ``invoices`` (keyed by ``invoice_id``).
+
+    One row per kept ticket (``product_id`` -1, quantity 1, its price) and one
+    per concession line whose invoice and product exist (no ticket, movie or
+    cinema; its quantity, the product's price and price times quantity). No row
+    is multiplied by another table's rows, so revenue adds up to what was sold.
+    Identical lines stay separate rows.
     """
-    ts = require_not_null(F.col("createDate"), NULL_FACT_DATE)
-    tickets = join_invoice(src, fmt).select(
-        F.col("invoice_id").alias("InvoiceID_OLTP"),
-        F.col("ticket_id").alias("ItemID_OLTP"),
-        date_key(ts).alias("InvoiceDateSK"),
-        F.col("movie_id").alias("MovieSK"),
-        F.col("cinema_id").alias("CinemaSK"),
-        F.lit(-1).cast("bigint").alias("ProductSK"),
-        F.lit(1).cast("int").alias("QuantitySold"),
-        F.col("price").cast("decimal(10,2)").alias("ItemPrice"),
-        F.col("price").cast("decimal(20,2)").alias("LineRevenue_Gross"),
-        F.col("totalDiscount").alias("InvoiceTotalDiscount_OLTP"),
-        F.col("totalAmount").alias("InvoiceFinalAmount_OLTP"))
+    about = [c for c in invoices.columns if c != "invoice_id"]
+    tickets = (join_cinema(src).join(invoices, "invoice_id", "inner")
+               .select("invoice_id", "ticket_id", "movie_id", "cinema_id",
+                       F.lit(-1).cast("bigint").alias("product_id"), F.lit(1).cast("int").alias("quantity"),
+                       F.col("price").cast("decimal(10,2)").alias("price"),
+                       F.col("price").cast("decimal(20,2)").alias("revenue"), *about))
+    nothing = [F.lit(None).cast("bigint").alias(c) for c in ("ticket_id", "movie_id", "cinema_id")]
     products = broadcast_if_small(src["product"].select(
         F.col("id").cast("bigint").alias("product_id"), F.col("price").alias("unit_price")),
         size_of=src["product"])
@@ -316,17 +310,25 @@ def fact_sales_line(src: Sources, fmt: str | None = None) -> DataFrame:
                      F.col("product_id").cast("bigint").alias("product_id"),
                      F.col("quantity").cast("int").alias("quantity"))
              .join(products, "product_id", "inner")
-             .join(invoice_rows(src["invoice"], fmt), "invoice_id", "inner")
-             .select(F.col("invoice_id").alias("InvoiceID_OLTP"),
-                     F.lit(None).cast("bigint").alias("ItemID_OLTP"),
-                     date_key(ts).alias("InvoiceDateSK"),
-                     F.lit(None).cast("bigint").alias("MovieSK"),
-                     F.lit(None).cast("bigint").alias("CinemaSK"),
-                     F.col("product_id").alias("ProductSK"),
-                     F.col("quantity").alias("QuantitySold"),
-                     F.col("unit_price").cast("decimal(10,2)").alias("ItemPrice"),
-                     (F.col("unit_price") * F.col("quantity")).cast("decimal(20,2)")
-                     .alias("LineRevenue_Gross"),
-                     F.col("totalDiscount").alias("InvoiceTotalDiscount_OLTP"),
-                     F.col("totalAmount").alias("InvoiceFinalAmount_OLTP")))
+             .join(invoices, "invoice_id", "inner")
+             .select("invoice_id", *nothing, "product_id", "quantity",
+                     F.col("unit_price").cast("decimal(10,2)").alias("price"),
+                     (F.col("unit_price") * F.col("quantity")).cast("decimal(20,2)").alias("revenue"), *about))
     return tickets.unionByName(lines)
+
+
+def fact_sales_line(src: Sources, fmt: str | None = None) -> DataFrame:
+    """Sales fact with one row per actual sale (see :func:`sale_rows`)."""
+    ts = require_not_null(F.col("createDate"), NULL_FACT_DATE)
+    return sale_rows(src, invoice_rows(src["invoice"], fmt)).select(
+        F.col("invoice_id").alias("InvoiceID_OLTP"),
+        F.col("ticket_id").alias("ItemID_OLTP"),
+        date_key(ts).alias("InvoiceDateSK"),
+        F.col("movie_id").alias("MovieSK"),
+        F.col("cinema_id").alias("CinemaSK"),
+        F.col("product_id").alias("ProductSK"),
+        F.col("quantity").alias("QuantitySold"),
+        F.col("price").alias("ItemPrice"),
+        F.col("revenue").alias("LineRevenue_Gross"),
+        F.col("totalDiscount").alias("InvoiceTotalDiscount_OLTP"),
+        F.col("totalAmount").alias("InvoiceFinalAmount_OLTP"))

@@ -7,6 +7,7 @@ anything is written.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -116,31 +117,46 @@ def invoice_fanout(src: Sources) -> DataFrame:
         (F.col("tickets") * F.col("product_lines")).cast("bigint").alias("fact_rows"))
 
 
+#: Fact column, dimension and dimension key of every reference in the star schema.
+FACT_REFERENCES = (
+    ("InvoiceDateSK", "dim_date", "DateSK"),
+    ("MovieSK", "dim_movie", "MovieID_OLTP"),
+    ("CinemaSK", "dim_cinema", "CinemaID_OLTP"),
+    ("ProductSK", "dim_product", "ProductID_OLTP"),
+)
+
+
+def fact_keys(rows: DataFrame) -> DataFrame:
+    """The distinct ``(dimension, key_value)`` in the key columns that ``rows`` has, in one pass."""
+    keys = [F.struct(F.lit(dimension).alias("dimension"), F.col(column).cast("string").alias("key_value"))
+            for column, dimension, _ in FACT_REFERENCES if column in rows.columns]
+    return rows.select(F.explode(F.array(*keys)).alias("k")).select("k.*").distinct()
+
+
+def dimension_orphans(keys: DataFrame, dimensions: Mapping[str, DataFrame]) -> DataFrame:
+    """The fact keys without a row in their dimension.
+
+    ``keys`` comes from :func:`fact_keys` of a built or a stored fact, and
+    ``dimensions`` are the built or stored tables by name.
+    """
+    present = reduce(DataFrame.unionByName, [
+        dimensions[name].select(F.lit(name).alias("dimension"), F.col(key).cast("string").alias("key_value"))
+        for _, name, key in FACT_REFERENCES])
+    return keys.join(present, ["dimension", "key_value"], "left_anti")
+
+
 def fact_dimension_orphans(src: Sources, fmt: str | None = None) -> DataFrame:
-    """Fact keys without a matching dimension row, one distinct row per (dimension, key)."""
+    """:func:`dimension_orphans` of the star schema built from ``src``, without building the fact's pairs."""
     tickets = fact_tickets(src, fmt)
     ts = require_not_null(F.col("createDate"), facts.NULL_FACT_DATE)
-    fact_dates = tickets.select(date_key(ts).alias("key")).distinct()
-    fact_movies = tickets.select(F.col("movie_id").cast("string").alias("key")).distinct()
-    fact_cinemas = tickets.select(F.col("cinema_id").cast("string").alias("key")).distinct()
-    ticket_invoices = tickets.select("invoice_id").distinct()
-    fact_products = (facts.usage_lines(src, product_check=True)
-                     .join(ticket_invoices, "invoice_id", "left_semi")
-                     .select(F.col("product_id").cast("string").alias("key")).distinct())
-
-    checks = [
-        ("dim_date", fact_dates, dims.dim_date(src["invoice"], fmt).select(F.col("DateSK").alias("key"))),
-        ("dim_movie", fact_movies,
-         dims.dim_movie(src["movie"]).select(F.col("MovieID_OLTP").cast("string").alias("key"))),
-        ("dim_cinema", fact_cinemas,
-         dims.dim_cinema(src["cinema"]).select(F.col("CinemaID_OLTP").cast("string").alias("key"))),
-        ("dim_product", fact_products,
-         dims.dim_product(src["product"]).select(F.col("ProductID_OLTP").cast("string").alias("key"))),
-    ]
-    parts = [used.join(present, "key", "left_anti")
-             .select(F.lit(name).alias("dimension"), F.col("key").alias("key_value"))
-             for name, used, present in checks]
-    return reduce(DataFrame.unionByName, parts).distinct()
+    products = (facts.collapsed_lines(src)
+                .join(tickets.select("invoice_id").distinct(), "invoice_id", "left_semi")
+                .select(F.col("product_id").alias("ProductSK")))
+    keys = fact_keys(tickets.select(date_key(ts).alias("InvoiceDateSK"), F.col("movie_id").alias("MovieSK"),
+                                    F.col("cinema_id").alias("CinemaSK"))).unionByName(fact_keys(products))
+    return dimension_orphans(keys, {
+        "dim_date": dims.dim_date(src["invoice"], fmt), "dim_movie": dims.dim_movie(src["movie"]),
+        "dim_cinema": dims.dim_cinema(src["cinema"]), "dim_product": dims.dim_product(src["product"])})
 
 
 def _violations(table_name: str, df: DataFrame, oltp_id: str,

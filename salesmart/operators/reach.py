@@ -100,9 +100,11 @@ def _reach_columns(joined: DataFrame, weight: F.Column) -> list[F.Column]:
 
 
 def _with_reach(rows: DataFrame, src: Sources) -> DataFrame:
-    return (rows.join(broadcast_if_small(showtime_reach(src), size_of=src["showtime"]),
+    """``rows`` with their reach; rows without an invoice id stay out of the invoice join, where they would pile up."""
+    shown = rows.join(broadcast_if_small(showtime_reach(src), size_of=src["showtime"]),
                       "showtime_id", "left")
-            .join(invoice_reach(src), "invoice_id", "left"))
+    return (shown.where(F.col("invoice_id").isNotNull()).join(invoice_reach(src), "invoice_id", "left")
+            .unionByName(shown.where(F.col("invoice_id").isNull()), allowMissingColumns=True))
 
 
 def ticket_reach(src: Sources) -> DataFrame:

@@ -203,3 +203,46 @@ def sales_line_summary(src: Sources, fmt: str | None = None) -> DataFrame:
         F.sum(F.when(is_ticket, F.col("LineRevenue_Gross"))).cast(MONEY).alias("ticket_revenue"),
         F.sum(F.when(~is_ticket, F.col("LineRevenue_Gross"))).cast(MONEY).alias("line_revenue"),
         F.sum("LineRevenue_Gross").cast(MONEY).alias("total_revenue"))
+
+
+def allocate_discounts(src: Sources) -> DataFrame:
+    """Every sale with its share of the invoice's discount, in proportion to its revenue.
+
+    The shares of an invoice add up to its ``totalDiscount``. A share is null where
+    the discount or the revenue is missing or the invoice's revenue is zero.
+    Revenue is summed per invoice with a partial step on every task and then joined
+    to the sales, so a very large invoice is not gathered in one task to be summed.
+    """
+    invoices = src["invoice"].select(F.col("id").cast("bigint").alias("invoice_id"), "totalDiscount")
+    sales = facts.sale_rows(src, invoices)
+    sums = sales.groupBy("invoice_id").agg(F.sum("revenue").alias("_sum"))
+    share = ((F.col("totalDiscount") * F.col("revenue")).cast("double")
+             / F.nullif(F.col("_sum").cast("double"), F.lit(0.0)))
+    return sales.join(sums, "invoice_id").select(
+        F.col("invoice_id").alias("InvoiceID_OLTP"), F.col("ticket_id").alias("ItemID_OLTP"),
+        F.col("movie_id").alias("MovieSK"), F.col("cinema_id").alias("CinemaSK"),
+        F.col("product_id").alias("ProductSK"), F.col("revenue").alias("LineRevenue_Gross"),
+        share.alias("DiscountShare"))
+
+
+def showing_occupancy(src: Sources) -> DataFrame:
+    """Per showing: tickets, the room's capacity, occupancy and seats sold more than once.
+
+    Showings without tickets are included. Tickets are counted per seat first, so a
+    showing with very many tickets is spread over tasks.
+    """
+    seats = (src["ticket"].select(F.col("showtime_id").cast("bigint").alias("showtime_id"), "seat")
+             .where(F.col("showtime_id").isNotNull())
+             .groupBy("showtime_id", "seat").agg(F.count(F.lit(1)).alias("_sold")))
+    sold = seats.groupBy("showtime_id").agg(
+        F.sum("_sold").alias("_tickets"),
+        F.count_if(F.col("seat").isNotNull() & (F.col("_sold") > 1)).alias("_double"))
+    rooms = broadcast_if_small(src["room"].select(F.col("id").alias("room_id"), F.col("cinema_id").cast("bigint").alias("CinemaSK"),
+                                                  F.col("capacity").cast("int").alias("capacity")), size_of=src["room"])
+    tickets = F.coalesce("_tickets", F.lit(0)).cast("bigint")
+    return (src["showtime"].select(F.col("id").cast("bigint").alias("showtime_id"), F.col("movie_id").cast("bigint").alias("MovieSK"),
+                                   "room_id", "startTime")
+            .join(rooms, "room_id", "left").join(sold, "showtime_id", "left")
+            .select("showtime_id", "MovieSK", "CinemaSK", "startTime", "capacity", tickets.alias("tickets"),
+                    (tickets / F.nullif("capacity", F.lit(0))).cast("double").alias("occupancy"),
+                    F.coalesce("_double", F.lit(0)).cast("bigint").alias("double_booked_seats")))

@@ -13,11 +13,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from salesmart.operators import dimensions as dims
 from salesmart.operators import facts, quality, reports
+from salesmart.operators.text_invoices import split_text_invoices
+from salesmart.plans.arrivals import INVOICE_KEYS, load_arrivals
+from salesmart.plans.incremental import incremental_fact_load
 from salesmart.plans.merge import refresh_warehouse_merge
+from salesmart.plans.monthly import MONTHLY_TABLE, append_by_month
 from salesmart.plans.refresh import refresh_warehouse as run_refresh
 from salesmart.plans.star_schema import build_output, build_star_schema, star_schema_summary
 from salesmart.session import new_run_dir
-from salesmart.sinks.stored_types import FACT_TABLE
+from salesmart.sinks.stored_types import FACT_TABLE, as_built
 from salesmart.sinks.logged import LoggedWarehouse
 from salesmart.sinks.warehouse import ParquetWarehouse, warehouse_summary
 from salesmart.sources.tables import land_sources, read_sources, read_table, source_summary
@@ -222,6 +226,16 @@ def invoice_totals_by_day(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.invoice_totals_by_day(_sources(spark, source_dir))
 
 
+def allocate_discounts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every sale with its share of the invoice's discount."""
+    return reports.allocate_discounts(_sources(spark, source_dir))
+
+
+def showing_occupancy(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Tickets, capacity and double-booked seats of every showing."""
+    return reports.showing_occupancy(_sources(spark, source_dir))
+
+
 # ------------------------------------------------------------ landing, building, loading
 
 def scan_table(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -254,7 +268,7 @@ def star_schema(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def _load_one(spark: SparkSession, source_dir: str, built_key: str, table: str) -> DataFrame:
-    warehouse = ParquetWarehouse(spark, f"{new_run_dir(spark, 'load')}/warehouse")
+    warehouse = LoggedWarehouse(spark, f"{new_run_dir(spark, 'load')}/warehouse")
     built = build_output(_sources(spark, source_dir), built_key)
     warehouse.append(built, table)
     return warehouse.read(table)
@@ -283,7 +297,7 @@ def load_dim_product(spark: SparkSession, source_dir: str) -> DataFrame:
 def load_fact_sales_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
     """FactSalesRevenue after the four dimension appends and its own, into an empty warehouse."""
     run = new_run_dir(spark, "load")
-    warehouse = ParquetWarehouse(spark, f"{run}/warehouse")
+    warehouse = LoggedWarehouse(spark, f"{run}/warehouse")
     run_refresh(_sources(spark, source_dir), warehouse, landing=f"{run}/landed")
     return warehouse.read(FACT_TABLE)
 
@@ -291,7 +305,7 @@ def load_fact_sales_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
 def refresh_warehouse(spark: SparkSession, source_dir: str) -> DataFrame:
     """One full refresh into an empty warehouse; row count and key sum per table."""
     run = new_run_dir(spark, "refresh")
-    warehouse = ParquetWarehouse(spark, f"{run}/warehouse")
+    warehouse = LoggedWarehouse(spark, f"{run}/warehouse")
     run_refresh(_sources(spark, source_dir), warehouse, landing=f"{run}/landed")
     return warehouse_summary(warehouse)
 
@@ -299,7 +313,7 @@ def refresh_warehouse(spark: SparkSession, source_dir: str) -> DataFrame:
 def resume_refresh_after_failure(spark: SparkSession, source_dir: str) -> DataFrame:
     """A refresh stopped after its dimension appends, then a full rerun."""
     run = new_run_dir(spark, "resume")
-    warehouse = ParquetWarehouse(spark, f"{run}/warehouse")
+    warehouse = LoggedWarehouse(spark, f"{run}/warehouse")
     src = _sources(spark, source_dir)
     run_refresh(src, warehouse, landing=f"{run}/landed-1", load_fact=False)
     run_refresh(src, warehouse, landing=f"{run}/landed-2")
@@ -316,6 +330,32 @@ def refresh_warehouse_rerun_safe(spark: SparkSession, source_dir: str) -> DataFr
     return warehouse_summary(warehouse)
 
 
+def fact_by_month_layout(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The fact stored by invoice month after one load into an empty warehouse."""
+    warehouse = LoggedWarehouse(spark, f"{new_run_dir(spark, 'monthly')}/warehouse")
+    append_by_month(facts.fact_sales_revenue(_sources(spark, source_dir)), warehouse)
+    return warehouse.read(MONTHLY_TABLE)
+
+
+def incremental_late_tickets(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The fact after a first load and a second one of the rows in the ``_new`` tables."""
+    src = _sources(spark, source_dir)
+    arrived = {name: read_table(spark, source_dir, f"{name}_new") for name in INVOICE_KEYS}
+    warehouse = LoggedWarehouse(spark, f"{new_run_dir(spark, 'arrivals')}/warehouse")
+    incremental_fact_load(src, warehouse)
+    load_arrivals(src, arrived, warehouse, batch="second delivery")
+    return as_built(warehouse.read(FACT_TABLE))
+
+
+def import_text_invoices(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The text export of invoices as a typed ``invoice`` table, beside one of the rows set aside."""
+    out = new_run_dir(spark, "import")
+    typed, set_aside = split_text_invoices(read_table(spark, source_dir, "invoice_text"))
+    typed.write.parquet(f"{out}/invoice.parquet")
+    set_aside.write.parquet(f"{out}/invoice_set_aside.parquet")
+    return read_table(spark, out, "invoice")
+
+
 # ------------------------------------------------------------ streaming
 # A stream's path must be a folder or a pattern; the pattern finds a table
 # stored as one file as well as one stored as a folder of part files.

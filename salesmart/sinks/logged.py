@@ -1,14 +1,16 @@
 """Warehouse tables whose committed data folders are listed in a commit log.
 
-Parquet folders cannot be updated in place, so a merge writes the new state
-of a table to a fresh folder and an incremental load writes its new rows to
-a fresh folder. Neither is visible until a row naming the folder has been
-appended to the commit log (itself a one-row Spark write). A run stopped
-before that leaves an unlisted folder that readers never see, and a
-restarted run simply writes a new one. Nothing is ever deleted.
+Parquet folders cannot be updated in place, so every write goes to a fresh
+folder of its table. It becomes visible only once an entry naming the folder
+is in the commit log (itself a one-row Spark write). A run stopped before that
+leaves an unlisted folder that readers never see, and a restarted run simply
+writes a new one. Nothing is ever deleted.
 
 A table is read as its last ``replace`` folder plus every ``add`` folder
-committed after it.
+committed after it. Each entry has its own numbered folder, so tables can be
+written side by side. A ``replace`` is refused if somebody else has committed to
+the table since it was read; on stores that cannot create a folder atomically,
+two commits within the same moment may still both pass.
 """
 
 from __future__ import annotations
@@ -21,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from salesmart.sinks.stored_types import STORED_SCHEMAS, to_stored
 from salesmart.sinks.warehouse import ATOMIC_COMMIT_OPTIONS
 
-LOG_SCHEMA = "table_name string, folder string, kind string, high_water bigint, seq bigint"
+LOG_SCHEMA = "table_name string, folder string, kind string, high_water bigint, seq bigint, batch string"
 
 
 class LoggedWarehouse:
@@ -31,36 +33,49 @@ class LoggedWarehouse:
         self.spark = spark
         self.root = root.rstrip("/")
         self.log_path = f"{self.root}/_commits"
+        self._read_at: dict[str, int] = {}
 
-    def _entries(self) -> list:
-        """The commit log, oldest first; one small row per committed write."""
+    def _entries(self, table: str) -> list:
+        """The commit log of ``table``, oldest first; one small row per committed write."""
         try:
-            log = self.spark.read.schema(LOG_SCHEMA).parquet(self.log_path)
+            log = self.spark.read.schema(LOG_SCHEMA).option("recursiveFileLookup", "true").parquet(self.log_path)
         except AnalysisException:
             return []
-        return sorted(log.collect(), key=lambda r: r["seq"])
+        return sorted(log.where(log["table_name"] == table).collect(), key=lambda r: r["seq"])
 
     def _table_entries(self, table: str) -> list:
+        """The entries that make up the table now."""
         current = []
-        for row in self._entries():
-            if row["table_name"] != table:
-                continue
-            if row["kind"] == "replace":
-                current = [row]
-            else:
-                current.append(row)
+        for row in self._entries(table):
+            current = [row] if row["kind"] == "replace" else [*current, row]
         return current
 
-    def _write(self, stored: DataFrame, table: str, kind: str, high_water: int | None) -> str:
-        folder = f"{self.root}/{table}/{kind}-{uuid.uuid4().hex}"
-        writer = stored.write.mode("errorifexists")
+    def _publish(self, table: str, folder: str, kind: str, high_water: int | None, batch: str | None) -> None:
+        seq = 0
+        while True:
+            last = max((r["seq"] for r in self._entries(table)), default=0)
+            if kind == "replace" and last > self._read_at.get(table, last):
+                raise RuntimeError(f"{table} has changed since it was read; read it again and repeat the merge")
+            seq = max(last, seq) + 1
+            entry = self.spark.createDataFrame([(table, folder, kind, high_water, seq, batch)], LOG_SCHEMA)
+            try:
+                entry.coalesce(1).write.mode("errorifexists").parquet(f"{self.log_path}/{table}/{seq:012d}")
+            except AnalysisException as taken:
+                if taken.getCondition() != "PATH_ALREADY_EXISTS":
+                    raise
+                continue
+            if kind == "replace":
+                self._read_at[table] = seq
+            return
+
+    def _write(self, stored: DataFrame, table: str, kind: str, high_water: int | None,
+               batch: str | None = None, partition_by: tuple[str, ...] = ()) -> None:
+        folder = f"{self.root}/{table}/commit={kind}-{uuid.uuid4().hex}"
+        writer = stored.write.mode("errorifexists").partitionBy(*partition_by)
         for key, value in ATOMIC_COMMIT_OPTIONS.items():
             writer = writer.option(key, value)
         writer.parquet(folder)
-        seq = max((r["seq"] for r in self._entries()), default=0) + 1
-        entry = self.spark.createDataFrame([(table, folder, kind, high_water, seq)], LOG_SCHEMA)
-        entry.coalesce(1).write.mode("append").parquet(self.log_path)
-        return folder
+        self._publish(table, folder, kind, high_water, batch)
 
     def replace(self, built: DataFrame, table: str) -> None:
         """Make ``built`` (converted to stored types) the whole content of ``table``."""
@@ -74,16 +89,31 @@ class LoggedWarehouse:
         """
         self._write(stored, table, "replace", high_water)
 
-    def add(self, built: DataFrame, table: str, high_water: int | None) -> None:
-        """Add ``built`` to ``table`` and record ``high_water`` as the progress reached."""
-        self._write(to_stored(built, table), table, "add", high_water)
+    def append(self, built: DataFrame, table: str) -> None:
+        """Append ``built`` to ``table`` with its stored types, wholly or not at all."""
+        self._write(to_stored(built, table), table, "add", None)
+
+    def append_stored(self, stored: DataFrame, table: str, partition_by: tuple[str, ...]) -> None:
+        """Append rows already in stored types, laid out in folders by ``partition_by``."""
+        self._write(stored, table, "add", None, partition_by=partition_by)
+
+    def add(self, built: DataFrame, table: str, high_water: int | None, batch: str | None = None) -> None:
+        """Add ``built`` to ``table`` and record the progress reached and the batch loaded."""
+        self._write(to_stored(built, table), table, "add", high_water, batch=batch)
+
+    def has_batch(self, table: str, batch: str) -> bool:
+        """Whether a batch of this name was ever added to ``table``."""
+        return any(r["batch"] == batch for r in self._entries(table))
 
     def read(self, table: str) -> DataFrame:
         """The visible rows of ``table``; empty with the stored schema if none."""
-        folders = [r["folder"] for r in self._table_entries(table)]
-        if not folders:
-            return self.spark.createDataFrame([], STORED_SCHEMAS[table])
-        return self.spark.read.schema(STORED_SCHEMAS[table]).parquet(*folders)
+        entries = self._table_entries(table)
+        self._read_at[table] = entries[-1]["seq"] if entries else 0
+        empty = self.spark.createDataFrame([], STORED_SCHEMAS[table])
+        if not entries:
+            return empty
+        return (self.spark.read.schema(STORED_SCHEMAS[table]).option("basePath", f"{self.root}/{table}")
+                .parquet(*(r["folder"] for r in entries)).select(empty.columns))
 
     def high_water(self, table: str) -> int | None:
         """The largest progress mark recorded for ``table``, or None."""

@@ -125,4 +125,14 @@ STORED_SCHEMAS = {
                          "CinemaSK int, ProductSK int, QuantitySold int, ItemPrice decimal(10,2), "
                          "LineRevenue_Gross decimal(10,2), InvoiceTotalDiscount_OLTP decimal(10,2), "
                          "InvoiceFinalAmount_OLTP decimal(10,2)"),
+    "DimensionHistory": ("table_name string, oltp_id bigint, name string, genre string, "
+                         "from_load int, to_load int"),
 }
+STORED_SCHEMAS["FactSalesByMonth"] = STORED_SCHEMAS[FACT_TABLE] + ", InvoiceMonth int"
+
+
+def as_built(stored: DataFrame) -> DataFrame:
+    """Stored fact rows with the column types that the fact is built with."""
+    types = {"InvoiceDateSK": "string", **dict.fromkeys(
+        ("InvoiceID_OLTP", "ItemID_OLTP", "MovieSK", "CinemaSK", "ProductSK"), "bigint")}
+    return stored.select(*[F.col(c).cast(types[c]).alias(c) if c in types else F.col(c) for c in stored.columns])

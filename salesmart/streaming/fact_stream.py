@@ -29,6 +29,8 @@ from salesmart.operators.facts import (FACT_COLUMNS, Sources, check_lookup_sizes
                                        showings)
 from salesmart.operators.joins import broadcast_if_small
 
+STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 def fact_from_streams(tickets: DataFrame, invoices: DataFrame, lines: DataFrame,
                       static: Sources, fmt: str | None = None) -> DataFrame:
@@ -90,8 +92,11 @@ def run_to_parquet(stream: DataFrame, sink: str, checkpoint: str, name: str | No
     """Process everything available now into ``sink`` and stop.
 
     Run it again with the same ``checkpoint`` to pick up input that arrived
-    since; each row reaches the sink exactly once.
+    since; each row reaches the sink exactly once. State is kept in RocksDB, on
+    the executors' disks, since it grows with the input; a checkpoint made with
+    another state store keeps that one.
     """
+    stream.sparkSession.conf.set("spark.sql.streaming.stateStore.providerClass", STATE_STORE)
     writer = (stream.writeStream.format("parquet").outputMode("append")
               .option("checkpointLocation", checkpoint).trigger(availableNow=True))
     if name:

@@ -200,12 +200,12 @@ class _StopsAt(LoggedWarehouse):
         self.stop_table = table
         self.stopped = False
 
-    def _write(self, stored, table, kind, high_water):
+    def _write(self, stored, table, kind, high_water, **options):
         if table == self.stop_table and not self.stopped:
             self.stopped = True
             stored.write.parquet(f"{self.root}/{table}/unlisted")
             raise RuntimeError(f"stopped while writing {table}")
-        return super()._write(stored, table, kind, high_water)
+        return super()._write(stored, table, kind, high_water, **options)
 
 
 @pytest.mark.parametrize("stop_table", ["DimMovie", FACT_TABLE])

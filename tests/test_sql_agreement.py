@@ -34,12 +34,13 @@ CHECKED = {
     "revenue_by_movie": OPS, "revenue_by_cinema": OPS, "revenue_by_month": OPS,
     "revenue_by_product": OPS, "tickets_by_weekday": OPS, "top_movies_by_tickets": OPS,
     "invoice_totals_by_day": OPS, "date_key_collisions": OPS, "invoice_amount_check": OPS,
-    "sales_line_summary": OPS,
+    "sales_line_summary": OPS, "allocate_discounts": OPS, "showing_occupancy": OPS,
     "extract_sources": PLANS, "star_schema": PLANS, "refresh_warehouse": PLANS,
     "load_dim_date": PLANS, "load_dim_movie": PLANS, "load_dim_cinema": PLANS,
     "load_dim_product": PLANS, "load_fact_sales_revenue": PLANS,
     "refresh_warehouse_rerun_safe": PLANS, "resume_refresh_after_failure": PLANS,
-    "scan_table": PLANS, "append_typed": PLANS,
+    "scan_table": PLANS, "append_typed": PLANS, "fact_by_month_layout": PLANS,
+    "incremental_late_tickets": PLANS, "import_text_invoices": PLANS,
     "fact_sales_revenue_stream": STREAMS, "dim_date_stream": STREAMS,
 }
 
@@ -52,7 +53,7 @@ NEEDS_DATES = {
     "resume_refresh_after_failure", "fact_sales_revenue_stream", "dim_date_stream",
     "revenue_by_movie", "revenue_by_cinema", "revenue_by_month", "revenue_by_product",
     "tickets_by_weekday", "top_movies_by_tickets", "invoice_totals_by_day", "date_key_collisions",
-    "sales_line_summary",
+    "sales_line_summary", "fact_by_month_layout", "incremental_late_tickets",
 }
 
 SLOW = {"refresh_warehouse_rerun_safe", "resume_refresh_after_failure", "fact_sales_revenue_stream"}
@@ -76,7 +77,7 @@ def _bag(rows) -> Counter:
 
 def _duckdb(folder: str):
     con = duckdb.connect()
-    for t in SOURCE_TABLES:
+    for t in (*SOURCE_TABLES, "invoice_new", "ticket_new", "productusage_new", "invoice_text"):
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folder}/{t}.parquet')")
     return con
 
