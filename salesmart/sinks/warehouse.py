@@ -84,13 +84,25 @@ class JdbcWarehouse:
         The rows are written in parallel to a new staging table, then
         copied into ``table`` by one ``INSERT ... SELECT`` that commits or
         rolls back as a whole. ``table`` is created from the stored schema
-        when missing. The staging table is dropped afterwards.
+        when missing. The staging table is dropped afterwards, also on failure.
         """
         stored = to_stored(built, table)
         staging = f"{table}_staging_{uuid.uuid4().hex[:12]}"
-        self._writer(stored).option("dbtable", staging).mode("errorifexists").save()
-        self._writer(stored.limit(0)).option("dbtable", table).mode("append").save()
         columns = ", ".join(stored.columns)
+        try:
+            self._writer(stored).option("dbtable", staging).mode("errorifexists").save()
+            self._writer(stored.limit(0)).option("dbtable", table).mode("append").save()
+            self._execute(f"INSERT INTO {table} ({columns}) SELECT {columns} FROM {staging}")
+        except Exception as failure:
+            try:
+                self._execute(f"DROP TABLE {staging}")
+            except Exception as left:  # the write may have failed before it made the table
+                failure.add_note(f"could not drop {staging}: {left}")
+            raise
+        self._execute(f"DROP TABLE {staging}")
+
+    def _execute(self, statement: str) -> None:
+        """Run one statement in a transaction of its own."""
         jvm = self.spark.sparkContext._jvm
         props = jvm.java.util.Properties()
         for key, value in self.properties.items():
@@ -98,21 +110,11 @@ class JdbcWarehouse:
         conn = jvm.java.sql.DriverManager.getConnection(self.url, props)
         try:
             conn.setAutoCommit(False)
-            stmt = conn.createStatement()
-            try:
-                stmt.executeUpdate(f"INSERT INTO {table} ({columns}) SELECT {columns} FROM {staging}")
-                conn.commit()
-            except Exception:
-                conn.rollback()
-                raise
-            finally:
-                stmt.close()
-            conn.setAutoCommit(True)
-            drop = conn.createStatement()
-            try:
-                drop.executeUpdate(f"DROP TABLE {staging}")
-            finally:
-                drop.close()
+            conn.createStatement().executeUpdate(statement)
+            conn.commit()
+        except Exception:
+            conn.rollback()
+            raise
         finally:
             conn.close()
 
