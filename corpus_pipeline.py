@@ -8,11 +8,10 @@ repeats an earlier stage.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from salesmart.llm.packing import pack_documents
 from salesmart.llm.quality import keep_good
-from salesmart.llm.simhash import near_duplicates
+from salesmart.llm.simhash import keep_one_each
 from salesmart.llm.tables import read_table
 from salesmart.llm.toxicity import drop_toxic
 from salesmart.session import new_run_dir
@@ -30,8 +29,7 @@ def toxicity(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 def near_dedup(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """The document with the smallest id of every group of near duplicates."""
-    kept = near_duplicates(docs).where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi").select(docs.columns)
+    return keep_one_each(docs)
 
 
 def packing(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

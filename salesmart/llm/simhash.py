@@ -49,6 +49,10 @@ def fingerprint_column(text, shingle_words: int = 4):
     return simhash(text)
 
 
+def _digits(prints):
+    return F.lower(F.lpad(F.hex(prints), 16, "0"))
+
+
 def _signed(mask: int) -> int:
     return mask - (1 << 64) if mask >> 63 else mask
 
@@ -186,7 +190,23 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 4, max_distance: int =
     named = (nodes.join(groups, "node", "left")
              .select("fp", F.coalesce("component", "node").alias("component_id")))
     return prints.join(named, "fp").select(
-        "doc_id", F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), "component_id")
+        "doc_id", _digits(F.col("fp")).alias("fingerprint"), "component_id")
+
+
+def keep_one_each(docs: DataFrame, shingle_words: int = 4, max_distance: int = 4) -> DataFrame:
+    """One document of every group of near duplicates, with all its columns.
+
+    The document with the smallest id stays. Rows that share an id count as one
+    document, of which one row stays. A text that only documents without an id
+    have stays once.
+    """
+    groups = near_duplicates(docs, shingle_words, max_distance)
+    first = groups.where("doc_id = component_id").select("doc_id").distinct()
+    named = docs.join(first, "doc_id", "left_semi").select(docs.columns).dropDuplicates(["doc_id"])
+    alone = groups.where("component_id IS NULL").select("fingerprint").distinct()
+    unnamed = (docs.where("doc_id IS NULL").select(F.struct("*").alias("row"), _digits(fingerprint_column(F.col("text"), shingle_words)).alias("fingerprint"))
+               .join(alone, "fingerprint", "left_semi").dropDuplicates(["fingerprint"]).select("row.*"))
+    return named.unionByName(unnamed)
 
 
 def document_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
