@@ -16,7 +16,7 @@ from salesmart.llm.tables import cut, read_table
 
 HASH_SEED = 42
 BUCKET_ROWS = 4096  # fingerprints of one bucket that a task compares on average
-VARIANTS_AT_ONCE = 1 << 22  # variants held in memory at a time
+VARIANTS_AT_ONCE = 1 << 20  # variants held in memory at a time
 
 
 def fingerprint(text: str | None, shingle_words: int = 4) -> int:

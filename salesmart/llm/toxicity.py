@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 import re
 from collections import Counter
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass, field
 from functools import lru_cache
 
@@ -21,9 +21,9 @@ THRESHOLD = 0.3
 WORD = re.compile(r"\w+")
 STEMS = range(3, 9)
 CHAIN = 80  # words per training chain
+KNOWN_WORDS = 100_000  # words whose features or evidence are remembered at a time
 
 
-@lru_cache(maxsize=100_000)
 def features(word: str) -> list[str]:
     """The word itself and its first letters, so that inflected forms are known."""
     word = word.lower()
@@ -48,7 +48,7 @@ class Tagger:
         """The word's own evidence; zero for most words. Remembered up to a bound."""
         found = self.known.get(word)
         if found is None:
-            if len(self.known) > 400_000:
+            if len(self.known) >= KNOWN_WORDS:
                 self.known.clear()
             found = self.known[word] = sum(self.weights.get(f, 0.0) for f in features(word))
         return found
@@ -97,7 +97,7 @@ class Tagger:
         return 1 / (1 + math.exp(-max(-30.0, min(30.0, a + b * toxic_words))))
 
 
-def telling_features(docs: Sequence[tuple[str, int]]) -> set[str]:
+def telling_features(docs: Sequence[tuple[str, int]], features: Callable[[str], list[str]] = features) -> set[str]:
     """Features found in more toxic documents than chance explains, over all features tried."""
     seen = Counter(), Counter()
     for text, toxic in docs:
@@ -114,7 +114,7 @@ def telling_features(docs: Sequence[tuple[str, int]]) -> set[str]:
     return {f for f, n in seen[1].items() if n > 4 * seen[0][f] and surprise(n, seen[0][f]) > least}
 
 
-def _chains(docs: Sequence[tuple[str, int]], number: dict[str, int]) -> Iterator[tuple[list[list[int]], int]]:
+def _chains(docs: Sequence[tuple[str, int]], number: dict[str, int], features: Callable[[str], list[str]]) -> Iterator[tuple[list[list[int]], int]]:
     for text, toxic in docs:
         for line in text.split("\n"):
             words = [[number[f] for f in features(w) if f in number] for w in WORD.findall(line)]
@@ -131,9 +131,10 @@ def fit_tagger(docs: Sequence[tuple[str, int]], steps: int = 40) -> Tagger:
     to scale document scores. Without both labels every score is low.
     """
     fit, held = [d for i, d in enumerate(docs) if i % 3], docs[::3]
-    number = {f: i for i, f in enumerate(sorted(telling_features(fit)))}
+    remembered = lru_cache(maxsize=KNOWN_WORDS)(features)  # gone after the fit
+    number = {f: i for i, f in enumerate(sorted(telling_features(fit, remembered)))}
     moves, theta = np.array([[0.0, -4.0], [0.0, -2.0]]), np.full(len(number), 1.0)
-    chains = [c for c in _chains(fit, number) if any(c[0])]
+    chains = [c for c in _chains(fit, number, remembered) if any(c[0])]
     if not chains:
         return Tagger({}, moves)
     n, width = len(chains), max(len(c) for c, _ in chains)
@@ -176,6 +177,7 @@ def fit_tagger(docs: Sequence[tuple[str, int]], steps: int = 40) -> Tagger:
         a += 0.5 * (gap.mean() - 0.001 * (a + 4))
         b += 0.5 * ((gap * np.minimum(counts, 5)).mean() - 0.001 * (b - 4))
     tagger.scale = (float(a), float(max(b, 0.1)))
+    tagger.known.clear()  # does not travel with the tasks
     return tagger
 
 
