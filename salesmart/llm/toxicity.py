@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 import re
-from collections import Counter
+from collections import Counter, deque
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass, field
 from functools import lru_cache
@@ -21,6 +21,8 @@ THRESHOLD = 0.3
 WORD = re.compile(r"\w+")
 STEMS = range(3, 9)
 CHAIN = 80  # words per training chain
+PASSAGE = 100  # words in the stretch of text that a document is scored by
+CHANCE = 0.2  # toxic words that a text must show more for each e-fold of its length in passages
 KNOWN_WORDS = 100_000  # words whose features or evidence are remembered at a time
 
 
@@ -35,8 +37,8 @@ class Tagger:
     """A chain over words with two states, clean and toxic.
 
     A word adds the weights of its features to the toxic state; ``moves[a, b]`` is
-    the score of going from state a to b. ``scale`` turns the expected number of
-    toxic words into a document's score.
+    the score of going from state a to b. ``scale`` turns the evidence of a
+    document's densest passage into its score.
     """
 
     weights: dict[str, float]
@@ -72,16 +74,29 @@ class Tagger:
         return found
 
     def read(self, text: str | None) -> tuple[float, list[tuple[int, int]]]:
-        """The expected number of toxic words with evidence, and the toxic spans."""
+        """The evidence of the densest passage, and the toxic spans.
+
+        That is the expected number of toxic words in the ``PASSAGE`` words in a row
+        that hold most of them, so stray words far apart do not add up. A longer text
+        has more places where a few meet by chance, so a little is taken off for length.
+        """
         text = text or ""
-        if not any(map(self.word, WORD.findall(text))):
+        words = WORD.findall(text)
+        if not any(map(self.word, words)):
             return 0.0, []
-        total, spans, start = 0.0, [], 0
+        densest, total, passage, at = 0.0, 0.0, deque(), 0
+        spans, start = [], 0
         for line in text.split("\n"):
             evidence = [self.word(w) for w in WORD.findall(line)]
             if any(evidence):
                 chances = self.marginals(evidence)
-                total += sum(p for p, e in zip(chances, evidence) if e)
+                for place, (p, e) in enumerate(zip(chances, evidence), at):
+                    if e:
+                        passage.append((place, p))
+                        total += p
+                        while passage[0][0] <= place - PASSAGE:
+                            total -= passage.popleft()[1]
+                        densest = max(densest, total)
                 last = False
                 for found, p in zip(WORD.finditer(line), chances):
                     if p >= 0.5:
@@ -89,12 +104,13 @@ class Tagger:
                         spans.append((begin, start + found.end()))
                     last = p >= 0.5
             start += len(line) + 1
-        return total, spans
+            at += len(evidence)
+        return max(0.0, densest - CHANCE * math.log(max(1.0, len(words) / PASSAGE))), spans
 
-    def score(self, toxic_words: float) -> float:
+    def score(self, evidence: float) -> float:
         """A document's chance of being toxic."""
         a, b = self.scale
-        return 1 / (1 + math.exp(-max(-30.0, min(30.0, a + b * toxic_words))))
+        return 1 / (1 + math.exp(-max(-30.0, min(30.0, a + b * evidence))))
 
 
 def telling_features(docs: Sequence[tuple[str, int]], features: Callable[[str], list[str]] = features) -> set[str]:

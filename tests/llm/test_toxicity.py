@@ -8,7 +8,7 @@ import zlib
 import numpy as np
 import pytest
 
-from salesmart.llm.toxicity import Tagger, drop_toxic, fit_tagger, score_toxicity
+from salesmart.llm.toxicity import THRESHOLD, Tagger, drop_toxic, fit_tagger, score_toxicity
 
 
 def test_marginals_equal_a_sum_over_all_paths():
@@ -57,6 +57,17 @@ def test_held_out_documents_and_spans(spark):
     assert {r.doc_id for r in kept.collect()} == {i for i, _, _ in rows if not by_id[i].predicted}
 
 
+def test_stray_words_do_not_add_up_over_a_long_text():
+    tagger = fit_tagger([(t, x) for _, t, x in made_up_documents(900)])
+    clean = ["ka", "lo", "mi ne", "su.\n"] * 5_000
+    stray, passage = list(clean), list(clean)
+    stray[::1000] = ["brixo"] * 20
+    passage[9_000:9_080:20] = ["brixo", "zorgulen", "Zorgul", "brixo"]
+    scores = [tagger.score(tagger.read(" ".join(words))[0]) for words in (clean, stray, passage)]
+    assert scores[0] <= scores[1] < THRESHOLD <= scores[2]
+    assert len(tagger.read(" ".join(stray))[1]) == 20
+
+
 def test_without_labels(spark):
     docs = spark.createDataFrame([(1, "a b"), (2, None)], "doc_id long, text string")
     labels = spark.createDataFrame([(1, None), (None, 1), (7, 1)], "doc_id long, toxic int")
