@@ -28,6 +28,8 @@ INLINE = frozenset("a abbr acronym b bdi bdo big br cite code data del dfn em fo
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements that name the main content, which makes a page a labelled one.
 CONTENT = frozenset(("article", "main"))
+#: Elements that may stand in a head; any other ends it, closed or not.
+IN_HEAD = frozenset("base basefont bgsound link meta noframes".split())
 #: Elements and name parts that mark what is not the article.
 ASIDE = frozenset("nav header footer aside form menu dialog button head figure-ad".split())
 ASIDE_NAMES = frozenset("ad ads advert adverts advertisement banner sponsor sponsored promo cookie cookies consent notice notices popup modal newsletter subscribe comment comments reply replies disqus sidebar navigation navbar nav menu breadcrumb breadcrumbs pagination share sharing social related recommended footer header masthead login signup search form widget toolbar copyright".split())
@@ -46,35 +48,93 @@ def _names(attrs: str) -> list[str]:
     return [n for found in ATTRIBUTE.findall(attrs) for n in re.split(r"[\s_-]+", "".join(found).lower()) if n]
 
 
+class Element(NamedTuple):
+    """An element as it opened; ``parent`` is its place in the list of elements."""
+
+    tag: str
+    parent: int
+    telling: str  # an aside's tag or name, "" for none
+    content: bool  # names the main content
+    before: int  # words of the page ahead of it
+
+
+def _around_content(elements: list[Element], words: list[int], headings: set[int]) -> set[int]:
+    """Elements that hold the main content and so are no asides, whatever their names say.
+
+    The main content is the ``article`` or ``main`` inside the fewest asides, the
+    longest of several. On a page without one, an aside is taken to hold it if most
+    words stand there and the page's heading too, or nearly all words without a heading.
+    """
+    asides = [0] * len(elements)
+    for at, e in enumerate(elements[1:], 1):
+        asides[at] = asides[e.parent] + bool(e.telling and not e.content)
+    named = [at for at, e in enumerate(elements) if e.content]
+    if named:
+        main = min(named, key=lambda at: (asides[at], -words[at]))
+        around = {at for at in named if asides[at] == asides[main] and 2 * words[at] > words[main]} | {main}
+        while main:
+            around.add(main)
+            main = elements[main].parent
+        return around
+    least = 0.5 if headings else 0.9
+    return {at for at, e in enumerate(elements) if e.telling and words[at] > least * words[0] and (at in headings or not headings)}
+
+
 def read_parts(page: str) -> Iterator[Part]:
     """Tags and text runs in page order. Closing tags without an open one are skipped over."""
-    stack: list[tuple[str, str, bool]] = []
-    place, labelled = "", False
+    elements, words, headings, seen = [Element("", 0, "", False, 0)], [0], set(), 0
+    stack, parts = [0], []
+
+    def close() -> None:
+        at = stack.pop()
+        words[at] = seen - elements[at].before
+
     for found in TOKEN.finditer(page):
         text, tag = found[0], found["tag"]
         if tag is None:
             if text[0] != "<" or text == "<":
-                yield Part(None, text, place, labelled)
+                n = len(text.split())
+                if n and elements[stack[-1]].tag == "head":
+                    close()
+                seen += n
+                parts.append((None, text, stack[-1]))
             elif found["name"]:
-                yield Part(found["name"].lower(), "", place, labelled)
+                parts.append((found["name"].lower(), "", stack[-1]))
             continue
         tag = tag.lower()
         if found["close"]:
-            if any(s[0] == tag for s in stack):
-                while stack.pop()[0] != tag:
-                    pass
-                place, labelled = stack[-1][1:] if stack else ("", False)
-            yield Part("/" + tag, "", place, labelled)
+            if any(elements[at].tag == tag for at in stack):
+                while elements[stack[-1]].tag != tag:
+                    close()
+                close()
+            parts.append(("/" + tag, "", stack[-1]))
             continue
+        if elements[stack[-1]].tag == "head" and tag not in IN_HEAD:
+            close()
         attrs = found["attrs"]
         if tag not in VOID and not attrs.endswith("/"):
-            names = _names(attrs) if "=" in attrs else []
-            if not place or place == "p":
-                telling = next((n for n in names if n in ASIDE_NAMES), None)
-                place = tag if tag in ASIDE else f".{telling}" if telling else "p" if tag in ("p", "h1") or place == "p" else ""
-            labelled = labelled or tag in CONTENT or "main" in names and "role" in attrs.lower()
-            stack.append((tag, place, labelled))
-        yield Part(tag, "", place, labelled)
+            names = _names(attrs) if "=" in attrs and tag not in ("html", "body") else []
+            telling = next((n for n in names if n in ASIDE_NAMES), None)
+            content = tag in CONTENT or "main" in names and "role" in attrs.lower()
+            if tag == "h1" and not headings:
+                headings.update(stack)
+            elements.append(Element(tag, stack[-1], tag if tag in ASIDE else f".{telling}" if telling else "", content, seen))
+            words.append(0)
+            stack.append(len(elements) - 1)
+        parts.append((tag, "", stack[-1]))
+    while stack:
+        close()
+
+    around, places = _around_content(elements, words, headings), [("", False)]
+    for at, e in enumerate(elements[1:], 1):
+        place, labelled = places[e.parent]
+        if at in around:
+            place = ""
+        elif not place or place == "p":
+            place = e.telling or ("p" if e.tag in ("p", "h1") else place)
+        places.append((place, labelled or e.content))
+    for tag, text, at in parts:
+        yield Part(tag, text, *places[at])
 
 
 class Weights(NamedTuple):

@@ -31,6 +31,20 @@ def test_adverts_forms_and_comments_inside_the_article_are_left_out():
     assert main_text(PAGE.format(f"<article>{inner.format(extra)}</article>"), weights()) == "One two three four.\nFive six seven eight nine."
 
 
+def test_page_wide_elements_named_like_asides():
+    page = PAGE.format(f"<article>{ARTICLE}</article>")
+    plain = PAGE.format(f"<div>{ARTICLE}<p>{'more words ' * 40}</p></div>")
+    for given, text in ((page, TEXT), (plain, TEXT + "\n" + " ".join(["more words"] * 40))):
+        inside = given.replace("<body>", "<body>{}").replace("</body>", "{}</body>").replace("{{}}", "").replace("p{}", "p")
+        for odd in (given.replace("<body>", "<body class='no-sidebar'>"), given.replace("</head>", ""),
+                    given.replace("</head><body>", ""), inside.format("<div class='has-sidebar'>", "</div>"),
+                    inside.format("<form action='/'>", "</form>")):
+            assert main_text(odd, weights()) == text
+    assert main_text(page.replace("<article>", "<article class='post category-social'>"), weights()) == TEXT
+    comment = "<section id=comments><article>" + "I do not agree at all. " * 50 + "</article>"
+    assert main_text(page.replace("<section id=comments>", comment), weights()) == TEXT
+
+
 def test_odd_pages(spark):
     long_page = PAGE.format("<article>" + "<p>many words here</p>" * 30_000 + "</article>")
     cut_page = PAGE.format(f"<article>{ARTICLE}</article>")[:-40]
