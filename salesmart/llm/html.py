@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from salesmart.llm.tables import read_table
 
 SAMPLE_PAGES = 500  # labelled pages that weights are learned from
+PLAIN = 0.1  # least that a word outside paragraphs and asides adds, so that articles without paragraphs are found
 LEAST = 0.25  # most that one word or tag takes away, so that an advert does not cut an article in two
 
 TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<!\[CDATA\[.*?(?:\]\]>|\Z)|<[!?][^>]*(?:>|\Z)
@@ -172,6 +173,8 @@ def learn_weights(pages: Iterable[str]) -> Weights:
     for place in learned:  # a notice or comment inside an article is still not its text
         if place and place != "p":
             learned[place] = min(learned[place], -0.5)
+    if "" in learned:  # headings, lists, quotes and tables are text wherever the sample had them
+        learned[""] = max(learned[""], PLAIN)
     return Weights(learned, {tag: max(-LEAST, min(0.0, odds(seen))) - 0.01 for tag, seen in tags.items()})
 
 
@@ -179,8 +182,9 @@ def main_text(page: str | None, weights: Weights) -> str:
     """The article of a page, one line per block.
 
     A single scan keeps the best sum that ends at each token and so finds the
-    contiguous region with the highest score. Of that region, words in places with
-    a negative weight are left out. Character references are decoded and white
+    contiguous region with the highest score. Where it begins or ends inside an
+    element that names the main content, it takes in the rest of that element. Of
+    the region, only words in asides are left out. Character references are decoded and white
     space inside a block becomes one space.
     """
     parts = list(read_parts(page or ""))
@@ -191,10 +195,15 @@ def main_text(page: str | None, weights: Weights) -> str:
         total += weights.tags.get(part.tag, -0.01) if part.tag else weights.word(part.place) * len(part.text.split())
         if total > best:
             best, span = total, (start, at + 1)
+    start, end = span
+    while 0 < start < end and parts[start].labelled and parts[start - 1].labelled:
+        start -= 1
+    while start < end < len(parts) and parts[end - 1].labelled and parts[end].labelled:
+        end += 1
     blocks, block = [], []
-    for part in parts[slice(*span)]:
+    for part in parts[start:end]:
         if part.tag is None:
-            if weights.word(part.place) > 0:
+            if part.place in ("", "p"):
                 block.append(html.unescape(part.text))
         elif part.tag == "br":
             block.append(" ")
@@ -204,14 +213,28 @@ def main_text(page: str | None, weights: Weights) -> str:
     return "\n".join(line for b in (*blocks, block) if (line := " ".join("".join(b).split())))
 
 
+def sample_labelled(pages: DataFrame, most: int) -> list[str]:
+    """Pages that have an ``article`` or ``main``: those with the smallest hashes of their ids.
+
+    The hashes are ranked first, so that only the picked pages are fetched. Where
+    ids repeat, up to twice ``most`` are.
+    """
+    at, named = F.xxhash64("page_id"), F.col("html").rlike(r"(?i)<(article|main)\b")
+    ranked = pages.where(named).select(at.alias("at")).orderBy("at").limit(most).collect()
+    if not ranked:
+        return []
+    return [row[0] for row in pages.where((at <= ranked[-1][0]) & named).select("html").head(2 * most)]
+
+
 def extract_pages(pages: DataFrame, sample_pages: int = SAMPLE_PAGES) -> DataFrame:
     """``page_id``, ``url``, ``text`` and ``n_chars`` (code points) for every page.
 
-    Weights are learned from the first ``sample_pages`` pages; every page is then
-    read whole. A page without an article, or a null one, has an empty text.
+    Weights are learned from ``sample_pages`` pages whose markup names the main
+    content, picked by a hash of the id from the whole table, so that no single
+    source decides them; every page is then read whole. A page without an article, or a null one, has an empty text.
     Repeated rows stay repeated. Other columns are not read.
     """
-    weights = learn_weights(row[0] or "" for row in pages.select("html").head(sample_pages))
+    weights = learn_weights(sample_labelled(pages, sample_pages))
 
     @F.pandas_udf("string")
     def extracted(column: pd.Series) -> pd.Series:

@@ -45,6 +45,19 @@ def test_page_wide_elements_named_like_asides():
     assert main_text(page.replace("<section id=comments>", comment), weights()) == TEXT
 
 
+def test_text_outside_paragraphs_is_kept_whatever_the_sample_holds(spark):
+    byline = "<div>" + "by some author under many tags " * 20 + "</div>"
+    sample = PAGE.format(byline + "<article><h1>Title</h1><p>Some words of text.</p></article>")
+    blocks = ("<h2>Part one</h2><p>Some words of text here.</p><ul><li>item one</li></ul><blockquote>A quote</blockquote>"
+              "<table><tr><td>cell</td></tr></table><pre>last line</pre>")
+    text = "Part one\nSome words of text here.\nitem one\nA quote\ncell\nlast line"
+    plain = "".join(f"<div>{'plain words ' * 30}</div>" for _ in range(3))
+    rows = [(i, "u", sample) for i in range(600)] + [(600, "u", PAGE.format(f"<article>{blocks}</article>")), (601, "u", PAGE.format(plain))]
+    found = {r.page_id: r.text for r in extract_pages(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert found[600] == text
+    assert found[601] == "\n".join([" ".join(["plain words"] * 30)] * 3)
+
+
 def test_odd_pages(spark):
     long_page = PAGE.format("<article>" + "<p>many words here</p>" * 30_000 + "</article>")
     cut_page = PAGE.format(f"<article>{ARTICLE}</article>")[:-40]
