@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import time
 from collections import Counter
 from collections.abc import Callable, Sequence
@@ -16,6 +17,8 @@ from salesmart.llm.tables import read_table
 
 SPACES = " \t\n\x0b\f\r"
 SYMBOLS = "#*$%&|<>"
+#: Characters of scripts without spaces between words: Thai, Lao, Tibetan, Burmese, Khmer, Japanese and Chinese.
+UNSPACED = re.compile("[\u0e00-\u109f\u1780-\u17ff\u3001-\u30ff\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff\uff00-\uffef\U00020000-\U0003ffff]")
 SAMPLE_ROWS = 500  # documents on which cost and selectivity are estimated
 
 
@@ -41,6 +44,11 @@ class TextFacts:
         """Code points in words."""
         return len(self.text) - sum(map(self.text.count, SPACES))
 
+    @cached_property
+    def spaced(self) -> bool:
+        """Whether at least half of the text is in scripts that put spaces between words."""
+        return 2 * len(UNSPACED.findall(self.text)) <= self.word_chars
+
     @cached_property
     def n_symbols(self) -> int:
         return sum(map(self.text.count, SYMBOLS))
@@ -91,7 +99,7 @@ BASE_RULES = (
 RULES = (
     *BASE_RULES,
     Rule("symbols", lambda t: 10 * t.n_symbols > t.n_words),
-    Rule("word_length", lambda t: not 2 * t.n_words <= t.word_chars <= 15 * t.n_words),
+    Rule("word_length", lambda t: t.word_chars < 2 * t.n_words or t.word_chars > 15 * t.n_words and t.spaced),
     Rule("repeated_lines", lambda t: 2 * t.n_dup_lines > len(t.lines)),
     Rule("capitals", lambda t: 2 * t.upper_chars > t.word_chars),
 )

@@ -56,3 +56,10 @@ def test_costly_rules_that_reject_little_come_late(spark):
     assert ordered.index("too_few_words") < ordered.index("symbols")
     assert len(order_rules(docs.limit(0))) == len(RULES)
     assert keep_good(docs.limit(0)).count() == quality_report(docs.limit(0)).count() == 0
+
+
+def test_long_runs_are_words_only_in_scripts_with_spaces():
+    rng = random.Random(4)
+    for letters, broken in (("あいうえおかきくけこ日本語", []), ("中文字句天地人山水火", []), ("กขคงจฉชซ", []), ("abcdefgh", ["word_length"])):
+        text = "\n".join("".join(rng.choice(letters) for _ in range(30)) for _ in range(60))  # made up
+        assert [r.name for r in RULES if r.rejects(TextFacts(text))] == broken
