@@ -10,7 +10,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from salesmart.llm.tables import cut
+from salesmart.llm.tables import RANK_ROWS, cut
+from salesmart.operators.joins import DEFAULT_BROADCAST_ROWS, broadcast_if_small
 
 #: Words are what ASCII white space separates.
 WORD = r"[^\x20\x09-\x0D]+"
@@ -130,11 +131,14 @@ def _rank_segments(segments: DataFrame) -> DataFrame:
     the number of segments, however long the tour is.
     """
     known = cut(segments)
+    rows = known.count()
+    tasks = rows // RANK_ROWS + 1
     while not (open_ := known.where("next_step >= 0")).isEmpty():
         further = known.select(F.col("conv").alias("next_conv"), F.col("step").alias("next_step"), F.col("leaves").alias("l"),
                                F.col("saved").alias("s"), F.col("next_conv").alias("c"), F.col("next_step").alias("n"))
-        jumped = open_.join(further, ["next_conv", "next_step"]).selectExpr("conv", "step", "c AS next_conv", "n AS next_step", "leaves + l AS leaves", "saved + s AS saved")
-        known = cut(known.where("next_step < 0").select(jumped.columns).union(jumped))
+        jumped = (open_.join(F.broadcast(further) if rows <= DEFAULT_BROADCAST_ROWS else further, ["next_conv", "next_step"])
+                  .selectExpr("conv", "step", "c AS next_conv", "n AS next_step", "leaves + l AS leaves", "saved + s AS saved"))
+        known = cut(known.where("next_step < 0").select(jumped.columns).union(jumped).coalesce(tasks))
     return known
 
 
@@ -180,7 +184,7 @@ def measure_subtrees(nodes: DataFrame) -> DataFrame:
     heads = [toured.where(f"{side}_next_step <> {INSIDE}").selectExpr(
         f"{side}_conv AS conv", f"{side}_step AS step", f"{side}_next_conv AS next_conv", f"{side}_next_step AS next_step",
         f"{side}_all_leaves AS leaves", f"{side}_all_saved AS saved") for side in ("enter", "leave")]
-    behind = _rank_segments(heads[0].union(heads[1]))
+    behind = broadcast_if_small(_rank_segments(heads[0].union(heads[1])))
     one = "enter_conv = leave_conv AND enter_step = leave_step"
     inside = toured.where(one).select(*kept, (F.col("leave_leaves") - F.col("enter_leaves")).alias("n_leaves"), (F.col("leave_saved") - F.col("enter_saved")).alias("saved_tokens"))
     across = toured.where(f"NOT ({one})")
@@ -193,7 +197,7 @@ def _id_lists(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Sorted ids joined by commas, up to ``IDS_AT_ONCE`` to a row."""
     for batch in batches:
         group = [batch["name"], batch.groupby("name").cumcount() // IDS_AT_ONCE]
-        yield batch.groupby(group, sort=False).agg(name=("name", "first"), at=("at", "first"), ids=("conv_id", lambda ids: ",".join(map(str, ids))))
+        yield batch.groupby(group, sort=False).agg(name=("name", "first"), least=("conv_id", "first"), ids=("conv_id", lambda ids: ",".join(map(str, ids))))
 
 
 def _digest_lists(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -220,8 +224,8 @@ def digest_ends(ends: DataFrame) -> DataFrame:
     Tasks that share a prefix's ids send short lists of them; only these lists, not the
     rows, meet in the task that feeds them to the hash.
     """
-    lists = in_order(ends.select("name", "conv_id"), "name", "conv_id").mapInPandas(_id_lists, "name binary, at long, ids string")
-    return (lists.repartition("name").sortWithinPartitions("name", "at").mapInPandas(_digest_lists, "name binary, ends_sha256 string"))
+    sorted_ends = ends.select("name", "conv_id").repartitionByRange("name", "conv_id").sortWithinPartitions("name", "conv_id")
+    return (sorted_ends.mapInPandas(_id_lists, "name binary, least long, ids string").repartition("name").sortWithinPartitions("name", "least").mapInPandas(_digest_lists, "name binary, ends_sha256 string"))
 
 
 def prefix_trie(turns: DataFrame, conversations: DataFrame | None = None) -> DataFrame:
