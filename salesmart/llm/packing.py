@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import re
 import zlib
 from functools import lru_cache
 
@@ -12,7 +13,7 @@ import tiktoken
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from salesmart.llm.bpe import byte_letters, tokenizer_file
+from salesmart.llm.bpe import byte_letters, load_bpe, tokenizer_file
 from salesmart.llm.tables import cut, rank_within, read_table
 
 SEQUENCE_TOKENS = 1024
@@ -21,6 +22,10 @@ END_ID = 0  # id that closes every document
 #: How byte-level vocabularies split a text, written so that a match never backs up.
 SPLIT = r"'(?:[sdmt]|ll|ve|re)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s++$|\s+(?!\S)|\s"
 
+#: On longer runs of white space the fast encoder takes time by the square of their length, and in the end runs out of stack.
+LONG_BLANK = 5_000
+LONG_BLANKS = re.compile(rf"\s{{{LONG_BLANK}}}")
+
 
 @lru_cache(maxsize=2)
 def _encoder(source: str) -> tiktoken.Encoding:
@@ -41,6 +46,8 @@ def _encoder(source: str) -> tiktoken.Encoding:
 def encode(text: str | None, source: str) -> bytes:
     """Token ids of a whole text, each as 4 bytes, low byte first. Null counts as empty."""
     encoder, text = _encoder(source), text or ""
+    if len(text) >= LONG_BLANK and LONG_BLANKS.search(text):
+        return load_bpe(source).encode(text)
     marked = any(s in text for s in encoder.special_tokens_set)
     return np.array(encoder.encode(text, allowed_special="all") if marked else encoder.encode_ordinary(text), "<u4").tobytes()
 

@@ -78,3 +78,11 @@ def test_equal_rows_and_short_sequences(spark):
     assert sorted(r.length for r in packed) == sorted(r[2] for r in rows)
     assert check_layout(packed, 8) == 4
     assert pack_documents(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_very_long_white_space_keeps_the_ids_of_the_tokenizers_library():
+    library = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    source = tokenizer_file()
+    for text in (" " * 2_000_000 + "end", "a\n" + "\n" * 2_000_000 + "b c", "x" + " \n" * 1_000_000, "\t" * 5_000 + "z" + " " * 4_999 + "y"):
+        ids = np.frombuffer(packing.encode(text, source), "<u4").tolist()
+        assert ids == library.encode(text, add_special_tokens=False).ids
