@@ -17,12 +17,10 @@ from the textual step order where that saves work:
   concession lines, which are first collapsed to one row per
   (invoice, product) with a copy count. Identical lines give identical
   fact rows, so the count is expanded again only after the join;
-* the ticket x line join is the only one that multiplies rows. Tickets,
-  invoices and collapsed lines meet on one partitioning by
-  (invoice, piece): an invoice with very many tickets (a group booking) is
-  cut into pieces by ticket, and its invoice row and collapsed lines are
-  copied to every piece, so no single task has to produce one invoice's
-  whole fan-out and no side is shuffled twice for it.
+* the ticket x line join is the only one that multiplies rows. An invoice
+  with very many pairs (a group booking, or one ticket with very many lines)
+  is joined on a grid of ticket parts and line parts, so no single task has
+  to produce one invoice's whole fan-out.
 
 Each ``join_*`` function returns the rows after that step, with the columns
 ``ticket_id, showtime_id, invoice_id, price, movie_id, room_id`` and, from
@@ -38,9 +36,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from salesmart.functions.dates import date_key, require_not_null, timestamp_column
-from salesmart.operators.joins import (DEFAULT_SPLIT_ROWS,
-                                       broadcast_if_small, check_sizes, copy_for_hot_keys,
-                                       cut_hot_keys, hot_keys)
+from salesmart.operators.joins import (DEFAULT_SPLIT_ROWS, broadcast_if_small, check_sizes,
+                                       grid_join, hot_keys)
 
 Sources = Mapping[str, DataFrame]
 
@@ -220,22 +217,26 @@ def _pair_tickets_with_lines(src: Sources, product_check: bool, price_from: str,
                              fmt: str | None, split_rows: int) -> DataFrame:
     """Kept tickets paired with the matched lines of their invoice, copies expanded.
 
-    Tickets, invoices and collapsed lines all meet on one partitioning by
-    (invoice, piece): ordinary invoices are piece 0, and an invoice with
-    more than ``split_rows`` ticket-line pairs is cut into pieces by ticket,
-    with its invoice row and lines copied to every piece.
+    Tickets, invoices and collapsed lines meet on the invoice id. Invoices with
+    more than ``split_rows`` ticket-line pairs are found first and joined apart,
+    each on a grid of ticket parts and line parts, so that no task has to
+    produce one invoice's whole fan-out. Without such invoices there is no
+    second join. Either way an expanded line stands for at most about
+    ``split_rows`` copies.
     """
-    hot = hot_keys(ticket_rows(src["ticket"]).select("invoice_id"), "invoice_id",
-                   split_rows=split_rows, partners=_line_keys(src))
-    tickets = cut_hot_keys(_tickets_with_showings(src, "cinema", price_from), "invoice_id", hot,
-                           row_id=["ticket_id"])
-    invoices = copy_for_hot_keys(invoice_rows(src["invoice"], fmt), "invoice_id", hot)
-    lines = copy_for_hot_keys(collapsed_lines(src, product_check, price_from), "invoice_id", hot)
-    pairs = (tickets.join(invoices, ["invoice_id", "_piece"], "inner")
-             .join(lines, ["invoice_id", "_piece"], "inner")
-             .drop("_piece"))
+    tickets = _tickets_with_showings(src, "cinema", price_from)
+    invoices = invoice_rows(src["invoice"], fmt)
+    lines = collapsed_lines(src, product_check, price_from)
+    hot = hot_keys(ticket_rows(src["ticket"]).select("invoice_id"), _line_keys(src), "invoice_id", split_rows)
+    if hot is None:
+        pairs = tickets.join(invoices, "invoice_id", "inner").join(lines, "invoice_id", "inner")
+    else:
+        pairs = (hot.without(tickets, "invoice_id").join(invoices, "invoice_id", "inner")
+                 .join(hot.without(lines, "invoice_id"), "invoice_id", "inner"))
+        billed = hot.only(invoices, "invoice_id").drop("_rows", "_columns").join(hot.only(lines, "invoice_id").drop("_rows", "_columns"), "invoice_id", "inner")
+        pairs = pairs.unionByName(grid_join(tickets, billed, "invoice_id", hot, ["ticket_id"], "_copies"))
     # Expand each collapsed line back into its identical copies.
-    return pairs.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies").cast("int"))))
+    return pairs.withColumn("_copy", F.explode(F.sequence(F.lit(1).cast("bigint"), F.col("_copies"))))
 
 
 def join_product_usage(src: Sources, fmt: str | None = None,

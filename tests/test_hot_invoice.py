@@ -45,9 +45,8 @@ def test_split_fact_equals_plain_fact(spark, hot_src):
 
 def test_hot_invoice_is_split(spark, hot_src):
     from salesmart.operators.joins import hot_keys
-    hot = hot_keys(facts.ticket_rows(hot_src["ticket"]).select("invoice_id"), "invoice_id",
-                   split_rows=100).collect()
-    assert [(r["invoice_id"], r["_splits"]) for r in hot] == [(HOT, 30)]
+    hot = hot_keys(facts.ticket_rows(hot_src["ticket"]).select("invoice_id"), hot_src["productusage"].select("invoice_id"), "invoice_id", 100)
+    assert [tuple(r) for r in hot.keys.collect()] == [(HOT, 300, 4)]
 
 
 def _fact_grouped(fact, key):

@@ -3,14 +3,16 @@
 from __future__ import annotations
 
 import contextlib
+import datetime as dt
 import io
 
+import pytest
 from conftest import bag
-from golden import FACT_ROWS, golden
+from golden import D, FACT_ROWS, golden, golden_rows
 from pyspark.sql import functions as F
 
-from salesmart.operators import facts, reports
-from salesmart.operators.joins import broadcast_if_small, hot_keys, split_join
+from salesmart.operators import facts, joins, reports
+from salesmart.operators.joins import broadcast_if_small
 from salesmart.sources.tables import read_sources
 
 
@@ -21,26 +23,60 @@ def _plan(df) -> str:
     return out.getvalue()
 
 
-def test_split_join_equals_plain_join(spark):
+def _grid(df):
+    return sorted(tuple(r) for r in df.keys.collect())
+
+
+@pytest.mark.parametrize("split_rows", [1, 5, 40])
+def test_grid_join_equals_plain_join(spark, monkeypatch, split_rows):
+    monkeypatch.setattr(joins, "STEP", 3)  # rows are repeated in many steps
     big = spark.createDataFrame([(i, i % 3 if i < 90 else 7) for i in range(100)], "id long, k long")
-    small = spark.createDataFrame([(0, "a"), (0, "b"), (1, "c"), (7, "d"), (9, "e")], "k long, v string")
-    hot = hot_keys(big, "k", split_rows=5)
-    assert hot.count() == 4
-    split = split_join(big, small, "k", hot, row_id=["id"])
-    assert bag(split.select("id", "k", "v").collect()) == bag(big.join(small, "k").select("id", "k", "v").collect())
+    small = spark.createDataFrame([(0, "a", 1), (0, "b", 90), (1, "c", 2), (7, "d", 1), (9, "e", 5)], "k long, v string, n long")
+    each = small.withColumn("one", F.explode(F.sequence(F.lit(1), F.col("n")))).select("k", "v")
+    hot = joins.hot_keys(big, each, "k", split_rows)
+    cold = hot.without(big, "k").join(each, "k").select("id", "k", "v")
+    split = joins.grid_join(big, small, "k", hot, ["id"], "n")
+    assert split.where("n <= 0").count() == 0
+    again = split.withColumn("one", F.explode(F.sequence(F.lit(1), F.col("n")))).select("id", "k", "v")
+    assert bag(again.union(cold).collect()) == bag(big.join(each, "k").select("id", "k", "v").collect())
 
 
 def test_every_hot_key_is_split(spark):
     big = spark.range(15_000).selectExpr("id", "id % 1500 AS k")
-    rows = hot_keys(big, "k", split_rows=4).collect()
-    assert len(rows) == 1500 and {r["_splits"] for r in rows} == {3}
-
-
-def test_few_rows_with_many_partners_are_split(spark):
-    big = spark.range(20).selectExpr("id", "id % 2 AS k")
-    partners = spark.range(3000).selectExpr("0L AS k")
-    assert [tuple(r) for r in hot_keys(big, "k", 5000, partners).collect()] == [(0, 6)]
-    assert [tuple(r) for r in hot_keys(big, "k", 500, partners).collect()] == [(0, 10)]
+    one = spark.range(1500).selectExpr("id AS k")
+    assert _grid(joins.hot_keys(big, one, "k", 4)) == [(k, 3, 1) for k in range(1500)]
+    assert joins.hot_keys(big, one, "k", 10) is None
+
+
+def test_the_longer_side_is_cut(spark):
+    few = spark.range(20).selectExpr("id % 2 AS k")
+    many = spark.range(3000).selectExpr("0L AS k")
+    assert _grid(joins.hot_keys(few, many, "k", 5000)) == [(0, 1, 6)]
+    assert _grid(joins.hot_keys(many, few, "k", 5000)) == [(0, 6, 1)]
+    assert _grid(joins.hot_keys(many, many, "k", 10_000)) == [(0, 30, 30)]
+
+
+def test_rows_are_repeated_without_long_arrays(spark, monkeypatch):
+    monkeypatch.setattr(joins, "STEP", 10)
+    rows = spark.createDataFrame([("a", 1), ("b", 10), ("c", 4321)], "v string, n long")
+    found = joins.repeat_rows(rows, F.col("n"), "i", 4321)
+    assert bag(found.select("v", "i").collect()) == bag((v, i) for v, n in (("a", 1), ("b", 10), ("c", 4321)) for i in range(n))
+
+
+def test_one_ticket_with_very_many_lines_is_spread_over_tasks(spark):
+    """The made-up invoice 60 has one ticket, 400,000 equal lines and six others."""
+    rows = golden_rows()
+    rows["invoice"] = rows["invoice"] + [(60, dt.datetime(2024, 6, 1), D(0), D(1))]
+    rows["ticket"] = rows["ticket"] + [(9000, 1000, 60, D(70000))]
+    src = golden(spark, **rows)
+    many = spark.range(400_000).selectExpr("60 AS invoice_id", "7 AS product_id", "1 AS quantity")
+    more = spark.range(6).selectExpr("60 AS invoice_id", "8 AS product_id", "1 AS quantity")
+    fact = facts.fact_sales_revenue({**src, "productusage": src["productusage"].unionByName(many).unionByName(more)})
+    grouped = {r[0]: r[1] for r in fact.where("InvoiceID_OLTP = 60").groupBy("ProductSK").count().collect()}
+    assert grouped == {7: 400_000, 8: 6}
+    tasks = [r[1] for r in fact.where("InvoiceID_OLTP = 60").groupBy(F.spark_partition_id()).count().collect()]
+    assert len(tasks) > 1 and max(tasks) < 300_000
+    assert fact.where("InvoiceID_OLTP <> 60").count() == len(FACT_ROWS)
 
 
 def test_fact_with_every_invoice_split(spark):
