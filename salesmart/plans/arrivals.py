@@ -16,12 +16,19 @@ from pyspark.sql import functions as F
 
 from salesmart.operators.facts import Sources, fact_sales_revenue
 from salesmart.operators.joins import broadcast_if_small
+from salesmart.plans.incremental import LOADED_KEY, above_mark, loaded_ahead
 from salesmart.sinks.logged import LoggedWarehouse
 from salesmart.sinks.stored_types import FACT_TABLE
 
 INVOICE_KEYS = {"invoice": "id", "ticket": "invoice_id", "productusage": "invoice_id"}
 
 
+def touched_invoices(arrived: Sources) -> DataFrame:
+    """The distinct invoice ids that any arrived row belongs to."""
+    return reduce(DataFrame.unionByName, (arrived[name].select(F.col(key).cast("bigint").alias(LOADED_KEY))
+                                          for name, key in INVOICE_KEYS.items())).where(F.col(LOADED_KEY).isNotNull()).distinct()
+
+
 def fact_of_arrivals(before: Sources, arrived: Sources, fmt: str | None = None) -> DataFrame:
     """Fact rows that ``arrived`` adds to the fact over ``before``.
 
@@ -29,9 +36,8 @@ def fact_of_arrivals(before: Sources, arrived: Sources, fmt: str | None = None)
     counts, even one equal to an earlier row. Of the earlier rows only those of
     invoices with arrivals are joined.
     """
-    touched = broadcast_if_small(reduce(DataFrame.unionByName, (
-        arrived[name].select(F.col(key).cast("bigint").alias("_touched")) for name, key in INVOICE_KEYS.items())).distinct())
-    old = {name: before[name].join(touched, F.col(key).cast("bigint") == F.col("_touched"), "left_semi")
+    touched = broadcast_if_small(touched_invoices(arrived))
+    old = {name: before[name].join(touched, F.col(key).cast("bigint") == F.col(LOADED_KEY), "left_semi")
            for name, key in INVOICE_KEYS.items()}
     both = {name: old[name].unionByName(arrived[name]) for name in INVOICE_KEYS}
     parts = [{"ticket": arrived["ticket"], "invoice": both["invoice"], "productusage": both["productusage"]},
@@ -44,12 +50,20 @@ def load_arrivals(before: Sources, arrived: Sources, warehouse: LoggedWarehouse,
                   fmt: str | None = None) -> bool:
     """Append the fact rows that ``arrived`` brings; false if this batch was loaded before.
 
-    ``batch`` names the delivery, so that running its load again changes
-    nothing. The highest arrived invoice id is recorded as loaded: a later load
-    by invoice id goes on above it.
+    ``batch`` names the delivery, so that running its load again, even at the same
+    moment, adds nothing. The progress mark of loads by invoice id stays where it is:
+    invoices above it that are in ``before`` may not be loaded yet. Those of them that the
+    delivery touches are loaded whole now, and all touched invoices above the mark
+    are kept with the batch, so that :func:`incremental_fact_load` skips them.
     """
     if warehouse.has_batch(FACT_TABLE, batch):
         return False
-    top = arrived["invoice"].agg(F.max("id")).first()[0]
-    warehouse.add(fact_of_arrivals(before, arrived, fmt), FACT_TABLE, high_water=top, batch=batch)
-    return True
+    touched = touched_invoices(arrived)
+    ahead = touched.where(above_mark(F.col(LOADED_KEY), warehouse))
+    waiting = broadcast_if_small(ahead.join(loaded_ahead(warehouse), LOADED_KEY, "left_anti"))
+    new, old = dict(arrived), dict(before)
+    for name, key in INVOICE_KEYS.items():
+        same = F.col(key).cast("bigint") == F.col(LOADED_KEY)
+        new[name] = arrived[name].unionByName(before[name].join(waiting, same, "left_semi"))
+        old[name] = before[name].join(waiting, same, "left_anti")
+    return warehouse.add(fact_of_arrivals(old, new, fmt), FACT_TABLE, high_water=None, batch=batch, batch_keys=ahead)

@@ -14,22 +14,42 @@ id range lies below the mark.
 
 from __future__ import annotations
 
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from salesmart.operators.facts import Sources, fact_sales_revenue
+from salesmart.operators.joins import broadcast_if_small
 from salesmart.sinks.logged import LoggedWarehouse
 from salesmart.sinks.stored_types import FACT_TABLE
 
 
+LOADED_KEY = "_loaded_invoice"
+
+
+def above_mark(invoice_id: Column, warehouse: LoggedWarehouse) -> Column:
+    """Whether an invoice id lies above the recorded progress; all do before the first load."""
+    mark = warehouse.high_water(FACT_TABLE)
+    return F.lit(True) if mark is None else invoice_id > mark
+
+
+def loaded_ahead(warehouse: LoggedWarehouse) -> DataFrame:
+    """Invoices above the mark whose fact rows came with a delivery (see ``load_arrivals``)."""
+    keys = warehouse.batch_keys(FACT_TABLE, f"{LOADED_KEY} bigint")
+    return keys.where(above_mark(F.col(LOADED_KEY), warehouse)).distinct()
+
+
 def incremental_fact_load(sources: Sources, warehouse: LoggedWarehouse, price_from: str = "ticket",
                           fmt: str | None = None) -> int | None:
-    """Add the fact rows of invoices above the recorded mark; returns the new mark."""
+    """Add the fact rows of invoices above the recorded mark; returns the new mark.
+
+    Invoices that a delivery has loaded already are skipped.
+    """
     mark = warehouse.high_water(FACT_TABLE)
+    ahead = broadcast_if_small(loaded_ahead(warehouse))
     src = dict(sources)
-    if mark is not None:
-        src["invoice"] = sources["invoice"].where(F.col("id") > mark)
-        src["ticket"] = sources["ticket"].where(F.col("invoice_id") > mark)
-        src["productusage"] = sources["productusage"].where(F.col("invoice_id") > mark)
+    for name, key in (("invoice", "id"), ("ticket", "invoice_id"), ("productusage", "invoice_id")):
+        rows = sources[name] if mark is None else sources[name].where(F.col(key) > mark)
+        src[name] = rows.join(ahead, F.col(key).cast("bigint") == F.col(LOADED_KEY), "left_anti")
     top = src["invoice"].agg(F.max("id").alias("top")).first()["top"]
     if top is None:
         return mark

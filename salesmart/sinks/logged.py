@@ -50,10 +50,14 @@ class LoggedWarehouse:
             current = [row] if row["kind"] == "replace" else [*current, row]
         return current
 
-    def _publish(self, table: str, folder: str, kind: str, high_water: int | None, batch: str | None) -> None:
+    def _publish(self, table: str, folder: str, kind: str, high_water: int | None, batch: str | None) -> bool:
+        """Enter a written folder into the log; false if its batch has been entered before."""
         seq = 0
         while True:
-            last = max((r["seq"] for r in self._entries(table)), default=0)
+            entries = self._entries(table)
+            if batch is not None and any(r["batch"] == batch for r in entries):
+                return False
+            last = max((r["seq"] for r in entries), default=0)
             if kind == "replace" and last > self._read_at.get(table, last):
                 raise RuntimeError(f"{table} has changed since it was read; read it again and repeat the merge")
             seq = max(last, seq) + 1
@@ -66,16 +70,22 @@ class LoggedWarehouse:
                 continue
             if kind == "replace":
                 self._read_at[table] = seq
-            return
+            return True
 
     def _write(self, stored: DataFrame, table: str, kind: str, high_water: int | None,
-               batch: str | None = None, partition_by: tuple[str, ...] = ()) -> None:
+               batch: str | None = None, partition_by: tuple[str, ...] = (), batch_keys: DataFrame | None = None) -> bool:
         folder = f"{self.root}/{table}/commit={kind}-{uuid.uuid4().hex}"
+        if batch_keys is not None:
+            batch_keys.write.mode("errorifexists").parquet(self._keys_folder(table, folder))
         writer = stored.write.mode("errorifexists").partitionBy(*partition_by)
         for key, value in ATOMIC_COMMIT_OPTIONS.items():
             writer = writer.option(key, value)
         writer.parquet(folder)
-        self._publish(table, folder, kind, high_water, batch)
+        return self._publish(table, folder, kind, high_water, batch)
+
+    def _keys_folder(self, table: str, folder: str) -> str:
+        """Where the keys that a batch loaded are kept; they count once the batch is in the log."""
+        return f"{self.root}/_batch_keys/{table}/{folder.rsplit('=', 1)[-1]}"
 
     def replace(self, built: DataFrame, table: str) -> None:
         """Make ``built`` (converted to stored types) the whole content of ``table``."""
@@ -97,9 +107,19 @@ class LoggedWarehouse:
         """Append rows already in stored types, laid out in folders by ``partition_by``."""
         self._write(stored, table, "add", None, partition_by=partition_by)
 
-    def add(self, built: DataFrame, table: str, high_water: int | None, batch: str | None = None) -> None:
-        """Add ``built`` to ``table`` and record the progress reached and the batch loaded."""
-        self._write(to_stored(built, table), table, "add", high_water, batch=batch)
+    def add(self, built: DataFrame, table: str, high_water: int | None, batch: str | None = None,
+            batch_keys: DataFrame | None = None) -> bool:
+        """Add ``built`` to ``table`` and record the progress reached and the batch loaded.
+
+        A batch name counts once: if another run has entered it meanwhile, nothing is
+        added and the result is false. ``batch_keys`` are kept with the batch.
+        """
+        return self._write(to_stored(built, table), table, "add", high_water, batch=batch, batch_keys=batch_keys)
+
+    def batch_keys(self, table: str, schema: str) -> DataFrame:
+        """The keys that were kept with all batches of ``table``."""
+        folders = [self._keys_folder(table, r["folder"]) for r in self._entries(table) if r["batch"] is not None]
+        return self.spark.read.schema(schema).parquet(*folders) if folders else self.spark.createDataFrame([], schema)
 
     def has_batch(self, table: str, batch: str) -> bool:
         """Whether a batch of this name was ever added to ``table``."""

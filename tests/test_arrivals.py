@@ -18,6 +18,7 @@ from salesmart.plans.monthly import MONTHLY_TABLE, append_by_month
 from salesmart.plans.star_schema import build_star_schema
 from salesmart.sinks.logged import LoggedWarehouse
 from salesmart.sinks.stored_types import FACT_TABLE, as_built
+from salesmart.sources.tables import read_sources
 
 
 def test_rows_that_arrive_late_complete_the_fact_once(spark, tmp_path):
@@ -34,6 +35,31 @@ def test_rows_that_arrive_late_complete_the_fact_once(spark, tmp_path):
     assert bag(as_built(warehouse.read(FACT_TABLE)).collect()) == want
 
 
+def test_loads_around_a_delivery_add_every_invoice_once(spark, small_dir, tmp_path):
+    """First load, live growth, a delivery that runs ahead of it, and two more loads by invoice id."""
+    src = read_sources(spark, small_dir)
+    first, grown, last = (src["invoice"].agg(F.percentile("id", p)).first()[0] for p in (0.4, 0.7, 1.0))
+    upto = lambda top: {**src, **{n: src[n].where(F.col(k) <= top) for n, k in INVOICE_KEYS.items()}}
+    late = lambda n: F.pmod(F.xxhash64(*src[n].columns), F.lit(5)) == 0
+    held = {**src, **{n: src[n].where((F.col(k) <= grown) & (F.lit(n == "invoice") | ~late(n))) for n, k in INVOICE_KEYS.items()}}
+    delivered = {n: src[n].where((F.col(k) > (grown + last) / 2) | (F.col(k) <= grown) & F.lit(n != "invoice") & late(n)) for n, k in INVOICE_KEYS.items()}
+    warehouse = LoggedWarehouse(spark, str(tmp_path / "mixed"))
+    incremental_fact_load({**held, **{n: held[n].where(F.col(k) <= first) for n, k in INVOICE_KEYS.items()}}, warehouse)
+    assert load_arrivals(held, delivered, warehouse, "ahead")
+    assert incremental_fact_load(upto(grown), warehouse) <= grown
+    incremental_fact_load(src, warehouse)
+    assert bag(as_built(warehouse.read(FACT_TABLE)).collect()) == bag(fact_sales_revenue(src).collect())
+
+
+def test_two_runs_of_one_delivery_add_it_once(spark, tmp_path):
+    src = golden(spark)
+    nothing = {**src, **{n: src[n].limit(0) for n in INVOICE_KEYS}}
+    warehouse, other = (LoggedWarehouse(spark, str(tmp_path / "twice")) for _ in range(2))
+    warehouse.has_batch = lambda table, batch: not load_arrivals(nothing, src, other, batch)  # the other run ends after this one has begun
+    assert not load_arrivals(nothing, src, warehouse, "morning")
+    assert bag(as_built(other.read(FACT_TABLE)).collect()) == bag(fact_sales_revenue(src).collect())
+
+
 def test_month_filter_reads_one_folder(spark, tmp_path):
     warehouse = LoggedWarehouse(spark, str(tmp_path / "monthly"))
     fact = fact_sales_revenue(golden(spark))
