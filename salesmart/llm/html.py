@@ -31,10 +31,20 @@ VOID = frozenset("area base br col embed hr img input link meta param source tra
 CONTENT = frozenset(("article", "main"))
 #: Elements that may stand in a head; any other ends it, closed or not.
 IN_HEAD = frozenset("base basefont bgsound link meta noframes".split())
-#: Elements and name parts that mark what is not the article.
+#: Start tags that end an open element which may lack its closing tag, by kind of that element.
+ENDS = (dict.fromkeys("address article aside blockquote center details dialog dir div dl fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 header hgroup hr main menu nav ol p pre section summary table ul".split(), "p")
+        | {"li": "li", "dt": "term", "dd": "term", "td": "cell", "th": "cell", "tr": "row", "thead": "rows", "tbody": "rows", "tfoot": "rows"})
+KIND = {"p": "p", "li": "li", "dt": "term", "dd": "term", "td": "cell", "th": "cell", "tr": "row", "thead": "rows", "tbody": "rows", "tfoot": "rows"}
+#: Elements inside which a start tag ends nothing that opened outside.
+FENCE = {"ul": {"li"}, "ol": {"li"}, "menu": {"li"}, "dl": {"term"}, "table": set(KIND.values()), "td": {"p"}, "th": {"p"}, "caption": {"p"}, "button": {"p"}}
+#: Elements and names that mark what is not the article.
 ASIDE = frozenset("nav header footer aside form menu dialog button head figure-ad".split())
 ASIDE_NAMES = frozenset("ad ads advert adverts advertisement banner sponsor sponsored promo cookie cookies consent notice notices popup modal newsletter subscribe comment comments reply replies disqus sidebar navigation navbar nav menu breadcrumb breadcrumbs pagination share sharing social related recommended footer header masthead login signup search form widget toolbar copyright".split())
 
+#: Words that say where or in what shape an aside stands; a name of several words is an aside's if all others are aside names.
+SHAPE_NAMES = frozenset("site page main global top bottom left right primary secondary mobile desktop inner outer wrapper container box block section area panel bar list item items link links button buttons icons menu text post posts article articles content slot unit user leaderboard skyscraper policy".split())
+MOST_LOST = 8.0  # most that one stretch of asides takes away, so that a long sidebar does not cut an article in two
+
 
 class Part(NamedTuple):
     """A tag, or a text run with the place it stands in."""
@@ -46,7 +56,14 @@ class Part(NamedTuple):
 
 
 def _names(attrs: str) -> list[str]:
-    return [n for found in ATTRIBUTE.findall(attrs) for n in re.split(r"[\s_-]+", "".join(found).lower()) if n]
+    return [n for found in ATTRIBUTE.findall(attrs) for n in "".join(found).lower().split()]
+
+
+def _aside_name(name: str) -> str:
+    """The word that makes a class, id or role an aside's, "" for none: ``cookie-notice`` and ``sidebar-left``, but not ``ad-hoc``."""
+    words = [w for w in re.split(r"[\d_-]+", name) if w]
+    telling = [w for w in words if w in ASIDE_NAMES]
+    return telling[0] if telling and all(w in ASIDE_NAMES or w in SHAPE_NAMES for w in words) else ""
 
 
 class Element(NamedTuple):
@@ -82,12 +99,20 @@ def _around_content(elements: list[Element], words: list[int], headings: set[int
 
 
 def read_parts(page: str) -> Iterator[Part]:
-    """Tags and text runs in page order. Closing tags without an open one are skipped over."""
+    """Tags and text runs in page order. Closing tags without an open one are skipped over.
+
+    Paragraphs, list items, table cells and the like end where the next one or a
+    block begins, as browsers read them.
+    """
     elements, words, headings, seen = [Element("", 0, "", False, 0)], [0], set(), 0
     stack, parts = [0], []
+    opened = Counter()  # open elements by tag
+    endable: list[dict[str, int]] = [{}]  # for each open element, the stack's height below the nearest one of each kind
 
     def close() -> None:
         at = stack.pop()
+        endable.pop()
+        opened[elements[at].tag] -= 1
         words[at] = seen - elements[at].before
 
     for found in TOKEN.finditer(page):
@@ -104,7 +129,7 @@ def read_parts(page: str) -> Iterator[Part]:
             continue
         tag = tag.lower()
         if found["close"]:
-            if any(elements[at].tag == tag for at in stack):
+            if opened[tag] > 0:
                 while elements[stack[-1]].tag != tag:
                     close()
                 close()
@@ -112,15 +137,23 @@ def read_parts(page: str) -> Iterator[Part]:
             continue
         if elements[stack[-1]].tag == "head" and tag not in IN_HEAD:
             close()
+        if (below := endable[-1].get(ENDS.get(tag))) is not None:
+            while len(stack) > below:
+                close()
         attrs = found["attrs"]
         if tag not in VOID and not attrs.endswith("/"):
             names = _names(attrs) if "=" in attrs and tag not in ("html", "body") else []
-            telling = next((n for n in names if n in ASIDE_NAMES), None)
+            telling = next(filter(None, map(_aside_name, names)), None)
             content = tag in CONTENT or "main" in names and "role" in attrs.lower()
             if tag == "h1" and not headings:
                 headings.update(stack)
             elements.append(Element(tag, stack[-1], tag if tag in ASIDE else f".{telling}" if telling else "", content, seen))
             words.append(0)
+            near = endable[-1]
+            if tag in FENCE:
+                near = {kind: at for kind, at in near.items() if kind not in FENCE[tag]}
+            endable.append(near | {KIND[tag]: len(stack)} if tag in KIND else near)
+            opened[tag] += 1
             stack.append(len(elements) - 1)
         parts.append((tag, "", stack[-1]))
     while stack:
@@ -133,6 +166,8 @@ def read_parts(page: str) -> Iterator[Part]:
             place = ""
         elif not place or place == "p":
             place = e.telling or ("p" if e.tag in ("p", "h1") else place)
+        elif e.tag == "h1" and labelled and place == "header":  # the article's own title
+            place = "p"
         places.append((place, labelled or e.content))
     for tag, text, at in parts:
         yield Part(tag, text, *places[at])
@@ -178,24 +213,43 @@ def learn_weights(pages: Iterable[str]) -> Weights:
     return Weights(learned, {tag: max(-LEAST, min(0.0, odds(seen))) - 0.01 for tag, seen in tags.items()})
 
 
+def score_parts(parts: list[Part], weights: Weights) -> Iterator[float]:
+    """What each part adds to a region. One stretch of asides takes away at most ``MOST_LOST``."""
+    lost = 0.0
+    for part in parts:
+        gain = weights.tags.get(part.tag, -0.01) if part.tag else weights.word(part.place) * len(part.text.split())
+        if part.place in ("", "p"):
+            lost = 0.0
+        else:
+            gain = max(gain, -MOST_LOST - lost)
+            lost += gain
+        yield gain
+
+
+def best_region(scores: Iterable[float]) -> tuple[int, int]:
+    """Start and end of the contiguous run with the highest sum, (0, 0) if no sum is positive."""
+    best, span, total, start = 0.0, (0, 0), 0.0, 0
+    for at, score in enumerate(scores):
+        if total <= 0:
+            total, start = 0.0, at
+        total += score
+        if total > best:
+            best, span = total, (start, at + 1)
+    return span
+
+
 def main_text(page: str | None, weights: Weights) -> str:
     """The article of a page, one line per block.
 
     A single scan keeps the best sum that ends at each token and so finds the
-    contiguous region with the highest score. Where it begins or ends inside an
+    contiguous region with the highest score. Asides count against it only up to
+    ``MOST_LOST`` for each stretch of them. Where it begins or ends inside an
     element that names the main content, it takes in the rest of that element. Of
     the region, only words in asides are left out. Character references are decoded and white
     space inside a block becomes one space.
     """
     parts = list(read_parts(page or ""))
-    best, span, total, start = 0.0, (0, 0), 0.0, 0
-    for at, part in enumerate(parts):
-        if total <= 0:
-            total, start = 0.0, at
-        total += weights.tags.get(part.tag, -0.01) if part.tag else weights.word(part.place) * len(part.text.split())
-        if total > best:
-            best, span = total, (start, at + 1)
-    start, end = span
+    start, end = best_region(score_parts(parts, weights))
     while 0 < start < end and parts[start].labelled and parts[start - 1].labelled:
         start -= 1
     while start < end < len(parts) and parts[end - 1].labelled and parts[end].labelled:

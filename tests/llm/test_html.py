@@ -1,6 +1,9 @@
 from __future__ import annotations
 
-from salesmart.llm.html import extract_pages, learn_weights, main_text
+import random
+import time
+
+from salesmart.llm.html import best_region, extract_pages, learn_weights, main_text
 
 ARTICLE = ("<h1>Über&nbsp;uns &amp; more</h1><p>First <b>bold</b>er\n words,<br>next line &lt;p&gt;.<p>Second &copy; one"
            "<ul><li>item one</li><li><a href='/x?a>b'>item</a> two</li></ul>")
@@ -70,3 +73,46 @@ def test_odd_pages(spark):
     assert texts[0] == texts[5] == TEXT and texts[1] == texts[2] == ""
     assert texts[4] == "\n".join(["many words here"] * 30_000)
     assert extract_pages(pages.limit(0)).count() == 0
+
+
+def test_best_region_equals_trying_every_region():
+    rng = random.Random(4)
+    for _ in range(300):
+        scores = [rng.choice([-3, -1, -0.25, 0, 0.5, 2]) for _ in range(rng.randrange(0, 25))]
+        start, end = best_region(scores)
+        sums = [sum(scores[a:b]) for a in range(len(scores)) for b in range(a, len(scores) + 1)]
+        assert sum(scores[start:end]) == max([0, *sums])
+
+
+def test_names_that_only_contain_an_aside_word_are_text():
+    for name in ("market-share", "ad-hoc", "related-work", "form_of_government"):
+        page = PAGE.format(f"<article><p>First line here.</p><div class='{name}'><p>Second line here.</p></div></article>")
+        assert main_text(page, weights()) == "First line here.\nSecond line here."
+    for name in ("ad-slot-3", "share-buttons", "related-articles", "site-footer", "sidebar_left"):
+        page = PAGE.format(f"<article><p>First line here.</p><div class='{name}'><p>Second line here.</p></div></article>")
+        assert main_text(page, weights()) == "First line here."
+
+
+def test_elements_without_closing_tags_end_where_the_next_begins():
+    inner = ("<p>One two three.<p class='ad'>Buy now<p>Four five.<ul><li class=ad>Cheap<li>Six<li>Seven <ul><li>Eight</ul></ul>"
+             "<table><tr><td class=ad>No<td>Nine<tr><td>Ten</table><dl><dt class=ad>No<dd>Eleven</dl>")
+    assert main_text(PAGE.format(f"<article>{inner}</article>"), weights()) == "One two three.\nFour five.\nSix\nSeven\nEight\nNine\nTen\nEleven"
+
+
+def test_text_on_both_sides_of_a_long_sidebar_is_kept():
+    part = "<p>" + "some words of the article " * 6 + "</p>"
+    page = PAGE.format(f"<div><h1>Title</h1>{part}<div class='sidebar'><ul>{'<li>other things to read on this site</li>' * 200}</ul></div>{part}</div>")
+    assert main_text(page, weights()).split("\n") == ["Title", *[" ".join(["some words of the article"] * 6)] * 2]
+
+
+def test_the_title_in_an_articles_header_is_kept():
+    page = PAGE.format("<article><header><h1>The title</h1><p>By somebody</p></header><p>Text of the article.</p></article>")
+    assert main_text(page, weights()) == "The title\nText of the article."
+
+
+def test_badly_nested_long_pages_are_read_in_linear_time():
+    began = time.time()
+    main_text("<div>" * 20_000 + "word </b>" * 20_000, weights())
+    assert main_text(PAGE.format("<article>" + "<p><b>two words " * 60_000), weights()).count("two words") == 60_000
+    assert main_text("<td><b>x<button>" * 60_000 + "<p>y", weights()) is not None
+    assert time.time() - began < 30
