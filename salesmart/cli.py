@@ -24,7 +24,7 @@ from salesmart.plans.refresh import refresh_warehouse
 from salesmart.plans.star_schema import build_star_schema
 from salesmart.session import build_session
 from salesmart.sinks.logged import LoggedWarehouse
-from salesmart.sinks.warehouse import ParquetWarehouse, warehouse_summary
+from salesmart.sinks.warehouse import warehouse_summary
 from salesmart.sources.tables import read_sources
 
 
@@ -43,6 +43,7 @@ def _parser() -> argparse.ArgumentParser:
     refresh.add_argument("--warehouse", required=True)
     refresh.add_argument("--landing", required=True, help="a new folder for the landed copy")
     refresh.add_argument("--merge", action="store_true", help="merge instead of appending")
+    refresh.add_argument("--live", action="store_true", help="the sources grow while they are read")
     incremental = sub.add_parser("incremental", help="add the fact rows of new invoices")
     incremental.add_argument("--sources", required=True)
     incremental.add_argument("--warehouse", required=True)
@@ -61,12 +62,9 @@ def main(argv: list[str] | None = None) -> None:
     spark = build_session()
     if args.command == "refresh":
         src = read_sources(spark, args.sources)
-        if args.merge:
-            warehouse = LoggedWarehouse(spark, args.warehouse)
-            refresh_warehouse_merge(src, warehouse, landing=args.landing)
-        else:
-            warehouse = ParquetWarehouse(spark, args.warehouse)
-            refresh_warehouse(src, warehouse, landing=args.landing)
+        warehouse = LoggedWarehouse(spark, args.warehouse)
+        load = refresh_warehouse_merge if args.merge else refresh_warehouse
+        load(src, warehouse, landing=args.landing, live=args.live)
         warehouse_summary(warehouse).show(truncate=False)
     elif args.command == "incremental":
         mark = incremental_fact_load(read_sources(spark, args.sources),

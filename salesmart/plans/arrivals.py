@@ -19,9 +19,7 @@ from salesmart.operators.joins import broadcast_if_small
 from salesmart.plans.incremental import LOADED_KEY, above_mark, loaded_ahead
 from salesmart.sinks.logged import LoggedWarehouse
 from salesmart.sinks.stored_types import FACT_TABLE
-
-INVOICE_KEYS = {"invoice": "id", "ticket": "invoice_id", "productusage": "invoice_id"}
-
+from salesmart.sources.tables import INVOICE_KEYS
 
 def touched_invoices(arrived: Sources) -> DataFrame:
     """The distinct invoice ids that any arrived row belongs to."""

@@ -26,7 +26,7 @@ from salesmart.plans.star_schema import build_star_schema
 from salesmart.sinks.logged import LoggedWarehouse
 from salesmart.sinks.stored_types import (DIMENSION_TABLES, FACT_TABLE, MERGE_KEYS, STORED_TABLES,
                                           to_stored)
-from salesmart.sources.tables import land_sources
+from salesmart.sources.tables import land_live_sources, land_sources
 
 
 def one_per_key(stored: DataFrame, key: str, prefer: Column | None = None) -> DataFrame:
@@ -57,13 +57,15 @@ def _dimension_preference(table: str) -> Column | None:
 
 def refresh_warehouse_merge(sources: Sources, warehouse: LoggedWarehouse, landing: str | None = None,
                             load_fact: bool = True, price_from: str = "ticket",
-                            fmt: str | None = None) -> Sources:
+                            fmt: str | None = None, live: bool = False) -> Sources:
     """Merge the five tables built from ``sources`` into ``warehouse``.
 
-    ``load_fact=False`` stops after the dimension merges. Returns the copy
+    ``live`` says that the sources grow while they are landed, which then stops at
+    one invoice id. ``load_fact=False`` stops after the dimension merges. Returns the copy
     of the sources the tables were built from.
     """
-    src = land_sources(sources, landing) if landing else sources
+    land = land_live_sources if live else land_sources
+    src = land(sources, landing) if landing else sources
     ensure_invoice_dates(src, fmt)
     built = build_star_schema(src, price_from=price_from, fmt=fmt)
     for table in DIMENSION_TABLES:

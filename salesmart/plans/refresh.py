@@ -18,7 +18,7 @@ from salesmart.operators.quality import check_invoice_dates
 from salesmart.plans.concurrent import run_together
 from salesmart.plans.star_schema import build_star_schema
 from salesmart.sinks.stored_types import DIMENSION_TABLES, FACT_TABLE, STORED_TABLES
-from salesmart.sources.tables import land_sources
+from salesmart.sources.tables import land_live_sources, land_sources
 
 
 class InvalidInvoiceDates(ValueError):
@@ -36,15 +36,17 @@ def ensure_invoice_dates(src: Sources, fmt: str | None = None) -> None:
 
 def refresh_warehouse(sources: Sources, warehouse, landing: str | None = None,
                       load_fact: bool = True, price_from: str = "ticket",
-                      fmt: str | None = None) -> Sources:
+                      fmt: str | None = None, live: bool = False) -> Sources:
     """Append the five warehouse tables built from ``sources`` to ``warehouse``.
 
     ``landing`` is a new folder on shared storage where the sources are
     landed first; pass None when ``sources`` already is a landed copy.
-    ``load_fact=False`` stops after the dimension appends. Returns the copy
+    ``live`` says that the sources grow while they are landed, which then stops at
+    one invoice id. ``load_fact=False`` stops after the dimension appends. Returns the copy
     of the sources the tables were built from.
     """
-    src = land_sources(sources, landing) if landing else sources
+    land = land_live_sources if live else land_sources
+    src = land(sources, landing) if landing else sources
     ensure_invoice_dates(src, fmt)
     built = build_star_schema(src, price_from=price_from, fmt=fmt)
 

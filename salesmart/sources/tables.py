@@ -130,6 +130,30 @@ def land_sources(sources: Mapping[str, DataFrame], target: str) -> dict[str, Dat
             for name, df in sources.items()}
 
 
+#: Tables that grow with the sales, and the column that holds a row's invoice id.
+INVOICE_KEYS = {"ticket": "invoice_id", "productusage": "invoice_id", "invoice": "id"}
+
+
+def land_live_sources(sources: Mapping[str, DataFrame], target: str) -> dict[str, DataFrame]:
+    """As :func:`land_sources` for tables that grow while they are read, cut at one invoice id.
+
+    The highest invoice id is read before anything is landed. Later invoices, and the
+    tickets and concession lines that belong to them, are left for the next extract, whichever
+    of the tables happens to be read after they came in; so no new invoice is landed
+    without its rows, or the reverse. Rows without an invoice id are landed. Tables are opened
+    and read one after the other, tickets first. If there is no invoice yet, none is landed.
+    """
+    top = sources["invoice"].agg(F.max("id")).first()[0]
+    landed = {}
+    for name in sorted(sources, key=lambda n: (list(INVOICE_KEYS) + [n]).index(n)):
+        rows = sources[name]
+        if name in INVOICE_KEYS:
+            key = F.col(INVOICE_KEYS[name])
+            rows = rows.where(key.isNull() | (key <= F.lit(top)))
+        landed |= land_sources({name: rows}, target)
+    return landed
+
+
 def source_summary(sources: Mapping[str, DataFrame]) -> DataFrame:
     """One row per table: its name, row count and the sum of its first column."""
     parts = []

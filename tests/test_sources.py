@@ -8,7 +8,7 @@ from golden import golden
 from salesmart import SOURCE_TABLES
 from salesmart.cli import main
 from salesmart.session import new_run_dir
-from salesmart.sources.tables import (land_sources, read_catalog_sources, read_sources,
+from salesmart.sources.tables import (INVOICE_KEYS, land_live_sources, land_sources, read_catalog_sources, read_sources,
                                       source_summary)
 
 
@@ -76,3 +76,19 @@ def test_cli_lists_only_jobs():
     names = job_names()
     assert "fact_sales_revenue" in names and "refresh_warehouse" in names
     assert "land_sources" not in names and "read_table" not in names
+
+
+def test_live_tables_are_cut_at_one_invoice(spark):
+    """Every table grows each time it is opened; only whole invoices may be landed."""
+    class Growing(dict):
+        day = 3
+
+        def __getitem__(self, name):
+            self.day += 1  # one more made-up invoice, with its ticket and line, has come in
+            rows = spark.range(self.day).selectExpr("id AS id", "id AS invoice_id", "id AS product_id")
+            return rows.unionByName(rows.limit(1).selectExpr("99L AS id", "CAST(NULL AS long) AS invoice_id", "1L AS product_id")) if name == "ticket" else rows
+
+    landed = land_live_sources(Growing.fromkeys(["movie", "productusage", "invoice", "ticket"]), f"{new_run_dir(spark, 'test-live')}/landed")
+    ids = {n: sorted(str(r[0]) for r in landed[n].select(k).collect()) for n, k in INVOICE_KEYS.items()}
+    assert ids == {"ticket": ["0", "1", "2", "3", "None"], "productusage": ["0", "1", "2", "3"], "invoice": ["0", "1", "2", "3"]}
+    assert landed["movie"].count() > 4
