@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from salesmart.operators import dimensions as dims
-from salesmart.operators import facts, quality, reports
+from salesmart.operators import facts, quality, reports, sales_analysis
 from salesmart.operators.text_invoices import split_text_invoices
 from salesmart.plans.arrivals import INVOICE_KEYS, load_arrivals
 from salesmart.plans.incremental import incremental_fact_load
@@ -25,6 +25,7 @@ from salesmart.sinks.stored_types import FACT_TABLE, as_built
 from salesmart.sinks.logged import LoggedWarehouse
 from salesmart.sinks.warehouse import ParquetWarehouse, warehouse_summary
 from salesmart.sources.tables import land_sources, read_sources, read_table, source_summary
+from salesmart.streaming.cash_up import read_cash_up, run_cash_up
 from salesmart.streaming.fact_stream import (dim_date_from_stream, fact_from_streams, read_stream,
                                              run_to_parquet)
 
@@ -236,6 +237,21 @@ def showing_occupancy(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.showing_occupancy(_sources(spark, source_dir))
 
 
+def sales_cube(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Ticket takings and concession spending by month, cinema and movie, with all subtotals."""
+    return sales_analysis.sales_cube(_sources(spark, source_dir))
+
+
+def weekly_box_office(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each movie's takings and position per week, and its takings so far."""
+    return sales_analysis.weekly_box_office(_sources(spark, source_dir))
+
+
+def products_bought_together(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Pairs of concession products on the same invoice, with share and lift."""
+    return sales_analysis.products_bought_together(_sources(spark, source_dir))
+
+
 # ------------------------------------------------------------ landing, building, loading
 
 def scan_table(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -379,3 +395,10 @@ def dim_date_stream(spark: SparkSession, source_dir: str) -> DataFrame:
     run_to_parquet(stream, f"{run}/sink", f"{run}/checkpoint")
     return spark.read.parquet(f"{run}/sink")
 
+
+
+def live_cash_up(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Takings per day and payment method after streams of both deliveries of invoices."""
+    run = new_run_dir(spark, "cash-up")
+    run_cash_up(read_stream(spark, f"{source_dir}/{{invoice,invoice_new}}.parque[t]"), f"{run}/sink", f"{run}/checkpoint")
+    return read_cash_up(spark, f"{run}/sink")

@@ -35,6 +35,7 @@ CHECKED = {
     "revenue_by_product": OPS, "tickets_by_weekday": OPS, "top_movies_by_tickets": OPS,
     "invoice_totals_by_day": OPS, "date_key_collisions": OPS, "invoice_amount_check": OPS,
     "sales_line_summary": OPS, "allocate_discounts": OPS, "showing_occupancy": OPS,
+    "sales_cube": OPS, "weekly_box_office": OPS, "products_bought_together": OPS,
     "extract_sources": PLANS, "star_schema": PLANS, "refresh_warehouse": PLANS,
     "load_dim_date": PLANS, "load_dim_movie": PLANS, "load_dim_cinema": PLANS,
     "load_dim_product": PLANS, "load_fact_sales_revenue": PLANS,
@@ -42,6 +43,7 @@ CHECKED = {
     "scan_table": PLANS, "append_typed": PLANS, "fact_by_month_layout": PLANS,
     "incremental_late_tickets": PLANS, "import_text_invoices": PLANS,
     "fact_sales_revenue_stream": STREAMS, "dim_date_stream": STREAMS,
+    "live_cash_up": STREAMS,
 }
 
 # Jobs that read an invoice timestamp: on data with a null one they must fail.
@@ -54,6 +56,7 @@ NEEDS_DATES = {
     "revenue_by_movie", "revenue_by_cinema", "revenue_by_month", "revenue_by_product",
     "tickets_by_weekday", "top_movies_by_tickets", "invoice_totals_by_day", "date_key_collisions",
     "sales_line_summary", "fact_by_month_layout", "incremental_late_tickets",
+    "sales_cube", "weekly_box_office",
 }
 
 SLOW = {"refresh_warehouse_rerun_safe", "resume_refresh_after_failure", "fact_sales_revenue_stream"}
