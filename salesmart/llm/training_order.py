@@ -13,8 +13,10 @@ from salesmart.llm.tables import read_table
 from salesmart.session import new_run_dir
 
 SHARD_SLOTS = 2048  # sequences of one shard
+FILE_SHARDS = 16  # successive shards of one file; 64 MB with sequences of 1,024 tokens
 ROUNDS = 6
 ORDER_KEY = 20_240_607
+SHARD_SCHEMA = "shard long, payload binary, sequences array<struct<doc_id:long, start:long, length:long>>"
 
 
 def permute(index: np.ndarray, size: int, key: int) -> np.ndarray:
@@ -62,14 +64,15 @@ def _save_records(docs: DataFrame, source: str, tokens: int) -> DataFrame:
 
 
 def write_training_order(docs: DataFrame, folder: str, key: int = ORDER_KEY, tokenizer_path: str | None = None,
-                         tokens: int = SEQUENCE_TOKENS, shard_slots: int = SHARD_SLOTS) -> None:
+                         tokens: int = SEQUENCE_TOKENS, shard_slots: int = SHARD_SLOTS, file_shards: int = FILE_SHARDS) -> None:
     """Write all documents' sequences to ``folder`` in an order that ``key`` shuffles.
 
     Every sequence gets a slot, gapless from 0. Shard ``s`` is one row with the slots
     from ``s * shard_slots``: ``payload`` holds their records one after another, 2 *
     ``tokens`` bytes each, and ``doc_id``, ``start`` and ``length`` say what each one is.
-    A reader finds slot n at a fixed place, so it can stop and go on anywhere. Rows are
-    sorted by shard within and across files. A null or empty text is one closing id;
+    A reader finds slot n at a fixed place, so it can stop and go on anywhere. Each task
+    writes one range of ``file_shards`` shards, in order, to the folder ``range=r``. The
+    slots are known to be gapless, so the ranges need no sampling. A null or empty text is one closing id;
     repeated rows are written each.
     """
     records = _save_records(docs.select("doc_id", "text"), tokenizer_file(tokenizer_path), tokens)
@@ -84,21 +87,30 @@ def write_training_order(docs: DataFrame, folder: str, key: int = ORDER_KEY, tok
 
     def build(rows: pd.DataFrame) -> pd.DataFrame:
         rows = rows.sort_values("slot")
-        return pd.DataFrame({"shard": [rows["slot"].iloc[0] // shard_slots], "payload": [b"".join(rows["record"])],
+        return pd.DataFrame({"range": [rows["range"].iloc[0]], "shard": [rows["slot"].iloc[0] // shard_slots], "payload": [b"".join(rows["record"])],
                              "sequences": [rows[["doc_id", "start", "length"]].to_dict("records")]})
 
     placed = (records.withColumn("task", task).join(F.broadcast(bases), "task")  # a row per task
-              .withColumn("slot", slot(F.col("base") + F.col("number").bitwiseAND((1 << 33) - 1))))
-    (placed.select("doc_id", "start", "length", "record", "slot").groupBy(F.expr(f"slot DIV {shard_slots}").alias("shard"))
-     .applyInPandas(build, "shard long, payload binary, sequences array<struct<doc_id:long, start:long, length:long>>")
-     .write.option("compression", "zstd").parquet(folder))
+              .withColumn("slot", slot(F.col("base") + F.col("number").bitwiseAND((1 << 33) - 1)))
+              .select("doc_id", "start", "length", "record", "slot", F.expr(f"slot DIV {shard_slots}").alias("shard"),
+                      F.expr(f"CAST(slot DIV {shard_slots * file_shards} AS int)").alias("range")))
+    ranges = total // (shard_slots * file_shards) + 1
+    (placed.repartitionById(ranges, F.col("range")).groupBy("range", "shard").applyInPandas(build, f"range int, {SHARD_SCHEMA}")
+     .write.option("compression", "zstd").partitionBy("range").parquet(folder))
 
 
-def read_training_order(spark: SparkSession, folder: str, tokens: int = SEQUENCE_TOKENS, shard_slots: int = SHARD_SLOTS) -> DataFrame:
-    """One row per slot of a written order: ``slot``, ``shard``, ``byte_offset`` in it, ``doc_id``, ``start``, ``length`` and ``record``."""
-    at = F.col("place") * (2 * tokens)
-    return (spark.read.parquet(folder).select("shard", "payload", F.posexplode("sequences").alias("place", "s"))
-            .select((F.col("shard") * shard_slots + F.col("place")).alias("slot"), "shard", at.alias("byte_offset"), "s.*",
+def read_training_order(spark: SparkSession, folder: str, tokens: int = SEQUENCE_TOKENS, shard_slots: int = SHARD_SLOTS,
+                        file_shards: int = FILE_SHARDS, start_slot: int = 0) -> DataFrame:
+    """One row per slot of a written order: ``slot``, ``shard``, ``byte_offset`` in it, ``doc_id``, ``start``, ``length`` and ``record``.
+
+    With ``start_slot`` reading goes on from that slot, and files before it are not opened.
+    The sizes must be those the order was written with.
+    """
+    at, slot = F.col("place") * (2 * tokens), F.col("shard") * shard_slots + F.col("place")
+    shards = spark.read.schema(f"{SHARD_SCHEMA}, range int").parquet(folder)
+    later = shards.where((F.col("range") >= start_slot // (shard_slots * file_shards)) & (F.col("shard") >= start_slot // shard_slots))
+    return (later.select("shard", "payload", F.posexplode("sequences").alias("place", "s")).where(slot >= start_slot)
+            .select(slot.alias("slot"), "shard", at.alias("byte_offset"), "s.*",
                     F.substring("payload", at + 1, F.lit(2 * tokens)).alias("record")))
 
 

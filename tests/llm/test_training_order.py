@@ -5,6 +5,7 @@ import random
 from collections import defaultdict
 
 import numpy as np
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from salesmart.llm.training_order import permute, read_training_order, write_training_order
@@ -39,3 +40,23 @@ def test_shards_hold_every_sequence_at_its_slot(spark, tmp_path):
         assert parts[i] == library.encode(text or "", add_special_tokens=False).ids + [0]
     write_training_order(docs.limit(0), str(tmp_path / "b"))
     assert read_training_order(spark, str(tmp_path / "b")).count() == 0
+
+
+def test_files_follow_slot_order_and_reading_resumes(spark, tmp_path):
+    docs = spark.createDataFrame([(i, "word " * (i % 90)) for i in range(400)], "doc_id long, text string").repartition(5)
+    folder, sizes = str(tmp_path / "order"), {"tokens": 16, "shard_slots": 20, "file_shards": 3}
+    write_training_order(docs, folder, **sizes)
+    ranges = sorted((p for p in os.listdir(folder) if p.startswith("range=")), key=lambda p: int(p[6:]))
+    held = []
+    for name in ranges:
+        files = [f for f in os.listdir(f"{folder}/{name}") if f.endswith(".parquet")]
+        assert len(files) == 1
+        held += [r.shard for r in spark.read.parquet(f"{folder}/{name}/{files[0]}").collect()]
+    assert held == list(range(len(held))) and len(ranges) == -(-len(held) // 3) > 5
+    whole = {r.slot: tuple(r) for r in read_training_order(spark, folder, **sizes).collect()}
+    for start in (0, 59, 60, 71, len(whole) - 1, len(whole)):
+        found = read_training_order(spark, folder, **sizes, start_slot=start)
+        assert {r.slot: tuple(r) for r in found.collect()} == {n: r for n, r in whole.items() if n >= start}
+    scan = read_training_order(spark, folder, **sizes, start_slot=125)
+    opened = {r[0].split("range=")[1].split("/")[0] for r in scan.select(F.input_file_name()).distinct().collect()}
+    assert opened == {str(n) for n in range(2, len(ranges))}
