@@ -239,6 +239,21 @@ def _pair_tickets_with_lines(src: Sources, product_check: bool, price_from: str,
     return pairs.withColumn("_copy", F.explode(F.sequence(F.lit(1).cast("bigint"), F.col("_copies"))))
 
 
+def fact_inputs(src: Sources, price_from: str = "ticket", fmt: str | None = None) -> DataFrame:
+    """``(invoice_id, content)``: a hash of every ticket, invoice and line row that the fact is joined from.
+
+    The fact rows of an invoice can only change if these rows do.
+    """
+    def hashed(side: str, rows: DataFrame) -> DataFrame:
+        # Hashing skips nulls, so where they stand is hashed too.
+        values = [v for c in sorted(rows.columns) for v in (F.col(c), F.col(c).isNull())]
+        return rows.select("invoice_id", F.xxhash64(F.lit(side), *values).alias("content"))
+
+    return (hashed("ticket", _tickets_with_showings(src, "cinema", price_from))
+            .unionByName(hashed("invoice", invoice_rows(src["invoice"], fmt)))
+            .unionByName(hashed("line", usage_lines(src, True, price_from))).where(F.col("invoice_id").isNotNull()))
+
+
 def join_product_usage(src: Sources, fmt: str | None = None,
                        split_rows: int = DEFAULT_SPLIT_ROWS) -> DataFrame:
     """Step 6: each row of step 5 paired with every line of its invoice (``t * u`` rows)."""

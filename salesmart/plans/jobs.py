@@ -16,6 +16,7 @@ from salesmart.operators import facts, quality, reports, sales_analysis
 from salesmart.operators.text_invoices import split_text_invoices
 from salesmart.plans.arrivals import INVOICE_KEYS, load_arrivals
 from salesmart.plans.incremental import incremental_fact_load
+from salesmart.plans.members import merge_duplicate_members as merge_members
 from salesmart.plans.merge import refresh_warehouse_merge
 from salesmart.plans.monthly import MONTHLY_TABLE, append_by_month
 from salesmart.plans.refresh import refresh_warehouse as run_refresh
@@ -346,6 +347,11 @@ def refresh_warehouse_rerun_safe(spark: SparkSession, source_dir: str) -> DataFr
     return warehouse_summary(warehouse)
 
 
+def merge_duplicate_members(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Movies and products under one id each, after loading them and the fact into an empty warehouse."""
+    return merge_members(_sources(spark, source_dir), LoggedWarehouse(spark, f"{new_run_dir(spark, 'members')}/warehouse"))
+
+
 def fact_by_month_layout(spark: SparkSession, source_dir: str) -> DataFrame:
     """The fact stored by invoice month after one load into an empty warehouse."""
     warehouse = LoggedWarehouse(spark, f"{new_run_dir(spark, 'monthly')}/warehouse")

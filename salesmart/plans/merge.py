@@ -9,9 +9,10 @@ tables as they are, and a run stopped at any point can simply be started
 again, because every table's new state becomes visible in one commit (see
 :class:`salesmart.sinks.logged.LoggedWarehouse`).
 
-Each merge rewrites the table it touches, a shuffle of the stored rows
-against the incoming keys (an anti-join). That is cheap for the
-dimensions; for the fact it is proportional to the fact's size.
+A dimension merge rewrites its table. The fact is merged in blocks of invoice
+ids: each run sums up, per block, the rows that the fact is joined from, and
+builds and replaces only the blocks whose sums differ from those that the last
+merge noted. If something else has written to the fact since, all blocks are merged.
 """
 
 from __future__ import annotations
@@ -20,13 +21,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from salesmart.operators.dimensions import TICKET_PRODUCT_ID, TICKET_PRODUCT_NAME
-from salesmart.operators.facts import Sources
+from salesmart.operators.facts import Sources, fact_inputs, fact_sales_revenue
 from salesmart.plans.refresh import ensure_invoice_dates
 from salesmart.plans.star_schema import build_star_schema
-from salesmart.sinks.logged import LoggedWarehouse
+from salesmart.sinks.logged import BLOCK_KEYS, Blocks, LoggedWarehouse, block_of
 from salesmart.sinks.stored_types import (DIMENSION_TABLES, FACT_TABLE, MERGE_KEYS, STORED_TABLES,
                                           to_stored)
-from salesmart.sources.tables import land_live_sources, land_sources
+from salesmart.sources.tables import INVOICE_KEYS, land_live_sources, land_sources
 
 
 def one_per_key(stored: DataFrame, key: str, prefer: Column | None = None) -> DataFrame:
@@ -55,6 +56,40 @@ def _dimension_preference(table: str) -> Column | None:
     return None
 
 
+def block_marks(src: Sources, price_from: str = "ticket", fmt: str | None = None, width: int = BLOCK_KEYS) -> list[tuple]:
+    """Per block of invoice ids ``(block, rows, low, high)``: the number and hash sums of the fact's input rows."""
+    half = (1 << 32) - 1
+    content = F.xxhash64("content", F.lit(price_from), F.lit(width))
+    sums = fact_inputs(src, price_from, fmt).groupBy(block_of(F.col("invoice_id"), width).alias("block")).agg(
+        F.count(F.lit(1)), F.sum(content.bitwiseAND(half)), F.sum(F.shiftrightunsigned(content, 32)))
+    return [tuple(r) for r in sums.collect()]
+
+
+def merge_fact(src: Sources, warehouse: LoggedWarehouse, price_from: str = "ticket", fmt: str | None = None,
+               width: int = BLOCK_KEYS) -> list[int] | None:
+    """Merge the fact of ``src`` into the stored one; returns the blocks replaced, or None for all of them."""
+    existing = warehouse.read(FACT_TABLE)
+    noted, marks = warehouse.marks(FACT_TABLE), block_marks(src, price_from, fmt, width)
+    high_water = max((m for m in (warehouse.high_water(FACT_TABLE), src["invoice"].agg(F.max("id")).first()[0]) if m is not None), default=None)
+    changed = None if noted is None else sorted(m[0] for m in set(marks) - set(noted))
+    if changed == []:
+        return changed
+    if changed:
+        blocks = Blocks(width, changed)
+        src = {**src, **{name: src[name].where(blocks.hold(F.col(key))) for name, key in INVOICE_KEYS.items()}}
+        existing = existing.where(blocks.hold(F.col("InvoiceID_OLTP")))
+    latest = src["invoice"].select(F.col("id").cast("bigint").alias("_invoice")).distinct()
+    kept = existing.join(latest, existing["InvoiceID_OLTP"].cast("bigint") == latest["_invoice"], "left_anti")
+    merged = kept.unionByName(to_stored(fact_sales_revenue(src, price_from=price_from, fmt=fmt), FACT_TABLE))
+    if changed is None:
+        warehouse.replace_stored(merged, FACT_TABLE, high_water=high_water, marks=marks)
+    else:
+        # Blocks that are no longer in the sources keep their rows and their marks.
+        every = {m[0]: m for m in [*noted, *marks]}
+        warehouse.replace_blocks(merged, FACT_TABLE, blocks, high_water=high_water, marks=list(every.values()))
+    return changed
+
+
 def refresh_warehouse_merge(sources: Sources, warehouse: LoggedWarehouse, landing: str | None = None,
                             load_fact: bool = True, price_from: str = "ticket",
                             fmt: str | None = None, live: bool = False) -> Sources:
@@ -74,12 +109,5 @@ def refresh_warehouse_merge(sources: Sources, warehouse: LoggedWarehouse, landin
                                _dimension_preference(table))
         warehouse.replace_stored(merge_on_key(warehouse.read(table), incoming, key), table)
     if load_fact:
-        incoming = to_stored(built["fact_sales_revenue"], FACT_TABLE)
-        latest = src["invoice"].select(F.col("id").cast("bigint").alias("_invoice")).distinct()
-        existing = warehouse.read(FACT_TABLE)
-        kept = existing.join(latest, existing["InvoiceID_OLTP"].cast("bigint") == latest["_invoice"],
-                             "left_anti")
-        marks = [warehouse.high_water(FACT_TABLE), src["invoice"].agg(F.max("id")).first()[0]]
-        warehouse.replace_stored(kept.unionByName(incoming), FACT_TABLE,
-                                 high_water=max((m for m in marks if m is not None), default=None))
+        merge_fact(src, warehouse, price_from, fmt)
     return src

@@ -7,7 +7,9 @@ leaves an unlisted folder that readers never see, and a restarted run simply
 writes a new one. Nothing is ever deleted.
 
 A table is read as its last ``replace`` folder plus every ``add`` folder
-committed after it. Each entry has its own numbered folder, so tables can be
+committed after it. A ``blocks`` folder replaces only the rows whose key lies in
+some blocks of keys; earlier folders stay as they are, and a reader skips those
+blocks in them. Each entry has its own numbered folder, so tables can be
 written side by side. A ``replace`` is refused if somebody else has committed to
 the table since it was read; on stores that cannot create a folder atomically,
 two commits within the same moment may still both pass.
@@ -16,14 +18,38 @@ two commits within the same moment may still both pass.
 from __future__ import annotations
 
 import uuid
+from functools import reduce
+from typing import NamedTuple
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from salesmart.sinks.stored_types import STORED_SCHEMAS, to_stored
+from salesmart.sinks.stored_types import MERGE_KEYS, STORED_SCHEMAS, to_stored
 from salesmart.sinks.warehouse import ATOMIC_COMMIT_OPTIONS
 
-LOG_SCHEMA = "table_name string, folder string, kind string, high_water bigint, seq bigint, batch string"
+LOG_SCHEMA = ("table_name string, folder string, kind string, high_water bigint, seq bigint, batch string, "
+              "width bigint, blocks array<bigint>, marks array<struct<block: bigint, rows: bigint, low: bigint, high: bigint>>")
+
+# Keys in one block. Stored invoice ids take 32 bits, so a table has at most 4,296 blocks.
+BLOCK_KEYS = 1_000_000
+
+
+class Blocks(NamedTuple):
+    """Some blocks of ``width`` successive keys each."""
+
+    width: int
+    numbers: list[int]
+
+    def hold(self, key: Column) -> Column:
+        """Whether a key lies in one of the blocks; the outer bounds can be pushed down to a scan."""
+        low, high = min(self.numbers) * self.width, (max(self.numbers) + 1) * self.width
+        return (key >= low) & (key < high) & block_of(key, self.width).isin(self.numbers)
+
+
+def block_of(key: Column, width: int) -> Column:
+    """The number of the block that a key lies in."""
+    return F.floor(key / width).cast("bigint")
 
 
 class LoggedWarehouse:
@@ -50,7 +76,8 @@ class LoggedWarehouse:
             current = [row] if row["kind"] == "replace" else [*current, row]
         return current
 
-    def _publish(self, table: str, folder: str, kind: str, high_water: int | None, batch: str | None) -> bool:
+    def _publish(self, table: str, folder: str, kind: str, high_water: int | None, batch: str | None,
+                 blocks: Blocks | None, marks: list[tuple] | None) -> bool:
         """Enter a written folder into the log; false if its batch has been entered before."""
         seq = 0
         while True:
@@ -58,22 +85,23 @@ class LoggedWarehouse:
             if batch is not None and any(r["batch"] == batch for r in entries):
                 return False
             last = max((r["seq"] for r in entries), default=0)
-            if kind == "replace" and last > self._read_at.get(table, last):
+            if kind != "add" and last > self._read_at.get(table, last):
                 raise RuntimeError(f"{table} has changed since it was read; read it again and repeat the merge")
             seq = max(last, seq) + 1
-            entry = self.spark.createDataFrame([(table, folder, kind, high_water, seq, batch)], LOG_SCHEMA)
+            entry = self.spark.createDataFrame([(table, folder, kind, high_water, seq, batch, *(blocks or (None, None)), marks)], LOG_SCHEMA)
             try:
                 entry.coalesce(1).write.mode("errorifexists").parquet(f"{self.log_path}/{table}/{seq:012d}")
             except AnalysisException as taken:
                 if taken.getCondition() != "PATH_ALREADY_EXISTS":
                     raise
                 continue
-            if kind == "replace":
+            if kind != "add":
                 self._read_at[table] = seq
             return True
 
     def _write(self, stored: DataFrame, table: str, kind: str, high_water: int | None,
-               batch: str | None = None, partition_by: tuple[str, ...] = (), batch_keys: DataFrame | None = None) -> bool:
+               batch: str | None = None, partition_by: tuple[str, ...] = (), batch_keys: DataFrame | None = None,
+               blocks: Blocks | None = None, marks: list[tuple] | None = None) -> bool:
         folder = f"{self.root}/{table}/commit={kind}-{uuid.uuid4().hex}"
         if batch_keys is not None:
             batch_keys.write.mode("errorifexists").parquet(self._keys_folder(table, folder))
@@ -81,7 +109,7 @@ class LoggedWarehouse:
         for key, value in ATOMIC_COMMIT_OPTIONS.items():
             writer = writer.option(key, value)
         writer.parquet(folder)
-        return self._publish(table, folder, kind, high_water, batch)
+        return self._publish(table, folder, kind, high_water, batch, blocks, marks)
 
     def _keys_folder(self, table: str, folder: str) -> str:
         """Where the keys that a batch loaded are kept; they count once the batch is in the log."""
@@ -91,13 +119,29 @@ class LoggedWarehouse:
         """Make ``built`` (converted to stored types) the whole content of ``table``."""
         self._write(to_stored(built, table), table, "replace", None)
 
-    def replace_stored(self, stored: DataFrame, table: str, high_water: int | None = None) -> None:
+    def replace_stored(self, stored: DataFrame, table: str, high_water: int | None = None,
+                       marks: list[tuple] | None = None) -> None:
         """As :meth:`replace` for rows already in stored types (a merge result).
 
         ``high_water`` records the progress that the new content covers, so
-        that a later incremental load goes on from there.
+        that a later incremental load goes on from there. ``marks`` are kept for
+        :meth:`marks`.
+        """
+        self._write(stored, table, "replace", high_water, marks=marks)
+
+    def replace_blocks(self, stored: DataFrame, table: str, blocks: Blocks, high_water: int | None = None,
+                       marks: list[tuple] | None = None) -> None:
+        """Make ``stored`` the whole content of some blocks of keys; files of other blocks are not touched.
+
+        Each such commit adds one filter to reads of the folders before it, until
+        the next whole replacement.
         """
-        self._write(stored, table, "replace", high_water)
+        self._write(stored, table, "blocks", high_water, blocks=blocks, marks=marks)
+
+    def marks(self, table: str) -> list[tuple] | None:
+        """What the latest commit to ``table`` noted about the data it was built from, if anything."""
+        entries = self._table_entries(table)
+        return [tuple(m) for m in entries[-1]["marks"]] if entries and entries[-1]["marks"] is not None else None
 
     def append(self, built: DataFrame, table: str) -> None:
         """Append ``built`` to ``table`` with its stored types, wholly or not at all."""
@@ -132,8 +176,22 @@ class LoggedWarehouse:
         empty = self.spark.createDataFrame([], STORED_SCHEMAS[table])
         if not entries:
             return empty
-        return (self.spark.read.schema(STORED_SCHEMAS[table]).option("basePath", f"{self.root}/{table}")
-                .parquet(*(r["folder"] for r in entries)).select(empty.columns))
+        key = F.col(MERGE_KEYS[table]) if table in MERGE_KEYS else None
+        parts, folders, replaced = [], [], []
+
+        def close() -> None:
+            rows = (self.spark.read.schema(STORED_SCHEMAS[table]).option("basePath", f"{self.root}/{table}")
+                    .parquet(*folders).select(empty.columns))
+            parts.append(reduce(lambda left, gone: left.where(~gone.hold(key)), replaced, rows))
+
+        for row in reversed(entries):
+            folders.append(row["folder"])
+            if row["kind"] == "blocks":
+                close()
+                folders, replaced = [], [*replaced, Blocks(row["width"], row["blocks"])]
+        if folders:
+            close()
+        return reduce(DataFrame.unionByName, parts)
 
     def high_water(self, table: str) -> int | None:
         """The largest progress mark recorded for ``table``, or None."""

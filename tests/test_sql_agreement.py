@@ -43,7 +43,7 @@ CHECKED = {
     "scan_table": PLANS, "append_typed": PLANS, "fact_by_month_layout": PLANS,
     "incremental_late_tickets": PLANS, "import_text_invoices": PLANS,
     "fact_sales_revenue_stream": STREAMS, "dim_date_stream": STREAMS,
-    "live_cash_up": STREAMS,
+    "live_cash_up": STREAMS, "merge_duplicate_members": PLANS,
 }
 
 # Jobs that read an invoice timestamp: on data with a null one they must fail.
@@ -56,7 +56,7 @@ NEEDS_DATES = {
     "revenue_by_movie", "revenue_by_cinema", "revenue_by_month", "revenue_by_product",
     "tickets_by_weekday", "top_movies_by_tickets", "invoice_totals_by_day", "date_key_collisions",
     "sales_line_summary", "fact_by_month_layout", "incremental_late_tickets",
-    "sales_cube", "weekly_box_office",
+    "sales_cube", "weekly_box_office", "merge_duplicate_members",
 }
 
 SLOW = {"refresh_warehouse_rerun_safe", "resume_refresh_after_failure", "fact_sales_revenue_stream"}
@@ -71,6 +71,8 @@ def _norm(v):
         return v.isoformat(sep=" ")
     if isinstance(v, dt.date):
         return v.isoformat()
+    if isinstance(v, list):
+        return tuple(v)
     return v
 
 
