@@ -1,5 +1,7 @@
 from __future__ import annotations
 
+import contextlib
+import io
 import os
 import sys
 from collections import Counter
@@ -39,3 +41,11 @@ def small_dir(data_root) -> str:
 def bag(rows) -> Counter:
     """Rows as a multiset of plain tuples."""
     return Counter(tuple(r) for r in rows)
+
+
+def plan_of(df) -> str:
+    """The plan that ``explain`` prints."""
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        df.explain("formatted")
+    return out.getvalue()

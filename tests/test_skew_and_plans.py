@@ -2,12 +2,10 @@
 
 from __future__ import annotations
 
-import contextlib
 import datetime as dt
-import io
 
 import pytest
-from conftest import bag
+from conftest import bag, plan_of
 from golden import D, FACT_ROWS, golden, golden_rows
 from pyspark.sql import functions as F
 
@@ -16,13 +14,6 @@ from salesmart.operators.joins import broadcast_if_small
 from salesmart.sources.tables import read_sources
 
 
-def _plan(df) -> str:
-    out = io.StringIO()
-    with contextlib.redirect_stdout(out):
-        df.explain("formatted")
-    return out.getvalue()
-
-
 def _grid(df):
     return sorted(tuple(r) for r in df.keys.collect())
 
@@ -48,6 +39,16 @@ def test_every_hot_key_is_split(spark):
     assert joins.hot_keys(big, one, "k", 10) is None
 
 
+def test_hot_keys_are_not_counted_in_one_task(spark, monkeypatch):
+    plans = []
+    frame = type(spark.range(1))
+    save = frame.checkpoint
+    monkeypatch.setattr(frame, "checkpoint", lambda self, *a, **k: plans.append(plan_of(self)) or save(self, *a, **k))
+    rows = spark.range(100).selectExpr("id % 10 AS k")
+    assert _grid(joins.hot_keys(rows, rows, "k", 50)) == [(k, 2, 2) for k in range(10)]
+    assert len(plans) == 1 and "Coalesce" not in plans[0]
+
+
 def test_the_longer_side_is_cut(spark):
     few = spark.range(20).selectExpr("id % 2 AS k")
     many = spark.range(3000).selectExpr("0L AS k")
@@ -98,11 +99,11 @@ def test_broadcast_if_small(spark):
     assert broadcast_if_small(df, max_rows=9) is df
     joined = spark.range(1000).join(broadcast_if_small(df.withColumnRenamed("id", "k"), 10),
                                     F.col("id") == F.col("k"))
-    assert "BroadcastHashJoin" in _plan(joined)
+    assert "BroadcastHashJoin" in plan_of(joined)
 
 
 def test_fact_plan_is_jvm_only_and_pruned(spark, small_dir):
-    plan = _plan(facts.fact_sales_revenue(read_sources(spark, small_dir)))
+    plan = plan_of(facts.fact_sales_revenue(read_sources(spark, small_dir)))
     for forbidden in ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"):
         assert forbidden not in plan
     # Only the needed ticket and invoice columns are read.
@@ -113,7 +114,7 @@ def test_fact_plan_is_jvm_only_and_pruned(spark, small_dir):
 def test_reports_do_not_build_the_fan_out(spark, small_dir):
     src = read_sources(spark, small_dir)
     for report in (reports.revenue_by_movie, reports.fact_summary, reports.revenue_by_product):
-        plan = _plan(report(src))
+        plan = plan_of(report(src))
         assert "Generate" not in plan
         assert "CartesianProduct" not in plan
 
@@ -121,5 +122,5 @@ def test_reports_do_not_build_the_fan_out(spark, small_dir):
 def test_filters_reach_the_scan(spark, small_dir):
     src = read_sources(spark, small_dir)
     df = facts.usage_lines(src, product_check=False).where(F.col("invoice_id") > 10)
-    plan = _plan(df)
+    plan = plan_of(df)
     assert "GreaterThan(invoice_id,10)" in plan.split("PushedFilters:")[1].splitlines()[0]
