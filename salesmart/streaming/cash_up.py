@@ -34,8 +34,9 @@ def cash_up(invoices: DataFrame, fmt: str | None = None) -> DataFrame:
 def run_cash_up(invoices: DataFrame, sink: str, checkpoint: str, fmt: str | None = None) -> None:
     """Take in every invoice available now, then stop; run it again to pick up later ones."""
     def keep(totals: DataFrame, batch: int) -> None:
-        # One file, so a batch's totals are there as a whole or not at all.
-        totals.coalesce(1).write.mode("append").parquet(f"{sink}/batch={batch}")
+        # One file, so a batch's totals are there as a whole or not at all. Only the totals are
+        # shuffled into it; coalesce(1) would also keep the state of every partition in one task.
+        totals.repartition(1).write.mode("append").parquet(f"{sink}/batch={batch}")
 
     invoices.sparkSession.conf.set("spark.sql.streaming.stateStore.providerClass", STATE_STORE)
     (cash_up(invoices, fmt).writeStream.outputMode("complete").option("checkpointLocation", checkpoint)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from conftest import plan_of
 from golden import D, T, golden, golden_rows
 
 from salesmart.operators import sales_analysis
@@ -69,6 +70,21 @@ def test_cash_up_counts_each_invoice_once_across_stops(spark, tmp_path):
     assert sorted(map(str, read_cash_up(spark, sink).collect())) == sorted(map(str, first))
 
 
+def test_cash_up_keeps_its_state_in_many_tasks(spark, tmp_path, monkeypatch):
+    plans = []
+    frame = type(spark.range(1))
+    write = frame.write.fget
+    source, sink = str(tmp_path / "in"), str(tmp_path / "out")
+    spark.sql("SELECT id, TIMESTAMP_NTZ '2024-05-01 10:00:00' + make_dt_interval(CAST(id AS int)) AS createDate, 0.00BD AS totalDiscount, "
+              "1.00BD AS totalAmount, 'CASH' AS paymentMethod FROM range(50)").write.parquet(source)
+    invoices = read_stream(spark, source)
+    monkeypatch.setattr(frame, "write", property(lambda self: plans.append(plan_of(self)) or write(self)))
+    run_cash_up(invoices, sink, str(tmp_path / "checkpoint"))
+    assert len(plans) == 1 and "Coalesce" not in plans[0]
+    assert len(list((tmp_path / "out" / "batch=0").glob("*.parquet"))) == 1
+    assert read_cash_up(spark, sink).count() == 50
+
+
 def test_members_merge_and_keep_every_fact_row(spark, tmp_path):
     names = [(5, "Phố  Đêm "), (3, "PHỐ đêm"), (4, "Pho Dem"), (6, None), (7, " "), (8, None)]
     found = {r.oltp_id: (r.merged_ids, r.name) for r in members(spark.createDataFrame(names, "id int, title string"), "title").collect()}
