@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import pytest
 
-from salesmart.session import new_run_dir, shared_dir
+from salesmart.session import SHUFFLE_CONF, new_run_dir, shared_dir, size_shuffles
+from salesmart.sources.tables import read_sources
 
 
 def test_run_folders_sit_under_the_shared_folder(spark):
@@ -52,3 +53,17 @@ def test_local_session_without_a_folder_gets_one_and_keeps_it():
 def test_cluster_session_without_a_folder_is_refused():
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_dir(_Session("yarn"))
+
+
+def test_open_shuffle_sizes_are_set_and_given_ones_kept(spark):
+    size, number, partitions = *SHUFFLE_CONF, "spark.sql.shuffle.partitions"
+    session = spark.newSession()
+    for key in (size, number, partitions):
+        session.conf.unset(key)
+    session.conf.set(partitions, "300")
+    size_shuffles(session)
+    assert session.conf.get(size) == SHUFFLE_CONF[size] and session.conf.get(number, None) is None
+    session.conf.unset(partitions)
+    session.conf.set(size, "32m")
+    read_sources(session, "nowhere")
+    assert session.conf.get(size) == "32m" and session.conf.get(number) == SHUFFLE_CONF[number]
