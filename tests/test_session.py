@@ -56,9 +56,9 @@ def test_cluster_session_without_a_folder_is_refused():
 
 
 def test_open_shuffle_sizes_are_set_and_given_ones_kept(spark):
-    size, number, partitions = *SHUFFLE_CONF, "spark.sql.shuffle.partitions"
+    size, number, split, partitions = *SHUFFLE_CONF, "spark.sql.shuffle.partitions"
     session = spark.newSession()
-    for key in (size, number, partitions):
+    for key in (size, number, split, partitions):
         session.conf.unset(key)
     session.conf.set(partitions, "300")
     size_shuffles(session)
@@ -66,4 +66,4 @@ def test_open_shuffle_sizes_are_set_and_given_ones_kept(spark):
     session.conf.unset(partitions)
     session.conf.set(size, "32m")
     read_sources(session, "nowhere")
-    assert session.conf.get(size) == "32m" and session.conf.get(number) == SHUFFLE_CONF[number]
+    assert session.conf.get(size) == "32m" and session.conf.get(split) == "8m" and session.conf.get(number) == SHUFFLE_CONF[number]
