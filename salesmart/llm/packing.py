@@ -48,8 +48,8 @@ def encode(text: str | None, source: str) -> bytes:
     encoder, text = _encoder(source), text or ""
     if len(text) >= LONG_BLANK and LONG_BLANKS.search(text):
         return load_bpe(source).encode(text)
-    marked = any(s in text for s in encoder.special_tokens_set)
-    return np.array(encoder.encode(text, allowed_special="all") if marked else encoder.encode_ordinary(text), "<u4").tobytes()
+    # As an array: a list of a number object per id takes a quarter of the time.
+    return encoder.encode_to_numpy(text, allowed_special="all").astype("<u4", copy=False).tobytes()
 
 
 def cut_documents(docs: DataFrame, source: str, size: int = SEQUENCE_TOKENS, keep_ids: bool = False) -> DataFrame:

@@ -2,6 +2,7 @@ from __future__ import annotations
 
 import os
 import random
+import tracemalloc
 import zlib
 from collections import defaultdict
 
@@ -53,6 +54,18 @@ def test_ids_equal_the_tokenizers_library():
         assert np.frombuffer(packing.encode(text, source), "<u4").tolist() == expected, repr(text)[:200]
 
 
+def test_encoding_makes_no_number_object_per_id():
+    source, text = tokenizer_file(), "one two, three\n" * 50_000
+    packing.encode("", source)  # loads the vocabulary
+    tracemalloc.start()
+    try:
+        ids = packing.encode(text, source)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert peak < 3 * len(ids)
+
+
 def test_pieces_rebuild_the_documents(spark, monkeypatch):
     monkeypatch.setattr(tables, "RANK_ROWS", 20)
     library = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
